@@ -9,18 +9,34 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Batch read of table ``name`` under ``base``."""
-    return spark.read.parquet(table_path(base, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks (default:
+    the session's parallelism) when the scan yields fewer.
+
+    A scan cannot split a parquet row group, so a small landing of one row
+    group would parse on a single core.  Large landings already have many
+    splits and pass through untouched, without a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Batch read of table ``name`` under ``base``, spread over the cores
+    when the scan alone would leave most of them idle."""
+    df = spark.read.parquet(table_path(base, name))
+    return spread(df) if spread_rows else df
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as a file stream.
 
     A file stream needs a folder, so the base folder is streamed with a glob
-    that keeps only this table's files; the schema comes from the batch read.
+    that keeps only this table's files; the schema comes from the files.
     """
-    schema = read_table(spark, base, name).schema
+    schema = spark.read.parquet(table_path(base, name)).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
