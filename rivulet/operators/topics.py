@@ -20,8 +20,8 @@ def distinct_messages(envelope: DataFrame, *cols: str) -> DataFrame:
     Copies at one position are the same message, so any one is kept.  Pass
     the columns you need so the shuffle carries nothing else.
     """
-    keep = list(dict.fromkeys([*POSITION, *cols])) if cols else None
-    df = envelope.select(*keep) if keep else envelope
+    wanted = {*POSITION, *cols}
+    df = envelope.select(*[c for c in envelope.columns if c in wanted]) if cols else envelope
     return df.dropDuplicates(POSITION)
 
 
