@@ -11,19 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.session import checkpoint_root
 
-# Options that make a headerless CSV landing read back exactly: no trimming,
-# null written as an empty field and '' as a quoted empty field, embedded
-# quotes doubled, embedded newlines kept inside quotes.
-LOSSLESS_CSV = {
+# Headerless CSV that reads back exactly: no trimming, embedded quotes
+# doubled, embedded newlines kept inside quotes.  Null is written as an
+# empty field and '' as a quoted empty field; on reading, an unquoted empty
+# field stands for the marker below, which is read as null, while a quoted
+# empty field stays ''.  Only a text equal to the marker itself (NUL then
+# SOH) would come back as null.
+CSV_NULL_MARKER = "\u0000\u0001"
+CSV_WRITE = {
     "header": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
-    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
+CSV_READ = {**CSV_WRITE, "multiLine": "true", "nullValue": CSV_NULL_MARKER, "emptyValue": ""}
 
 
 def write_topic(df: DataFrame, target: str, topic: str | None = None, bootstrap_servers: str | None = None,
@@ -78,7 +80,7 @@ def to_csv_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
     the output exactly-once across restarts; the checkpoint lives apart
     from the output."""
     w = stream.writeStream.format("csv").outputMode("append").option("checkpointLocation", checkpoint)
-    for k, v in LOSSLESS_CSV.items():
+    for k, v in CSV_WRITE.items():
         w = w.option(k, v)
     if trigger:
         w = w.trigger(**trigger)
@@ -88,7 +90,7 @@ def to_csv_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict |
 def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a landing written by ``to_csv_files``."""
     reader = spark.read.schema(schema)
-    for k, v in LOSSLESS_CSV.items():
+    for k, v in CSV_READ.items():
         reader = reader.option(k, v)
     return reader.csv(path)
 
