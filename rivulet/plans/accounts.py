@@ -26,3 +26,17 @@ def account_ragged_rows(spark: SparkSession, base: str) -> DataFrame:
     lines = read_table(spark, base, ACCOUNT_CSV)
     expected = len(A.header_columns(A.first_header(lines)))
     return A.ragged_rows(lines, expected)
+
+
+# Reference statement over the landed tables (DuckDB dialect): fields are
+# counted after removing double-quoted sections, which may hold commas.
+ACCOUNT_RAGGED_ROWS_SQL = """
+SELECT source_file, line_no, fields
+FROM (
+    SELECT source_file, line_no,
+           CAST(len(string_split(regexp_replace(value, '"[^"]*"', '', 'g'), ',')) AS INTEGER) AS fields
+    FROM account_csv
+    WHERE line_no > 1
+)
+WHERE fields <> 9
+"""

@@ -22,3 +22,22 @@ def form_publish(spark: SparkSession, base: str) -> DataFrame:
 def form_double_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Posts repeating an earlier post's body within a minute."""
     return FM.double_submissions(read_table(spark, base, FORM_POSTS), 60)
+
+
+# Reference statement over the landed tables (DuckDB dialect).
+FORM_DOUBLE_SUBMISSIONS_SQL = """
+WITH posts AS (
+    SELECT DISTINCT ON (post_id) post_id, body, received_at FROM form_posts
+),
+ordered AS (
+    SELECT post_id, received_at,
+           lag(post_id) OVER w AS prev_id,
+           lag(received_at) OVER w AS prev_at
+    FROM posts
+    WHERE body <> ''
+    WINDOW w AS (PARTITION BY body ORDER BY received_at, post_id)
+)
+SELECT post_id, prev_id AS earlier_post_id, (epoch_us(received_at) - epoch_us(prev_at)) // 1000 AS gap_ms
+FROM ordered
+WHERE prev_id IS NOT NULL AND epoch_us(received_at) - epoch_us(prev_at) <= 60000000
+"""

@@ -28,3 +28,32 @@ def inbox_route_summary(spark: SparkSession, base: str) -> DataFrame:
 def inbox_name_clashes(spark: SparkSession, base: str) -> DataFrame:
     """Names that clash within a route."""
     return I.name_clashes(file_triage(spark, base))
+
+
+# Reference statements over the landed tables (DuckDB dialect).
+FILE_TRIAGE_SQL = r"""
+SELECT file_path, file_name,
+       CASE WHEN regexp_full_match(file_name, 'I_.*01\.xml', 's') THEN 'archive' ELSE 'failed' END AS route,
+       length
+FROM inbox_files
+WHERE NOT starts_with(file_name, '.')
+"""
+
+INBOX_LISTING_SQL = """
+SELECT file_path, file_name, length, modified_at
+FROM inbox_files
+WHERE NOT starts_with(file_name, '.')
+"""
+
+INBOX_ROUTE_SUMMARY_SQL = f"""
+SELECT route, count(*) AS files, sum(length) AS bytes
+FROM ({FILE_TRIAGE_SQL})
+GROUP BY route
+"""
+
+INBOX_NAME_CLASHES_SQL = f"""
+SELECT route, file_name, count(*) AS files, list_sort(list(file_path)) AS paths
+FROM ({FILE_TRIAGE_SQL})
+GROUP BY route, file_name
+HAVING count(*) >= 2
+"""

@@ -65,3 +65,93 @@ def player_window_max_text(spark: SparkSession, base: str) -> DataFrame:
         .select(utc_text(F.col("window_start")).alias("start"), utc_text(F.col("window_end")).alias("end"), "max_height")
         .orderBy("start", "end", "max_height")
     )
+
+
+# Reference statements over the landed tables (DuckDB dialect).  A number
+# token is optional white space and sign, digits and/or a fraction, then
+# white space; it is truncated toward zero.
+_PLAYER_TOKENS = r"""
+lines AS (
+    SELECT source_file, line_no, string_split(value, ',') AS t
+    FROM player_lines
+    WHERE line_no <> 1 AND value <> ''
+),
+toks AS (
+    SELECT source_file, line_no, i, t[i] AS tok FROM lines, range(1, 8) r(i)
+),
+typed AS (
+    SELECT source_file, line_no, i, tok,
+           CASE WHEN regexp_full_match(tok, '[ \t\n\v\f\r]*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)[ \t\n\v\f\r]*')
+                THEN TRY_CAST(regexp_extract(tok, '^[ \t\n\v\f\r]*([+-]?)', 1)
+                              || coalesce(nullif(regexp_extract(tok, '^[ \t\n\v\f\r]*[+-]?([0-9]*)', 1), ''), '0')
+                              AS INTEGER)
+           END AS n
+    FROM toks
+),
+decoded AS (
+    SELECT source_file, line_no,
+           max(n) FILTER (WHERE i = 1) AS "Id",
+           max(n) FILTER (WHERE i = 2) AS "PlayerId",
+           max(tok) FILTER (WHERE i = 3) AS "PlayerName",
+           max(n) FILTER (WHERE i = 4) AS "Player_Fifa_Id",
+           max(tok) FILTER (WHERE i = 5) AS "Birthday",
+           max(n) FILTER (WHERE i = 6) AS "Height",
+           max(n) FILTER (WHERE i = 7) AS "Weight"
+    FROM typed
+    GROUP BY source_file, line_no
+)"""
+
+PLAYER_BODY_LINES_SQL = """
+SELECT source_file, line_no, value FROM player_lines WHERE line_no <> 1 AND value <> ''
+"""
+
+PLAYER_LINE_DECODE_SQL = f"""
+WITH {_PLAYER_TOKENS}
+SELECT source_file, line_no, "Id", "PlayerId", "PlayerName", "Player_Fifa_Id", "Birthday", "Height", "Weight"
+FROM decoded
+"""
+
+PLAYER_ENRICHMENT_SQL = f"""
+WITH {_PLAYER_TOKENS}
+SELECT d."Id", d."PlayerId", d."PlayerName", d."Player_Fifa_Id", d."Birthday", d."Height", d."Weight",
+       a.id AS attr_id, a.player_fifa_api_id, a.player_api_id, a.date, a.overall_rating, a.potential,
+       a.preferred_foot, a.sprint_speed
+FROM decoded d JOIN player_attributes a ON d."Player_Fifa_Id" = a.player_fifa_api_id
+"""
+
+PLAYER_UNMATCHED_SQL = f"""
+WITH {_PLAYER_TOKENS}
+SELECT source_file, line_no, "Player_Fifa_Id",
+       CASE WHEN "Player_Fifa_Id" IS NULL THEN 'no_key' ELSE 'no_match' END AS reason
+FROM decoded d
+WHERE "Player_Fifa_Id" IS NULL
+   OR NOT EXISTS (SELECT 1 FROM player_attributes a WHERE a.player_fifa_api_id = d."Player_Fifa_Id")
+"""
+
+_BIRTHDAY_US = r"""
+    CASE WHEN regexp_full_match("Birthday", '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+         THEN epoch_us(try_strptime("Birthday", '%Y-%m-%d %H:%M:%S')) END"""
+
+_WINDOW_START_US = "(us - ((us % 2592000000000) + 2592000000000) % 2592000000000)"
+
+PLAYER_WINDOW_ASSIGN_SQL = f"""
+WITH {_PLAYER_TOKENS},
+timed AS (SELECT source_file, line_no, {_BIRTHDAY_US} AS us FROM decoded)
+SELECT source_file, line_no,
+       to_timestamp({_WINDOW_START_US} // 1000000) AS window_start,
+       to_timestamp(({_WINDOW_START_US} + 2592000000000) // 1000000) AS window_end
+FROM timed
+WHERE us IS NOT NULL
+"""
+
+PLAYER_WINDOW_MAX_SQL = f"""
+WITH enriched AS ({PLAYER_ENRICHMENT_SQL}),
+timed AS (SELECT "Height", {_BIRTHDAY_US} AS us FROM enriched)
+SELECT to_timestamp({_WINDOW_START_US} // 1000000) AS window_start,
+       to_timestamp(({_WINDOW_START_US} + 2592000000000) // 1000000) AS window_end,
+       max("Height") AS max_height
+FROM timed
+WHERE us IS NOT NULL
+GROUP BY 1, 2
+ORDER BY 1, 2, 3
+"""

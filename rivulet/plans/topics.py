@@ -54,3 +54,87 @@ def late_payment_report(spark: SparkSession, base: str) -> DataFrame:
     return T.late_messages(topic_log(spark, base, PAYMENT_FEED), 3600).select(
         "partition", "offset", "timestamp", "lag_seconds"
     )
+
+
+# Reference statements over the landed tables (DuckDB dialect), one per job
+# above that plain SQL can state completely.  Tests run them next to the jobs.
+TOPIC_LOG_POSITIONS = """
+    SELECT topic, "partition", "offset", "timestamp", value FROM payment_feed
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM user_feed
+    UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM line_feed
+"""
+
+DELIVERY_REPORT_SQL = f"""
+WITH logs AS ({TOPIC_LOG_POSITIONS})
+SELECT topic, "partition", count(DISTINCT "offset") AS messages,
+       min("offset") AS min_offset, max("offset") AS max_offset
+FROM logs
+GROUP BY topic, "partition"
+"""
+
+TOPIC_HOURLY_THROUGHPUT_SQL = f"""
+WITH logs AS ({TOPIC_LOG_POSITIONS}),
+msgs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset")
+           topic, epoch_us("timestamp") AS us, coalesce(octet_length(value), 0) AS n
+    FROM logs
+)
+SELECT topic,
+       to_timestamp((us - ((us % 3600000000) + 3600000000) % 3600000000) // 1000000) AS hour_start,
+       count(*) AS messages, sum(n) AS bytes, count(*) FILTER (WHERE n = 0) AS empty_values
+FROM msgs
+GROUP BY ALL
+"""
+
+TOPIC_NEW_MESSAGES_SQL = """
+WITH logs AS (
+    SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM payment_feed
+    UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM user_feed
+    UNION ALL SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM line_feed
+),
+starts AS (
+    SELECT topic, "partition",
+           coalesce(max("offset") FILTER (WHERE "timestamp" <= TIMESTAMPTZ '2026-03-16 00:00:00+00') + 1,
+                    min("offset")) AS start_offset
+    FROM logs
+    GROUP BY topic, "partition"
+)
+SELECT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp", l."timestampType"
+FROM logs l JOIN starts s ON l.topic = s.topic AND l."partition" = s."partition"
+WHERE l."offset" >= s.start_offset
+"""
+
+PAYMENT_LANDING_SQL = """
+SELECT DISTINCT ON (topic, "partition", "offset")
+       key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM payment_feed
+"""
+
+DUPLICATE_PAYMENT_REPORT_SQL = """
+WITH msgs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", value
+    FROM payment_feed
+    WHERE value IS NOT NULL AND octet_length(value) > 0
+)
+SELECT value, count(*) AS copies, min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "partition") AS partitions
+FROM msgs
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+LATE_PAYMENT_REPORT_SQL = """
+WITH msgs AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp"
+    FROM payment_feed
+),
+scan AS (
+    SELECT *, max(epoch_us("timestamp")) OVER (
+        PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_us
+    FROM msgs
+)
+SELECT "partition", "offset", "timestamp", (prev_us - epoch_us("timestamp")) // 1000000 AS lag_seconds
+FROM scan
+WHERE prev_us - epoch_us("timestamp") > 3600000000
+"""

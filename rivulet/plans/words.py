@@ -36,3 +36,40 @@ def word_top_k(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 def approx_distinct_words(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct words."""
     return W.approx_distinct(_tokens(spark, base))
+
+
+# Reference statements over the landed tables (DuckDB dialect).  ``decode``
+# refuses invalid UTF-8 rather than replacing it, so these state the jobs for
+# text topics whose payloads are valid UTF-8.
+_WORDS = """
+    SELECT "timestamp", unnest(string_split(decode(value), ' ')) AS word
+    FROM line_feed
+    WHERE value IS NOT NULL
+"""
+
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS "count" FROM ({_WORDS}) GROUP BY word
+"""
+
+WORD_TOP_K_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY "count" DESC, word) AS INTEGER) AS rank, word, "count"
+FROM ({WORD_COUNT_SQL})
+ORDER BY "count" DESC, word
+LIMIT 20
+"""
+
+BATCH_WORD_COUNT_SQL = f"""
+WITH w AS (SELECT epoch_us("timestamp") AS us, word FROM ({_WORDS}))
+SELECT to_timestamp((us - ((us % 10000000) + 10000000) % 10000000) // 1000000) AS batch_start, word,
+       count(*) AS "count"
+FROM w
+GROUP BY 1, 2
+"""
+
+WORD_HOURLY_COUNTS_SQL = f"""
+WITH w AS (SELECT epoch_us("timestamp") AS us, word FROM ({_WORDS}))
+SELECT to_timestamp((us - ((us % 3600000000) + 3600000000) % 3600000000) // 1000000) AS window_start, word,
+       count(*) AS "count"
+FROM w
+GROUP BY 1, 2
+"""
