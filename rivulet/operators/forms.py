@@ -72,3 +72,17 @@ def double_submissions(posts: DataFrame, within_seconds: int = 60) -> DataFrame:
         F.col("_prev.id").alias("earlier_post_id"),
         F.floor(gap / F.lit(1000)).cast("long").alias("gap_ms"),
     )
+
+
+def form_messages(published: DataFrame) -> DataFrame:
+    """Published form payments as topic envelopes, positioned by post id,
+    so the payment router can consume them like the payments topic."""
+    return published.select(
+        F.lit(None).cast("binary").alias("key"),
+        "value",
+        "topic",
+        F.lit(0).alias("partition"),
+        F.col("post_id").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )

@@ -25,6 +25,22 @@ def payment_document_intake(spark: SparkSession, base: str, folder: str | None =
     return D.payment_documents(read_table(spark, base, JSON_DROPS), folder, glob)
 
 
+def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
+    """Named payment files published as single-line JSON messages and routed
+    to ledgers like the payments topic.  Columns: file_path, the eight
+    business columns and Ledger."""
+    from pyspark.sql import functions as F
+
+    from rivulet.operators.payments import route_payments
+
+    picked = D.select_files(read_table(spark, base, JSON_DROPS), None, "payment_*.json")
+    published = D.publish_documents(picked)
+    envelope = published.select(
+        F.col("value").cast("binary").alias("value"), F.col("file_path").alias("partition_key")
+    )
+    return route_payments(envelope, keep=("partition_key",)).withColumnRenamed("partition_key", "file_path")
+
+
 def document_avro_publish(spark: SparkSession, base: str) -> DataFrame:
     """JSON files encoded as Avro user datums, or rejected with a reason."""
     return D.documents_to_avro(read_table(spark, base, JSON_DROPS))

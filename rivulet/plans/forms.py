@@ -19,6 +19,16 @@ def form_publish(spark: SparkSession, base: str) -> DataFrame:
     return FM.publish_forms(read_table(spark, base, FORM_POSTS))
 
 
+def form_routing(spark: SparkSession, base: str) -> DataFrame:
+    """Form posts carried through to ledgers: published as stamped JSON
+    payments, then decoded and routed like the payments topic.  Columns:
+    post_id, the eight business columns and Ledger."""
+    from rivulet.operators.payments import route_payments
+
+    messages = FM.form_messages(FM.publish_forms(read_table(spark, base, FORM_POSTS)))
+    return route_payments(messages, keep=("offset",)).withColumnRenamed("offset", "post_id")
+
+
 def form_double_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Posts repeating an earlier post's body within a minute."""
     return FM.double_submissions(read_table(spark, base, FORM_POSTS), 60)

@@ -63,3 +63,20 @@ def test_avro_documents(spark, sf):
         expected.append((r["file_path"], value, reason))
     got = plans.document_avro_publish(spark, sf).collect()
     assert multiset((r.file_path, None if r.value is None else bytes(r.value), r.reject_reason) for r in got) == multiset(expected)
+
+
+def test_document_payment_routing(spark, sf):
+    from tests.helpers import decode_payment, ledger, reject_reason
+
+    expected = []
+    for r in rows_of(sf, "json_drops"):
+        name = r["file_path"].rsplit("/", 1)[-1]
+        if not (name.startswith("payment_") and name.endswith(".json")):
+            continue
+        reason, value = one_value(r["content"])
+        if reason:
+            continue
+        ok, f = decode_payment(json.dumps(value).encode())
+        if reject_reason(ok, f) is None:
+            expected.append((r["file_path"], *f, ledger(f[4], f[6], f[1])))
+    assert spark_rows(plans.document_payment_routing(spark, sf)) == multiset(expected)

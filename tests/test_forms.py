@@ -73,3 +73,15 @@ def test_double_submissions_across_buckets(spark):
     df = spark.createDataFrame(rows, "post_id bigint, received_at timestamp, body string")
     got = sorted(tuple(r) for r in FM.double_submissions(df).collect())
     assert got == [(2, 1, 1000), (3, 2, 60000), (5, 4, 0)]
+
+
+def test_form_routing_follows_payment_rules(spark, sf):
+    from tests.helpers import ledger, valid_code
+
+    got = {r.post_id: r for r in plans.form_routing(spark, sf).collect()}
+    expected = {}
+    for r in rows_of(sf, "form_posts"):
+        f = decode_body(r["body"])
+        if all(x is not None for x in f) and valid_code(f[4]) and valid_code(f[6]):
+            expected[r["post_id"]] = ledger(f[4], f[6], f[1])
+    assert {k: v.Ledger for k, v in got.items()} == expected
