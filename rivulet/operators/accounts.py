@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.time import parse_utc_datetime
+from rivulet.operators.once import select_once
 
 # Types tried by inference, narrowest first; a column takes the first type
 # every non-null value fits, else string.
@@ -45,16 +46,27 @@ def csv_fields(lines: DataFrame, columns: Sequence[str], keep=()) -> DataFrame:
     fields are ignored; missing and empty fields are null.
     """
     data = lines.where(F.col("line_no") > 1)
-    parsed = data.select(*keep, F.from_csv(F.col("value"), _ddl(columns), {"mode": "PERMISSIVE"}).alias("_r"))
+    parsed = select_once(data, keep, _r=F.from_csv(F.col("value"), _ddl(columns), {"mode": "PERMISSIVE"}))
     return parsed.select(*keep, *[F.col("_r")[c].alias(c) for c in columns])
 
 
+# Text shapes a cast can accept.  Casting is tried only on text of the right
+# shape: under ANSI rules a failed cast costs an exception per value.
+INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+DOUBLE_TEXT = (
+    r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?[dDfF]?\s*$"
+    r"|^\s*[+-]?(?:NaN|Infinity|Inf)\s*$"
+)
+BOOLEAN_TEXT = r"^(?i:true|false)$"
+
+
 def _fits(value: Column, kind: str) -> Column:
     if kind == "timestamp":
         return parse_utc_datetime(value).isNotNull()
     if kind == "boolean":
-        return F.lower(value).isin("true", "false")
-    return value.try_cast(kind).isNotNull()
+        return value.rlike(BOOLEAN_TEXT)
+    shape = INTEGER_TEXT if kind in ("int", "bigint") else DOUBLE_TEXT
+    return F.when(value.rlike(shape), value.try_cast(kind).isNotNull()).otherwise(F.lit(False))
 
 
 def infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -46,27 +46,31 @@ def double_submissions(posts: DataFrame, within_seconds: int = 60) -> DataFrame:
     at most ``within_seconds`` later.
 
     The earlier post is the latest one before it in (received_at, post_id)
-    order.  Rows are grouped by body and a time bucket as wide as the
-    limit, so even a body sent millions of times is split over many tasks:
-    the predecessor is the previous row of the same bucket or, for the first
-    row of a bucket, the last post of the bucket before it.
+    order.  Each post is placed in its time bucket (as wide as the limit)
+    and, as a carried-over row, in the next one; the posts are then
+    hash-partitioned once by body and bucket.  Within a bucket the previous
+    row in time order is the predecessor, and for a bucket's first post it
+    is the last post of the bucket before.  Removing copies of a post id and
+    the window reuse the one partitioning, and a body sent millions of times
+    is still spread over many tasks.
     """
     width = within_seconds * MICROS_PER_SECOND
     us = F.unix_micros("received_at")
-    one = posts.dropDuplicates(["post_id"]).where(F.col("body") != "")
-    keyed = one.select(
-        "post_id", "body", "received_at", ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long").alias("_b")
+    bucket = ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
+    keyed = posts.where(F.col("body") != "").select(
+        "post_id", "body", "received_at", bucket.alias("_own"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_carried")
     )
-    mark = F.struct(F.col("received_at").alias("t"), F.col("post_id").alias("id"))
-    last_of_bucket = keyed.groupBy("body", "_b").agg(F.max(mark).alias("_carry")).select(
-        "body", (F.col("_b") + 1).alias("_b"), "_carry"
+    placed = (
+        keyed.select("post_id", "body", "received_at", (F.col("_own") + F.col("_carried")).alias("_b"), "_carried")
+        .repartition("body", "_b")
+        # Copies of a post id are equal rows, so they land together.
+        .dropDuplicates(["body", "_b", "_carried", "post_id"])
     )
+    mark = F.struct(F.col("received_at").alias("t"), F.col("post_id").alias("id"))
     in_bucket = Window.partitionBy("body", "_b").orderBy("received_at", "post_id")
-    paired = keyed.join(last_of_bucket, ["body", "_b"], "left").select(
-        "post_id", "received_at", F.coalesce(F.lag(mark).over(in_bucket), F.col("_carry")).alias("_prev")
-    )
+    paired = placed.select("*", F.lag(mark).over(in_bucket).alias("_prev"))
     gap = F.unix_micros("received_at") - F.unix_micros(F.col("_prev.t"))
-    found = paired.where(F.col("_prev").isNotNull() & (gap <= F.lit(width)))
+    found = paired.where((F.col("_carried") == 0) & F.col("_prev").isNotNull() & (gap <= F.lit(width)))
     return found.select(
         "post_id",
         F.col("_prev.id").alias("earlier_post_id"),

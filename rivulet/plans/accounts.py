@@ -12,7 +12,7 @@ from rivulet.sources.tables import read_table
 
 def account_table(spark: SparkSession, base: str) -> DataFrame:
     """Typed account table with header names and inferred types."""
-    return A.read_csv_lines(read_table(spark, base, ACCOUNT_CSV))
+    return A.read_csv_lines(read_table(spark, base, ACCOUNT_CSV, spread_rows=True))
 
 
 def customer_filter(spark: SparkSession, base: str) -> DataFrame:
@@ -23,7 +23,7 @@ def customer_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def account_ragged_rows(spark: SparkSession, base: str) -> DataFrame:
     """Account lines whose field count differs from the header's."""
-    lines = read_table(spark, base, ACCOUNT_CSV)
+    lines = read_table(spark, base, ACCOUNT_CSV, spread_rows=True)
     expected = len(A.header_columns(A.first_header(lines)))
     return A.ragged_rows(lines, expected)
 

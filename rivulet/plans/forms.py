@@ -11,12 +11,12 @@ from rivulet.sources.tables import read_table
 
 def form_decode(spark: SparkSession, base: str) -> DataFrame:
     """The seven payment fields of each form body."""
-    return FM.decode_forms(read_table(spark, base, FORM_POSTS))
+    return FM.decode_forms(read_table(spark, base, FORM_POSTS, spread_rows=True))
 
 
 def form_publish(spark: SparkSession, base: str) -> DataFrame:
     """Form posts as JSON payment messages stamped with the ingest time."""
-    return FM.publish_forms(read_table(spark, base, FORM_POSTS))
+    return FM.publish_forms(read_table(spark, base, FORM_POSTS, spread_rows=True))
 
 
 def form_routing(spark: SparkSession, base: str) -> DataFrame:
@@ -25,13 +25,13 @@ def form_routing(spark: SparkSession, base: str) -> DataFrame:
     post_id, the eight business columns and Ledger."""
     from rivulet.operators.payments import route_payments
 
-    messages = FM.form_messages(FM.publish_forms(read_table(spark, base, FORM_POSTS)))
+    messages = FM.form_messages(FM.publish_forms(read_table(spark, base, FORM_POSTS, spread_rows=True)))
     return route_payments(messages, keep=("offset",)).withColumnRenamed("offset", "post_id")
 
 
 def form_double_submissions(spark: SparkSession, base: str) -> DataFrame:
     """Posts repeating an earlier post's body within a minute."""
-    return FM.double_submissions(read_table(spark, base, FORM_POSTS), 60)
+    return FM.double_submissions(read_table(spark, base, FORM_POSTS, spread_rows=True), 60)
 
 
 # Reference statement over the landed tables (DuckDB dialect).

@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators import payments as P
-from rivulet.operators.topics import distinct_messages
 from rivulet.plans.common import PAYMENT_FEED, topic_log
-from rivulet.sources.topics import ENVELOPE_COLUMNS
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
-    return topic_log(spark, base, PAYMENT_FEED)
+    return topic_log(spark, base, PAYMENT_FEED, decode=True)
 
 
 def payment_routing(spark: SparkSession, base: str) -> DataFrame:
@@ -86,9 +84,13 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
-    """Each distinct message position routed once, with its position."""
-    msgs = distinct_messages(_feed(spark, base), *ENVELOPE_COLUMNS)
-    return P.route_payments(msgs, keep=("partition", "offset"))
+    """Each distinct message position routed once, with its position.
+
+    Copies at one position are equal, so routing before removing them gives
+    the same rows while the shuffle carries only routed payments.
+    """
+    routed_rows = P.route_payments(_feed(spark, base), keep=("topic", "partition", "offset"))
+    return routed_rows.dropDuplicates(["topic", "partition", "offset"]).drop("topic")
 
 
 def partition_skew_report(spark: SparkSession, base: str) -> DataFrame:

@@ -15,12 +15,12 @@ RIGHT_KEY = "player_fifa_api_id"
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
-    return PL.decode_player_lines(PL.body_lines(read_table(spark, base, PLAYER_LINES)))
+    return PL.decode_player_lines(PL.body_lines(read_table(spark, base, PLAYER_LINES, spread_rows=True)))
 
 
 def player_body_lines(spark: SparkSession, base: str) -> DataFrame:
     """Player file lines without header and empty lines."""
-    return PL.body_lines(read_table(spark, base, PLAYER_LINES)).select("source_file", "line_no", "value")
+    return PL.body_lines(read_table(spark, base, PLAYER_LINES, spread_rows=True)).select("source_file", "line_no", "value")
 
 
 def player_line_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -30,7 +30,7 @@ def player_line_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def player_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Player lines that cannot be typed completely."""
-    return PL.player_line_rejects(read_table(spark, base, PLAYER_LINES))
+    return PL.player_line_rejects(read_table(spark, base, PLAYER_LINES, spread_rows=True))
 
 
 def player_enrichment(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rivulet.plans.common import LINE_FEED, topic_log
 
 
 def _tokens(spark: SparkSession, base: str) -> DataFrame:
-    return W.explode_tokens(topic_log(spark, base, LINE_FEED), utf8_text("value"), " ", keep=("timestamp",))
+    return W.explode_tokens(topic_log(spark, base, LINE_FEED, decode=True), utf8_text("value"), " ", keep=("timestamp",))
 
 
 def word_count(spark: SparkSession, base: str) -> DataFrame:

@@ -4,28 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Input bytes per task worth spreading for when a scan cannot be split.
+SPREAD_BYTES_PER_TASK = 1 << 17
+
 
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks (default:
-    the session's parallelism) when the scan yields fewer.
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files behind a file scan."""
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
+    """Round-robin the rows of a file scan over more tasks when the scan
+    yields fewer splits than its size deserves, up to the session's
+    parallelism.
 
-    A scan cannot split a parquet row group, so a small landing of one row
-    group would parse on a single core.  Large landings already have many
-    splits and pass through untouched, without a shuffle.
+    A scan cannot split a parquet row group, so a landing of one large row
+    group would be parsed on a single core.  Landings that already have
+    enough splits, and small tables, pass through untouched, without a
+    shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    want = min(df.sparkSession.sparkContext.defaultParallelism, input_bytes(df) // bytes_per_task)
+    if df.rdd.getNumPartitions() >= want:
         return df
-    return df.repartition(target)
+    return df.repartition(int(want))
 
 
-def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Batch read of table ``name`` under ``base``, spread over the cores
-    when the scan alone would leave most of them idle."""
+def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
+    """Batch read of table ``name`` under ``base``.  ``spread_rows`` spreads
+    a scan with too few splits before CPU-heavy per-row decoding."""
     df = spark.read.parquet(table_path(base, name))
     return spread(df) if spread_rows else df
 
