@@ -26,19 +26,21 @@ def payment_document_intake(spark: SparkSession, base: str, folder: str | None =
 
 
 def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
-    """Named payment files published as single-line JSON messages and routed
-    to ledgers like the payments topic.  Columns: file_path, the eight
+    """Named payment files that hold one JSON document, each sent as one
+    message and routed to ledgers like the payments topic.  The message is
+    the file's own text (without byte-order mark and padding), so numbers
+    keep the text they were written with.  Columns: file_path, the eight
     business columns and Ledger."""
     from pyspark.sql import functions as F
 
+    from rivulet.functions.json import strip_document
     from rivulet.operators.payments import route_payments
 
-    picked = D.select_files(read_table(spark, base, JSON_DROPS, spread_rows=True), None, "payment_*.json")
-    published = D.publish_documents(picked)
-    envelope = published.select(
-        F.col("value").cast("binary").alias("value"), F.col("file_path").alias("partition_key")
+    picked = D.with_document(D.select_files(read_table(spark, base, JSON_DROPS, spread_rows=True), None, "payment_*.json"))
+    envelope = picked.where(F.col("_doc").isNotNull()).select(
+        F.col("file_path").alias("source"), strip_document(F.col("content")).cast("binary").alias("value")
     )
-    return route_payments(envelope, keep=("partition_key",)).withColumnRenamed("partition_key", "file_path")
+    return route_payments(envelope, keep=("source",)).withColumnRenamed("source", "file_path")
 
 
 def document_avro_publish(spark: SparkSession, base: str) -> DataFrame:

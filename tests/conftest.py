@@ -37,8 +37,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def sf(data_root) -> str:
-    """The sf0.01 landing, big enough to hold every kind of dirty row."""
-    return os.path.join(data_root, "sf0.01")
+    """The landing the checks run on: sf0.01 (big enough to hold every kind
+    of dirty row) unless TEST_SF names another scale."""
+    return os.path.join(data_root, os.environ.get("TEST_SF", "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -76,7 +76,7 @@ def test_document_payment_routing(spark, sf):
         reason, value = one_value(r["content"])
         if reason:
             continue
-        ok, f = decode_payment(json.dumps(value).encode())
+        ok, f = decode_payment(r["content"].lstrip("\ufeff").encode())
         if reject_reason(ok, f) is None:
             expected.append((r["file_path"], *f, ledger(f[4], f[6], f[1])))
     assert spark_rows(plans.document_payment_routing(spark, sf)) == multiset(expected)
