@@ -13,7 +13,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a file scan."""
+    """Total size of the files behind a file scan (0 when it reads none)."""
     sc = df.sparkSession.sparkContext
     conf = sc._jsc.hadoopConfiguration()
     total = 0
@@ -33,7 +33,10 @@ def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFr
     enough splits, and small tables, pass through untouched, without a
     shuffle.
     """
-    want = min(df.sparkSession.sparkContext.defaultParallelism, input_bytes(df) // bytes_per_task)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    size = input_bytes(df)
+    # A micro-batch does not report its files; spread it over the cores.
+    want = min(cores, size // bytes_per_task) if size else cores
     if df.rdd.getNumPartitions() >= want:
         return df
     return df.repartition(int(want))

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators import payments as P
 from rivulet.operators.words import explode_tokens, token_counts
 from rivulet.sinks.writers import for_each_batch, to_table, write_batch_output
+from rivulet.sources.tables import spread
 from rivulet.functions.text import utf8_text
 
 ROUTED = "routed"
@@ -34,7 +35,7 @@ def route_payment_stream(topic: DataFrame, output: str, checkpoint: str, trigger
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = P.classify_payments(batch, keep=("partition", "offset")).persist()
+        classified = P.classify_payments(spread(batch), keep=("partition", "offset")).persist()
         try:
             write_batch_output(P.routed(classified), f"{output}/{ROUTED}", batch_id)
             if rejects:
