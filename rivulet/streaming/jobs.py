@@ -142,3 +142,37 @@ def start_offsets_once(spark: SparkSession, envelope: DataFrame, start_time, che
             raise
     start_offsets(envelope, start_time).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ledger_hourly_stream(topic: DataFrame, name: str, folder: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Routed payments per ledger per UTC hour, kept as a complete result
+    and queryable as ``name``.  Without a watermark a late message still
+    counts in the hour of its own timestamp."""
+    counts = P.ledger_hourly_counts(P.classify_payments(topic, keep=("timestamp",)))
+    return to_table(counts, name, folder, checkpoint, "complete", trigger)
+
+
+def word_hourly_stream(lines: DataFrame, name: str, folder: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Word counts per one-hour window of message time, complete mode,
+    queryable as ``name``; late lines count in their own hour."""
+    from rivulet.operators.words import bucketed_counts
+
+    tokens = explode_tokens(lines, utf8_text("value"), " ", keep=("timestamp",))
+    return to_table(bucketed_counts(tokens, "timestamp", 3600, "window_start"), name, folder, checkpoint,
+                    "complete", trigger)
+
+
+def new_messages_stream(spark: SparkSession, topic: DataFrame, landed: DataFrame, start_time,
+                        checkpoint: str) -> DataFrame:
+    """``topic`` (a stream) from the latest offsets at ``start_time``.
+
+    The start offsets are taken from ``landed`` (the topic as a table) when
+    the query first starts and saved next to its checkpoint; a restart reads
+    the saved offsets, so it resumes where it was rather than from
+    ``start_time`` again.
+    """
+    from rivulet.operators.topics import messages_from
+
+    return messages_from(topic, start_offsets_once(spark, landed, start_time, checkpoint))

@@ -143,3 +143,34 @@ def test_windowed_ledger_counts_emit_each_window_once(spark, sf):
         pay_plans.payment_routing_exactly_once(spark, sf).limit(0)
     )
     assert batch.count() == 0
+
+
+def test_hourly_streams_count_late_rows(spark, sf, scratch_dir):
+    from rivulet.plans.words import word_hourly_counts
+
+    feed = read_topic(spark, sf, stream=True, glob="payment_feed.parquet")
+    q = S.ledger_hourly_stream(feed, "ledger_hours_test", f"{scratch_dir}/t1", f"{scratch_dir}/c1", NOW)
+    S.drain(q)
+    assert spark_rows(spark.table("ledger_hours_test")) == spark_rows(pay_plans.ledger_hourly_counts(spark, sf))
+    lines = read_topic(spark, sf, stream=True, glob="line_feed.parquet")
+    q = S.word_hourly_stream(lines, "word_hours_test", f"{scratch_dir}/t2", f"{scratch_dir}/c2", NOW)
+    S.drain(q)
+    assert spark_rows(spark.table("word_hours_test")) == spark_rows(word_hourly_counts(spark, sf))
+
+
+def test_new_messages_stream_resumes_from_saved_offsets(spark, sf, scratch_dir):
+    import datetime as dt
+
+    from rivulet.operators.topics import new_messages
+
+    t = dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc)
+    landed = spark.read.parquet(f"{sf}/payment_feed.parquet")
+    stream = read_topic(spark, sf, stream=True, glob="payment_feed.parquet")
+    ckpt = f"{scratch_dir}/ck"
+    out = f"{scratch_dir}/out"
+    picked = S.new_messages_stream(spark, stream, landed, F.lit(t), ckpt)
+    S.drain(S.file_sink_stream(picked, out, ckpt + "/q", trigger=NOW))
+    later = S.new_messages_stream(spark, stream, landed, F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)), ckpt)
+    S.drain(S.file_sink_stream(later, out, ckpt + "/q", trigger=NOW))
+    expected = new_messages(landed, F.lit(t))
+    assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
