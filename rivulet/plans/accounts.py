@@ -16,9 +16,18 @@ def account_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_filter(spark: SparkSession, base: str) -> DataFrame:
-    """Accounts with Years below 8 and Age exactly 37."""
-    accounts = account_table(spark, base)
-    return accounts.where((F.col("Years") < 8) & (F.col("Age") == 37)).select("Names", "Age", "Years", "Company")
+    """Accounts with Years below 8 and Age exactly 37.
+
+    Age and Years are compared as doubles even where inference settles on
+    text for a landing, so a value that is not a number simply fails.
+    """
+    accounts = account_table(spark, base).select(
+        "Names",
+        F.col("Age").try_cast("double").alias("Age"),
+        F.col("Years").try_cast("double").alias("Years"),
+        "Company",
+    )
+    return accounts.where((F.col("Years") < 8) & (F.col("Age") == 37))
 
 
 def account_ragged_rows(spark: SparkSession, base: str) -> DataFrame:
