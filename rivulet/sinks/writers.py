@@ -172,3 +172,26 @@ def write_routed(df: DataFrame, path: str, route: str = "route") -> None:
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``, leaving the others."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest version of a versioned table, or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    versions = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
+    ok = [v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{v}/_SUCCESS"))]
+    return f"{root}/{max(ok, key=lambda v: int(v[2:]))}" if ok else None
+
+
+def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
+    """Write ``df`` as the next version of the table at ``root``.  Readers
+    keep seeing the previous version until this one is complete, and a
+    failed write leaves no visible version."""
+    current = latest_version(spark, root)
+    nxt = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
+    target = f"{root}/v={nxt}"
+    df.write.mode("overwrite").parquet(target)
+    return target

@@ -59,13 +59,35 @@ def enrich_stream(lines: DataFrame, table: DataFrame, output: str, checkpoint: s
 
 
 def running_word_count(lines: DataFrame, name: str, folder: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
-    """Running count per word since the query began, in complete mode,
-    queryable with SQL as ``name`` after each finished batch."""
-    counts = token_counts(explode_tokens(lines, utf8_text("value"), " "))
+                       trigger: dict | None = None, sep: str = " ", token: str = "word") -> StreamingQuery:
+    """Running count per token (split on every ``sep``) since the query
+    began, in complete mode, queryable with SQL as ``name`` after each
+    finished batch."""
+    counts = token_counts(explode_tokens(lines, utf8_text("value"), sep, token), token)
     return to_table(counts, name, folder, checkpoint, "complete", trigger)
 
 
+def running_color_counts(users: DataFrame, name: str, folder: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Running count of JSON user records per exact favorite colour, in
+    complete mode, queryable as ``name``."""
+    from rivulet.operators.users import color_counts
+
+    return to_table(color_counts(users), name, folder, checkpoint, "complete", trigger)
+
+
+def window_max_stream(lines: DataFrame, table: DataFrame, name: str, folder: str, checkpoint: str,
+                      trigger: dict | None = None, duration: str = "30 days") -> StreamingQuery:
+    """Tallest enriched player per birthday window over a stream of player
+    lines, in complete mode, queryable as ``name``.  Birthdays are unrelated
+    to arrival time, so there is no watermark and every window is kept."""
+    from rivulet.operators.players import body_lines, decode_player_lines, enrich, window_max
+
+    players = decode_player_lines(body_lines(lines)).drop("source_file", "line_no")
+    joined = enrich(players, table, "Player_Fifa_Id", "player_fifa_api_id")
+    return to_table(window_max(joined, duration=duration), name, folder, checkpoint, "complete", trigger)
+
+
 def per_batch_counts(lines: DataFrame, output: str, checkpoint: str, sep: str = " ",
                      trigger: dict | None = None) -> StreamingQuery:
     """Word counts of each micro-batch alone, carrying nothing over; each

@@ -174,3 +174,31 @@ def test_new_messages_stream_resumes_from_saved_offsets(spark, sf, scratch_dir):
     S.drain(S.file_sink_stream(later, out, ckpt + "/q", trigger=NOW))
     expected = new_messages(landed, F.lit(t))
     assert spark_rows(spark.read.parquet(out)) == spark_rows(expected)
+
+
+def test_running_counts_and_window_stream(spark, sf, scratch_dir):
+    from rivulet.plans.players import player_window_max
+    from rivulet.plans.users import comma_token_count, user_color_counts
+
+    users = read_topic(spark, sf, "users", stream=True, glob="user_feed.parquet")
+    S.drain(S.running_word_count(users, "commas_test", f"{scratch_dir}/a", f"{scratch_dir}/ca", NOW, sep=",",
+                                 token="token"))
+    assert spark_rows(spark.table("commas_test")) == spark_rows(comma_token_count(spark, sf))
+    S.drain(S.running_color_counts(users, "colors_test", f"{scratch_dir}/b", f"{scratch_dir}/cb", NOW))
+    assert spark_rows(spark.table("colors_test")) == spark_rows(user_color_counts(spark, sf))
+    lines = spark.readStream.schema(spark.read.parquet(f"{sf}/player_lines.parquet").schema).option(
+        "pathGlobFilter", "player_lines.parquet").parquet(sf)
+    attrs = spark.read.parquet(f"{sf}/player_attributes.parquet")
+    S.drain(S.window_max_stream(lines, attrs, "windows_test", f"{scratch_dir}/w", f"{scratch_dir}/cw", NOW))
+    assert spark_rows(spark.table("windows_test")) == spark_rows(player_window_max(spark, sf))
+
+
+def test_current_table_merges_are_idempotent(spark, sf, scratch_dir):
+    from rivulet.operators import users as U
+
+    full = U.unified_users(spark.read.parquet(f"{sf}/user_feed.parquet"))
+    root = f"{scratch_dir}/current"
+    U.merge_current_table(spark, full.where("offset % 2 = 0"), root)
+    U.merge_current_table(spark, full.where("offset % 2 = 1"), root)
+    again = U.merge_current_table(spark, full, root)
+    assert spark_rows(again) == spark_rows(U.merge_latest(None, full))
