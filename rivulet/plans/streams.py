@@ -17,7 +17,7 @@ from rivulet.operators import users as U
 from rivulet.operators.documents import publish_documents
 from rivulet.plans.common import INBOX_FILES, JSON_DROPS, LINE_FEED, PAYMENT_FEED, PLAYER_ATTRIBUTES, PLAYER_LINES, USER_FEED
 from rivulet.session import new_run_dir
-from rivulet.sinks.writers import read_batch_outputs, read_csv_files, to_csv_files, to_table
+from rivulet.sinks.writers import path_exists, read_batch_outputs, read_csv_files, read_output, to_csv_files, to_table
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import jobs as S
 
@@ -46,9 +46,10 @@ def player_enrichment_stream(spark: SparkSession, base: str) -> DataFrame:
     """Player lines enriched by a stream-static join, appended to files."""
     run = new_run_dir(spark, "player_enrichment_stream")
     lines = stream_table(spark, base, PLAYER_LINES)
-    q = S.enrich_stream(lines, read_table(spark, base, PLAYER_ATTRIBUTES), f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
+    attributes = read_table(spark, base, PLAYER_ATTRIBUTES)
+    q = S.enrich_stream(lines, attributes, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
     S.drain(q)
-    return spark.read.parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", _enriched_schema(lines, attributes))
 
 
 def word_count_table(spark: SparkSession, base: str, name: str = "word_counts") -> DataFrame:
@@ -65,7 +66,10 @@ def topic_to_csv(spark: SparkSession, base: str) -> DataFrame:
     users = stream_table(spark, base, USER_FEED).where(F.col("topic") == U.JSON_TOPIC)
     q = to_csv_files(U.user_text_fields(users), f"{run}/csv", f"{run}/checkpoint", AVAILABLE_NOW)
     S.drain(q)
-    return read_csv_files(spark, f"{run}/csv", "name string, favorite_color string, favorite_number string")
+    schema = "name string, favorite_color string, favorite_number string"
+    if not path_exists(spark, f"{run}/csv"):
+        return spark.createDataFrame([], schema)
+    return read_csv_files(spark, f"{run}/csv", schema)
 
 
 def document_publish_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -74,7 +78,7 @@ def document_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     docs = publish_documents(stream_table(spark, base, JSON_DROPS))
     q = S.file_sink_stream(docs, f"{run}/out", f"{run}/checkpoint", trigger=AVAILABLE_NOW)
     S.drain(q)
-    return spark.read.parquet(f"{run}/out")
+    return read_output(spark, f"{run}/out", docs.schema)
 
 
 def file_triage_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +89,7 @@ def file_triage_stream(spark: SparkSession, base: str) -> DataFrame:
     )
     q = S.file_sink_stream(routed, f"{run}/out", f"{run}/checkpoint", ("route",), AVAILABLE_NOW)
     S.drain(q)
-    return spark.read.parquet(f"{run}/out").select("file_path", "file_name", "route", "length")
+    return read_output(spark, f"{run}/out", routed.schema).select("file_path", "file_name", "route", "length")
 
 
 def user_topic_stream_to_table(spark: SparkSession, base: str, name: str = "users_decoded") -> DataFrame:
@@ -104,4 +108,12 @@ def ledger_windowed_stream(spark: SparkSession, base: str) -> DataFrame:
     q = S.ledger_window_counts(stream_table(spark, base, PAYMENT_FEED), f"{run}/out", f"{run}/checkpoint",
                                trigger=AVAILABLE_NOW)
     S.drain(q)
-    return spark.read.parquet(f"{run}/out")
+    schema = "window_start timestamp, window_end timestamp, Ledger string, payments bigint"
+    return read_output(spark, f"{run}/out", schema)
+
+
+def _enriched_schema(lines: DataFrame, attributes: DataFrame):
+    from rivulet.operators.players import body_lines, decode_player_lines, enrich
+
+    players = decode_player_lines(body_lines(lines)).drop("source_file", "line_no")
+    return enrich(players, attributes, "Player_Fifa_Id", "player_fifa_api_id").schema

@@ -115,9 +115,24 @@ def write_batch_output(batch: DataFrame, folder: str, batch_id: int, partition_b
     writer.parquet(f"{folder}/batch_id={batch_id}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The parquet files a sink wrote under ``path``; a stream that saw no
+    input wrote nothing, which reads as an empty table of ``schema``."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_batch_outputs(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All batches written by ``write_batch_output`` (without ``batch_id``)."""
-    return spark.read.schema(schema).parquet(folder).drop("batch_id")
+    out = read_output(spark, folder, schema)
+    return out.drop("batch_id") if "batch_id" in out.columns else out
 
 
 def to_table(stream: DataFrame, name: str, folder: str, checkpoint: str, mode: str = "append",
@@ -127,23 +142,48 @@ def to_table(stream: DataFrame, name: str, folder: str, checkpoint: str, mode: s
     Each micro-batch is written to files under ``folder`` (all batches in
     append mode, the newest full result in complete mode) and the view is
     pointed at it once the write has finished, so a query over the name
-    sees completed batches only.  Nothing is collected to the driver.
+    sees completed batches only.  Before the first batch the view shows what
+    an earlier run left in ``folder``, or nothing.  Nothing is collected to
+    the driver.
     """
     spark = stream.sparkSession
     schema = stream.schema
 
+    def show(batch_id: int | None) -> None:
+        if mode == "complete":
+            current = f"{folder}/version={batch_id}" if batch_id is not None else latest_complete(spark, folder)
+            view = read_output(spark, current, schema) if current else spark.createDataFrame([], schema)
+        else:
+            view = read_batch_outputs(spark, folder, schema)
+        view.createOrReplaceTempView(name)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         if mode == "complete":
-            target = f"{folder}/version={batch_id}"
-            batch.write.mode("overwrite").parquet(target)
-            spark.read.schema(schema).parquet(target).createOrReplaceTempView(name)
+            batch.write.mode("overwrite").parquet(f"{folder}/version={batch_id}")
         else:
             write_batch_output(batch, folder, batch_id)
-            read_batch_outputs(spark, folder, schema).createOrReplaceTempView(name)
+        show(batch_id)
 
+    show(None)
     return for_each_batch(stream, publish, checkpoint, mode, trigger, name)
 
 
+def latest_complete(spark: SparkSession, folder: str) -> str | None:
+    """Newest ``version=N`` folder written in full under ``folder``."""
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = [
+        st.getPath().getName()
+        for st in fs.listStatus(root)
+        if st.getPath().getName().startswith("version=")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{st.getPath().getName()}/_SUCCESS"))
+    ]
+    return f"{folder}/{max(done, key=lambda v: int(v.split('=')[1]))}" if done else None
+
+
 def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str]) -> int:
     """Append to the parquet table at ``table`` only the rows of ``updates``
     whose key is not present yet; rows sharing a key in ``updates`` are

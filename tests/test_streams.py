@@ -202,3 +202,13 @@ def test_current_table_merges_are_idempotent(spark, sf, scratch_dir):
     U.merge_current_table(spark, full.where("offset % 2 = 1"), root)
     again = U.merge_current_table(spark, full, root)
     assert spark_rows(again) == spark_rows(U.merge_latest(None, full))
+
+
+def test_stream_jobs_on_an_empty_landing(spark, sf, scratch_dir):
+    empty = f"{scratch_dir}/empty"
+    for t in ("payment_feed", "user_feed", "line_feed", "player_lines", "player_attributes", "json_drops", "inbox_files"):
+        spark.read.parquet(f"{sf}/{t}.parquet").limit(0).write.parquet(f"{empty}/{t}.parquet")
+    for job in (stream_plans.word_count_table, stream_plans.user_topic_stream_to_table, stream_plans.payment_routing_stream,
+                stream_plans.player_enrichment_stream, stream_plans.topic_to_csv, stream_plans.document_publish_stream,
+                stream_plans.file_triage_stream, stream_plans.ledger_windowed_stream):
+        assert job(spark, empty).count() == 0
