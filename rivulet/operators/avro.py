@@ -103,21 +103,19 @@ def avro_datum(value: Column, avsc: str, hex_text: Column | None = None) -> Colu
     return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), init, merge, finish)
 
 
-def _varint_step(df: DataFrame, carry: list[str], hex_col: str, pos_col: str, tag: str) -> DataFrame:
-    """Add ``tag_n`` and ``tag_raw``: the varint at ``pos_col``."""
-    window = F.substring(F.col(hex_col), F.col(pos_col), 20)
-    prefix = F.regexp_extract(window, "^((?:[89A-F][0-9A-F])*[0-7][0-9A-F])", 1)
-    with_prefix = select_once(df, carry, **{tag + "_p": prefix})
-    p = F.col(tag + "_p")
-    width = F.length(p)
-    raw = None
-    for k in range(10):
-        term = F.when(
-            width > 2 * k,
-            F.shiftleft(F.conv(F.substring(p, 2 * k + 1, 2), 16, 10).cast("long").bitwiseAND(F.lit(127)), 7 * k),
-        ).otherwise(F.lit(0).cast("long"))
-        raw = term if raw is None else raw.bitwiseOR(term)
-    return select_once(with_prefix, carry, **{tag + "_n": (width / 2).cast("int"), tag + "_raw": raw})
+def _varint_parts(hex_col: str, pos_col: str) -> tuple[Column, Column]:
+    """(byte count, raw unsigned value) of the varint at hex position
+    ``pos_col`` of ``hex_col``, read from its bytes directly: the first byte
+    below 0x80 ends it.  The count is 0 when no varint of at most ten bytes
+    ends within the data.  Written as SQL text so the expression is built in
+    one call."""
+    octets = [f"CAST(conv(substring({hex_col}, {pos_col} + {2 * k}, 2), 16, 10) AS INT)" for k in range(10)]
+    count = "CASE " + " ".join(f"WHEN {b} < 128 THEN {k + 1}" for k, b in enumerate(octets)) + " ELSE 0 END"
+    terms = [
+        f"CASE WHEN ({count}) > {k} THEN shiftleft(CAST({b} AS BIGINT) & 127, {7 * k}) ELSE CAST(0 AS BIGINT) END"
+        for k, b in enumerate(octets)
+    ]
+    return F.expr(count), F.expr(" | ".join(f"({t})" for t in terms))
 
 
 def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_ok", keep=None) -> DataFrame:
@@ -156,7 +154,7 @@ def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_
             good = byte.isin("00", "01")
             value, advance = byte == "01", F.lit(2)
         else:
-            work = _varint_step(work, carry, "_hex", "_pos", tag)
+            work = select_once(work, carry, **dict(zip((tag + "_n", tag + "_raw"), _varint_parts("_hex", "_pos"))))
             n, raw = F.col(tag + "_n"), F.col(tag + "_raw")
             if kind == "branch":
                 index = unzigzag(raw)
