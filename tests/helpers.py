@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs.
+"""Plain-Python versions of the job rules, used to check the Spark jobs.
 
 They follow the written rules row by row, with no Spark involved, so a
 mismatch points at the Spark code.
