@@ -24,6 +24,7 @@ def decode_body(body):
 
 
 def test_form_examples(spark):
+    # Form bodies made up for the test, with a malformed escape and bad UTF-8.
     df = spark.createDataFrame(
         [("NM=A+B%26C",), ("NM=x&NM=y",), ("NM=%ZZ%41",), ("NM",), ("XNM=1&NM=",), ("",), ("NM=%E2%82%AC%FF",)],
         "body string",

@@ -13,6 +13,7 @@ def route(name):
 
 
 def test_route_examples(spark):
+    # File names made up for the test.
     names = ["I_7_01.xml", "I_01.xml", "I_7_101.xml", "I_7_02.xml", "i_7_01.xml", "I_7_01.XML", "I_7_01.xml.bak",
              "_notes.txt", "I_7_01.xml ", ".I_7_01.xml", "I_x\n01.xml", "I_7_01.xml\n"]
     df = spark.createDataFrame([(f"/in/{n}", n, 1) for n in names], "file_path string, file_name string, length bigint")

@@ -74,6 +74,7 @@ def test_ledger_rule_cases(spark):
 
 
 def test_edge_payloads(spark):
+    # Payloads made up for the test, including cut-off JSON and invalid UTF-8.
     good = b'{"NM": "A", "CDI": "Credit", "AMT": 1.50, "DAN": "1", "DSN": 10, "CAN": "2", "CSN": "21", "DT": "d"}'
     values = [
         good,
@@ -99,6 +100,7 @@ def test_edge_payloads(spark):
 
 
 def test_strict_routing_fails_on_bad_code(spark):
+    # A made-up payment with a malformed sort code.
     values = [b'{"NM": "A", "CDI": "Credit", "AMT": "1", "DAN": "1", "DSN": "12-34-56", "CAN": "2", "CSN": "20", "DT": "d"}']
     with pytest.raises(Exception, match="bad sort code"):
         P.route_payments(envelope(spark, values), strict=True).collect()

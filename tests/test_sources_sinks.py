@@ -47,6 +47,8 @@ def test_csv_reader_keeps_ragged_rows_and_pushes_filters(spark, scratch_dir):
 
 
 def test_json_documents_and_missing_paths(spark, scratch_dir):
+    # Files made up for the test: a payment with a byte-order mark, a cut-off
+    # one and a plain-text note.
     write(f"{scratch_dir}/docs/payment_1.json", '﻿{\n  "NM": "x",\n  "AMT": 5\n}\n\n')
     write(f"{scratch_dir}/docs/payment_2.json", '{"NM": "y"')
     write(f"{scratch_dir}/docs/notes_1.txt", "see attached")
