@@ -29,15 +29,19 @@ def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFr
     parallelism.
 
     A scan cannot split a parquet row group, so a landing of one large row
-    group would be parsed on a single core.  Landings that already have
-    enough splits, and small tables, pass through untouched, without a
-    shuffle.
+    group would be parsed on a single core.  Landings that already have a
+    split per core pass through untouched, without a shuffle and without
+    looking at their files; only a scan with fewer splits than cores (and so
+    few files) has its size looked up.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores:
+        return df
     size = input_bytes(df)
     # A micro-batch does not report its files; spread it over the cores.
     want = min(cores, size // bytes_per_task) if size else cores
-    if df.rdd.getNumPartitions() >= want:
+    if splits >= want:
         return df
     return df.repartition(int(want))
 
