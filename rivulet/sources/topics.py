@@ -45,9 +45,10 @@ def read_topic(
     With ``bootstrap_servers`` this is Spark's Kafka source, ``source`` being
     ignored.  Otherwise ``source`` is a folder of parquet envelopes (``glob``
     picks its files) and ``topic``, when given, filters by topic.
-    ``start='latest'`` on a landing is served by ``messages_after_start``
-    from rivulet.operators.topics, which keeps the start offsets in a
-    checkpoint.
+    On a landing, ``start`` is not used: a stream reads every file once, and
+    starting from the latest offsets at a given time is
+    ``rivulet.streaming.jobs.new_messages_stream``, which saves the start
+    offsets next to its checkpoint.
     """
     if bootstrap_servers:
         reader = spark.readStream if stream else spark.read
