@@ -5,8 +5,6 @@ import os
 from pyspark.sql import functions as F
 
 from rivulet.operators import payments as P
-from rivulet.operators.documents import publish_documents
-from rivulet.operators.inbox import route_files
 from rivulet.operators.topics import messages_from
 from rivulet.plans import documents as doc_plans
 from rivulet.plans import inbox as inbox_plans
@@ -14,7 +12,7 @@ from rivulet.plans import payments as pay_plans
 from rivulet.plans import players as player_plans
 from rivulet.plans import streams as stream_plans
 from rivulet.sinks.writers import read_batch_outputs, read_csv_files, to_csv_files, to_table
-from rivulet.sources.topics import ENVELOPE_SCHEMA, read_topic
+from rivulet.sources.topics import read_topic
 from rivulet.streaming import jobs as S
 from tests.helpers import spark_rows
 

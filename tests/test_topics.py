@@ -3,8 +3,6 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 
 from rivulet.operators import topics as T
 from rivulet.plans import topics as plans
