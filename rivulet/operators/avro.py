@@ -118,6 +118,33 @@ def _varint_parts(hex_col: str, pos_col: str) -> tuple[Column, Column]:
     return F.expr(count), F.expr(" | ".join(f"({t})" for t in terms))
 
 
+def _sql_type(kind: str) -> str:
+    return {"string": "STRING", "int": "INT", "long": "BIGINT", "boolean": "BOOLEAN"}[kind]
+
+
+def _unzigzag_sql(raw: str) -> str:
+    return f"(shiftrightunsigned({raw}, 1) ^ -({raw} & 1))"
+
+
+def _value_sql(kind: str, n: str, raw: str) -> tuple[str, str, str]:
+    """(ok, value, advance in hex characters) of one non-null value whose
+    leading varint has byte count ``n`` and raw value ``raw``."""
+    if kind == "boolean":
+        byte = "substring(_hex, _pos, 2)"
+        return f"{byte} IN ('00', '01')", f"{byte} = '01'", "2"
+    if kind in ("int", "long"):
+        value = _unzigzag_sql(raw)
+        ok = f"{n} > 0" + (f" AND {value} BETWEEN {INT32_MIN} AND {INT32_MAX}" if kind == "int" else "")
+        return ok, value, f"2 * {n}"
+    length = _unzigzag_sql(raw)
+    fits = f"({n} > 0 AND {length} >= 0 AND {length} <= length(_hex))"
+    size = f"CAST(CASE WHEN {fits} THEN {length} ELSE 0 END AS INT)"
+    start = f"(_pos + 2 * {n})"
+    text = f"CAST(unhex(substring(_hex, {start}, 2 * {size})) AS STRING)"
+    ok = f"{fits} AND {start} + 2 * {size} - 1 <= length(_hex) AND coalesce(is_valid_utf8({text}), false)"
+    return ok, text, f"2 * {n} + 2 * {size}"
+
+
 def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_ok", keep=None) -> DataFrame:
     """``keep`` columns (all when None) plus the fields of the bare Avro
     datum in ``value_col`` and ``ok_col``.
@@ -129,11 +156,12 @@ def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_
     outputs pass through a one-row generator: every step is compiled with
     the rest of the stage, the plan grows linearly with the schema, and
     filters on the decoded fields cannot pull the decoding into themselves.
-    It gives the same rows as ``avro_datum``, about three times faster.
+    It gives the same rows as ``avro_datum``, about three times faster.  The
+    step expressions are written as SQL text, so building the plan takes a
+    few calls per step.
     """
     fields = parse_record_schema(avsc)
     keep = list(df.columns) if keep is None else list(keep)
-    state = ["_hex", "_pos", "_ok", "_take"]
     slots = [f"_f{i}" for i in range(len(fields))]
     work = select_once(
         df,
@@ -144,50 +172,34 @@ def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_
         _take=F.lit(True),
         **{s: F.lit(None).cast(spark_type(f.kind)) for s, f in zip(slots, fields)},
     )
-    carry = [*keep, *state, *slots]
-    h, pos, ok, take = F.col("_hex"), F.col("_pos"), F.col("_ok"), F.col("_take")
+    carry = [*keep, "_hex", "_pos", "_ok", "_take", *slots]
+
+    def advance(updates: dict[str, str]) -> DataFrame:
+        return select_once(work, [c for c in carry if c not in updates],
+                           **{k: F.expr(v) for k, v in updates.items()}).select(*carry)
+
     for i, (fi, kind) in enumerate(_steps(fields)):
         f = fields[fi]
-        tag = f"_s{i}"
-        if f.kind == "boolean" and kind == "value":
-            byte = F.substring(h, pos, 2)
-            good = byte.isin("00", "01")
-            value, advance = byte == "01", F.lit(2)
-        else:
-            work = select_once(work, carry, **dict(zip((tag + "_n", tag + "_raw"), _varint_parts("_hex", "_pos"))))
-            n, raw = F.col(tag + "_n"), F.col(tag + "_raw")
-            if kind == "branch":
-                index = unzigzag(raw)
-                good = (n > 0) & index.isin(0, 1)
-                updates = {
-                    "_pos": pos + 2 * n,
-                    "_ok": ok & good,
-                    "_take": ok & good & (index == f.value_branch),
-                }
-                work = select_once(work, [c for c in carry if c not in updates], **updates).select(*carry)
-                continue
-            if f.kind in ("int", "long"):
-                decoded = unzigzag(raw)
-                good = n > 0
-                if f.kind == "int":
-                    good = good & decoded.between(INT32_MIN, INT32_MAX)
-                value, advance = decoded, 2 * n
-            else:
-                length = unzigzag(raw)
-                fits = (n > 0) & (length >= 0) & (length <= F.length(h))
-                size = F.when(fits, length).otherwise(F.lit(0)).cast("int")
-                start = pos + 2 * n
-                text = F.unhex(F.substring(h, start, 2 * size)).cast("string")
-                good = fits & (start + 2 * size - 1 <= F.length(h)) & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-                value, advance = text, 2 * n + 2 * size
-        updates = {
-            "_pos": F.when(take, pos + advance).otherwise(pos),
-            "_ok": ok & (~take | good),
-            "_take": F.lit(True),
-            slots[fi]: F.when(take & good, value).cast(spark_type(f.kind)),
-        }
-        work = select_once(work, [c for c in carry if c not in updates], **updates).select(*carry)
-    done = F.coalesce(ok & (pos == F.length(h) + 1), F.lit(False))
+        n, raw = f"_s{i}_n", f"_s{i}_raw"
+        if not (kind == "value" and f.kind == "boolean"):
+            work = select_once(work, carry, **dict(zip((n, raw), _varint_parts("_hex", "_pos"))))
+        if kind == "branch":
+            index = _unzigzag_sql(raw)
+            good = f"({n} > 0 AND {index} IN (0, 1))"
+            work = advance({
+                "_pos": f"_pos + 2 * {n}",
+                "_ok": f"_ok AND {good}",
+                "_take": f"_ok AND {good} AND {index} = {f.value_branch}",
+            })
+            continue
+        ok, value, step = _value_sql(f.kind, n, raw)
+        work = advance({
+            "_pos": f"CASE WHEN _take THEN _pos + {step} ELSE _pos END",
+            "_ok": f"_ok AND (NOT _take OR ({ok}))",
+            "_take": "true",
+            slots[fi]: f"CAST(CASE WHEN _take AND ({ok}) THEN {value} END AS {_sql_type(f.kind)})",
+        })
+    done = F.coalesce(F.expr("_ok AND _pos = length(_hex) + 1"), F.lit(False))
     return work.select(
         *keep,
         *[F.when(done, F.col(s)).alias(f.name) for s, f in zip(slots, fields)],
