@@ -103,19 +103,22 @@ def avro_datum(value: Column, avsc: str, hex_text: Column | None = None) -> Colu
     return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), init, merge, finish)
 
 
-def _varint_parts(hex_col: str, pos_col: str) -> tuple[Column, Column]:
-    """(byte count, raw unsigned value) of the varint at hex position
-    ``pos_col`` of ``hex_col``, read from its bytes directly: the first byte
-    below 0x80 ends it.  The count is 0 when no varint of at most ten bytes
-    ends within the data.  Written as SQL text so the expression is built in
-    one call."""
-    octets = [f"CAST(conv(substring({hex_col}, {pos_col} + {2 * k}, 2), 16, 10) AS INT)" for k in range(10)]
-    count = "CASE " + " ".join(f"WHEN {b} < 128 THEN {k + 1}" for k, b in enumerate(octets)) + " ELSE 0 END"
-    terms = [
-        f"CASE WHEN ({count}) > {k} THEN shiftleft(CAST({b} AS BIGINT) & 127, {7 * k}) ELSE CAST(0 AS BIGINT) END"
-        for k, b in enumerate(octets)
-    ]
-    return F.expr(count), F.expr(" | ".join(f"({t})" for t in terms))
+def _with_varint(work: DataFrame, carry: list[str], tag: str) -> DataFrame:
+    """Add ``tag_n`` and ``tag_raw``: byte count and raw unsigned value of
+    the varint at hex position ``_pos`` of ``_hex``.  Its ten possible bytes
+    are read first, then the first byte below 0x80 ends it; the count is 0
+    when no varint of at most ten bytes ends within the data."""
+    octets = [f"{tag}_o{k}" for k in range(10)]
+    work = select_once(
+        work, carry, **{o: F.expr(f"CAST(conv(substring(_hex, _pos + {2 * k}, 2), 16, 10) AS INT)")
+                        for k, o in enumerate(octets)}
+    )
+    count = "CASE " + " ".join(f"WHEN {o} < 128 THEN {k + 1}" for k, o in enumerate(octets)) + " ELSE 0 END"
+    terms = " | ".join(
+        f"(CASE WHEN ({count}) > {k} THEN shiftleft(CAST({o} AS BIGINT) & 127, {7 * k}) ELSE CAST(0 AS BIGINT) END)"
+        for k, o in enumerate(octets)
+    )
+    return select_once(work, carry, **{f"{tag}_n": F.expr(count), f"{tag}_raw": F.expr(terms)})
 
 
 def _sql_type(kind: str) -> str:
@@ -176,13 +179,13 @@ def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_
 
     def advance(updates: dict[str, str]) -> DataFrame:
         return select_once(work, [c for c in carry if c not in updates],
-                           **{k: F.expr(v) for k, v in updates.items()}).select(*carry)
+                           **{k: F.expr(v) for k, v in updates.items()})
 
     for i, (fi, kind) in enumerate(_steps(fields)):
         f = fields[fi]
         n, raw = f"_s{i}_n", f"_s{i}_raw"
         if not (kind == "value" and f.kind == "boolean"):
-            work = select_once(work, carry, **dict(zip((n, raw), _varint_parts("_hex", "_pos"))))
+            work = _with_varint(work, carry, f"_s{i}")
         if kind == "branch":
             index = _unzigzag_sql(raw)
             good = f"({n} > 0 AND {index} IN (0, 1))"
