@@ -83,7 +83,7 @@ def approx_amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return P.approx_amount_quantiles(payment_routing(spark, base))
 
 
-def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
+def routed_once(spark: SparkSession, base: str) -> DataFrame:
     """Each distinct message position routed once, with its position.
 
     Copies at one position are equal, so routing before removing them gives
@@ -93,6 +93,19 @@ def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     return routed_rows.dropDuplicates(["topic", "partition", "offset"]).drop("topic")
 
 
+def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
+    """Routed payments merged by partition and offset into a routed table (a
+    fresh one under the checkpoint root), read back.  A rerun over the same
+    input adds no row."""
+    from rivulet.session import new_run_dir
+    from rivulet.sinks.writers import merge_new_keys, read_output
+
+    rows = routed_once(spark, base)
+    table = f"{new_run_dir(spark, 'payment_routing_exactly_once')}/routed"
+    merge_new_keys(spark, rows, table, ["partition", "offset"])
+    return read_output(spark, table, rows.schema)
+
+
 def partition_skew_report(spark: SparkSession, base: str) -> DataFrame:
     """Per partition volume, distinct accounts and the busiest account's share."""
-    return P.partition_skew_report(payment_routing_exactly_once(spark, base))
+    return P.partition_skew_report(routed_once(spark, base))

@@ -40,8 +40,16 @@ def topic_new_messages(spark: SparkSession, base: str, start=DEFAULT_START) -> D
 
 
 def payment_landing(spark: SparkSession, base: str) -> DataFrame:
-    """The payments log with one row per message position."""
-    return T.distinct_messages(topic_log(spark, base, PAYMENT_FEED), *ENVELOPE_COLUMNS)
+    """The payments log merged by message position into a landed table (a
+    fresh one under the checkpoint root), read back: one row per position.
+    Merging the same log again adds nothing."""
+    from rivulet.session import new_run_dir
+    from rivulet.sinks.writers import merge_new_keys, read_output
+    from rivulet.sources.topics import ENVELOPE_SCHEMA, POSITION
+
+    table = f"{new_run_dir(spark, 'payment_landing')}/landed"
+    merge_new_keys(spark, topic_log(spark, base, PAYMENT_FEED), table, POSITION)
+    return read_output(spark, table, ENVELOPE_SCHEMA).select(*ENVELOPE_COLUMNS)
 
 
 def duplicate_payment_report(spark: SparkSession, base: str) -> DataFrame:
