@@ -191,12 +191,11 @@ def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Se
     Returns the number of rows added."""
     checkpoint_root(spark)
     fresh = updates.dropDuplicates(list(keys))
-    try:
+    if path_exists(spark, table):
         existing = spark.read.parquet(table).select(*keys)
         fresh = fresh.join(existing, list(keys), "left_anti")
-    except Exception as exc:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    # Cut the lineage before appending to the table the rows were checked
+    # against, so a recomputed task cannot see rows this write added.
     fresh = fresh.checkpoint(eager=True)
     added = fresh.count()
     if added:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import payments as P
 from rivulet.operators.words import explode_tokens, token_counts
-from rivulet.sinks.writers import for_each_batch, to_table, write_batch_output
+from rivulet.sinks.writers import for_each_batch, path_exists, to_table, write_batch_output
 from rivulet.sources.tables import spread
 from rivulet.functions.text import utf8_text
 
@@ -157,12 +157,8 @@ def start_offsets_once(spark: SparkSession, envelope: DataFrame, start_time, che
     from rivulet.operators.topics import start_offsets
 
     path = f"{checkpoint}/start_offsets"
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # first start: nothing saved yet
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-    start_offsets(envelope, start_time).write.parquet(path)
+    if not path_exists(spark, path):
+        start_offsets(envelope, start_time).write.parquet(path)
     return spark.read.parquet(path)
 
 
