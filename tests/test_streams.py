@@ -210,3 +210,22 @@ def test_stream_jobs_on_an_empty_landing(spark, sf, scratch_dir):
                 stream_plans.player_enrichment_stream, stream_plans.topic_to_csv, stream_plans.document_publish_stream,
                 stream_plans.file_triage_stream, stream_plans.ledger_windowed_stream):
         assert job(spark, empty).count() == 0
+
+
+def test_document_and_inbox_streams_restart(spark, sf, scratch_dir):
+    from rivulet.operators.documents import publish_documents
+    from rivulet.operators.inbox import route_files
+
+    for table, build, key, expected in (
+        ("json_drops", publish_documents, "file_path", doc_plans.document_publish(spark, sf)),
+        ("inbox_files", lambda df: route_files(df).select("file_path", "file_name", "route", "length"), "file_path",
+         inbox_plans.file_triage(spark, sf)),
+    ):
+        rows = spark.read.parquet(f"{sf}/{table}.parquet")
+        land, out, ckpt = f"{scratch_dir}/{table}", f"{scratch_dir}/{table}_out", f"{scratch_dir}/{table}_ck"
+        stage(rows.where(F.pmod(F.hash(key), F.lit(2)) == 0), land, "a")
+        S.drain(S.file_sink_stream(build(spark.readStream.schema(rows.schema).parquet(land)), out, ckpt, trigger=NOW))
+        stage(rows.where(F.pmod(F.hash(key), F.lit(2)) == 1), land, "b")
+        for _ in range(2):
+            S.drain(S.file_sink_stream(build(spark.readStream.schema(rows.schema).parquet(land)), out, ckpt, trigger=NOW))
+        assert spark_rows(spark.read.parquet(out).select(*expected.columns)) == spark_rows(expected)
