@@ -195,3 +195,12 @@ def test_plan_parses_once_and_prunes(spark, sf):
     assert text.count("from_json(") == 1
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "ReadSchema: struct<value:binary>" in text
+
+
+def test_routing_needs_only_the_payload(spark):
+    # A made-up message with nothing but its payload.
+    df = spark.createDataFrame(
+        [(b'{"NM": "A", "CDI": "Debit", "AMT": "1", "DAN": "1", "DSN": "10", "CAN": "2", "CSN": "21", "DT": "d"}',)],
+        "value binary",
+    )
+    assert [r.Ledger for r in P.route_payments(df).collect()] == ["Unisys"]
