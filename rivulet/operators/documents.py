@@ -14,6 +14,7 @@ from rivulet.operators.users import users_to_avro
 EMPTY = "empty"
 NOT_JSON = "not_json"
 
+
 def with_document(drops: DataFrame) -> DataFrame:
     """Add ``_text`` (without byte-order mark and surrounding white space)
     and ``_doc`` (its JSON value or null)."""
