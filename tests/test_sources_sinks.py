@@ -59,6 +59,11 @@ def test_json_documents_and_missing_paths(spark, scratch_dir):
     assert FS.read_if_present(spark, f"{scratch_dir}/docs", "example_3.json", schema).count() == 0
     raw = FS.read_json_documents(spark, f"{scratch_dir}/docs")
     assert raw.count() == 3
+    from rivulet.operators.documents import document_rejects, publish_documents
+
+    published = publish_documents(raw).collect()
+    assert [(os.path.basename(r.file_path), r.value) for r in published] == [("payment_1.json", '{"AMT":5,"NM":"x"}')]
+    assert sorted(r.reason for r in document_rejects(raw).collect()) == ["not_json", "not_json"]
 
 
 def test_inbox_scan_route_and_land(spark, scratch_dir):
