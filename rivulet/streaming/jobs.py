@@ -194,3 +194,29 @@ def new_messages_stream(spark: SparkSession, topic: DataFrame, landed: DataFrame
     from rivulet.operators.topics import messages_from
 
     return messages_from(topic, start_offsets_once(spark, landed, start_time, checkpoint))
+
+
+PUBLISHED = "published"
+
+
+def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic: str = "users_avro",
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Validate JSON user records against the user schema and publish the
+    valid ones as keyless bare Avro messages on ``topic``; invalid records
+    go, with their reason, to ``output/rejected``.  Each micro-batch's
+    outputs replace an earlier attempt of the same batch."""
+    from rivulet.operators.users import users_to_avro
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        checked = users_to_avro(spread(batch), utf8_text("value")).persist()
+        try:
+            messages = checked.where(F.col("reject_reason").isNull()).select(
+                F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value", "partition", "offset"
+            )
+            write_batch_output(messages, f"{output}/{PUBLISHED}", batch_id)
+            rejected = checked.where(F.col("reject_reason").isNotNull()).select("partition", "offset", "reject_reason")
+            write_batch_output(rejected, f"{output}/{REJECTED}", batch_id)
+        finally:
+            checked.unpersist()
+
+    return for_each_batch(users, write, checkpoint, "append", trigger)

@@ -229,3 +229,14 @@ def test_document_and_inbox_streams_restart(spark, sf, scratch_dir):
         for _ in range(2):
             S.drain(S.file_sink_stream(build(spark.readStream.schema(rows.schema).parquet(land)), out, ckpt, trigger=NOW))
         assert spark_rows(spark.read.parquet(out).select(*expected.columns)) == spark_rows(expected)
+
+
+def test_user_publish_stream(spark, sf, scratch_dir):
+    from rivulet.plans.users import user_avro_publish, user_validation
+
+    users = read_topic(spark, sf, "users", stream=True, glob="user_feed.parquet")
+    S.drain(S.publish_users_stream(users, f"{scratch_dir}/out", f"{scratch_dir}/ck", trigger=NOW))
+    published = spark.read.parquet(f"{scratch_dir}/out/{S.PUBLISHED}").select("partition", "offset", "value")
+    rejected = spark.read.parquet(f"{scratch_dir}/out/{S.REJECTED}").select("partition", "offset", "reject_reason")
+    assert spark_rows(published) == spark_rows(user_avro_publish(spark, sf))
+    assert spark_rows(rejected) == spark_rows(user_validation(spark, sf).where("reject_reason IS NOT NULL"))
