@@ -40,13 +40,13 @@ WHERE NOT starts_with(file_name, '.')
 """
 
 INBOX_LISTING_SQL = """
-SELECT file_path, file_name, length, modified_at
+SELECT file_path, file_name, length, modified_at AT TIME ZONE 'UTC' AS modified_at
 FROM inbox_files
 WHERE NOT starts_with(file_name, '.')
 """
 
 INBOX_ROUTE_SUMMARY_SQL = f"""
-SELECT route, count(*) AS files, sum(length) AS bytes
+SELECT route, count(*) AS files, CAST(sum(length) AS BIGINT) AS bytes
 FROM ({FILE_TRIAGE_SQL})
 GROUP BY route
 """

@@ -138,8 +138,8 @@ PLAYER_WINDOW_ASSIGN_SQL = f"""
 WITH {_PLAYER_TOKENS},
 timed AS (SELECT source_file, line_no, {_BIRTHDAY_US} AS us FROM decoded)
 SELECT source_file, line_no,
-       to_timestamp({_WINDOW_START_US} // 1000000) AS window_start,
-       to_timestamp(({_WINDOW_START_US} + 2592000000000) // 1000000) AS window_end
+       make_timestamp({_WINDOW_START_US}) AS window_start,
+       make_timestamp(({_WINDOW_START_US} + 2592000000000)) AS window_end
 FROM timed
 WHERE us IS NOT NULL
 """
@@ -147,8 +147,8 @@ WHERE us IS NOT NULL
 PLAYER_WINDOW_MAX_SQL = f"""
 WITH enriched AS ({PLAYER_ENRICHMENT_SQL}),
 timed AS (SELECT "Height", {_BIRTHDAY_US} AS us FROM enriched)
-SELECT to_timestamp({_WINDOW_START_US} // 1000000) AS window_start,
-       to_timestamp(({_WINDOW_START_US} + 2592000000000) // 1000000) AS window_end,
+SELECT make_timestamp({_WINDOW_START_US}) AS window_start,
+       make_timestamp(({_WINDOW_START_US} + 2592000000000)) AS window_end,
        max("Height") AS max_height
 FROM timed
 WHERE us IS NOT NULL

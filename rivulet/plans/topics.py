@@ -66,6 +66,8 @@ def late_payment_report(spark: SparkSession, base: str) -> DataFrame:
 
 # Reference statements over the landed tables (DuckDB dialect), one per job
 # above that plain SQL can state completely.  Tests run them next to the jobs.
+# Timestamps come out as UTC wall-clock values without a zone, as Spark
+# hands them to Python in a UTC process.
 TOPIC_LOG_POSITIONS = """
     SELECT topic, "partition", "offset", "timestamp", value FROM payment_feed
     UNION ALL SELECT topic, "partition", "offset", "timestamp", value FROM user_feed
@@ -88,8 +90,8 @@ msgs AS (
     FROM logs
 )
 SELECT topic,
-       to_timestamp((us - ((us % 3600000000) + 3600000000) % 3600000000) // 1000000) AS hour_start,
-       count(*) AS messages, sum(n) AS bytes, count(*) FILTER (WHERE n = 0) AS empty_values
+       make_timestamp(us - ((us % 3600000000) + 3600000000) % 3600000000) AS hour_start,
+       count(*) AS messages, CAST(sum(n) AS BIGINT) AS bytes, count(*) FILTER (WHERE n = 0) AS empty_values
 FROM msgs
 GROUP BY ALL
 """
@@ -107,14 +109,15 @@ starts AS (
     FROM logs
     GROUP BY topic, "partition"
 )
-SELECT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp", l."timestampType"
+SELECT l.key, l.value, l.topic, l."partition", l."offset", l."timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       l."timestampType"
 FROM logs l JOIN starts s ON l.topic = s.topic AND l."partition" = s."partition"
 WHERE l."offset" >= s.start_offset
 """
 
 PAYMENT_LANDING_SQL = """
 SELECT DISTINCT ON (topic, "partition", "offset")
-       key, value, topic, "partition", "offset", "timestamp", "timestampType"
+       key, value, topic, "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp", "timestampType"
 FROM payment_feed
 """
 
@@ -142,7 +145,8 @@ scan AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_us
     FROM msgs
 )
-SELECT "partition", "offset", "timestamp", (prev_us - epoch_us("timestamp")) // 1000000 AS lag_seconds
+SELECT "partition", "offset", "timestamp" AT TIME ZONE 'UTC' AS "timestamp",
+       (prev_us - epoch_us("timestamp")) // 1000000 AS lag_seconds
 FROM scan
 WHERE prev_us - epoch_us("timestamp") > 3600000000
 """

@@ -60,7 +60,7 @@ LIMIT 20
 
 BATCH_WORD_COUNT_SQL = f"""
 WITH w AS (SELECT epoch_us("timestamp") AS us, word FROM ({_WORDS}))
-SELECT to_timestamp((us - ((us % 10000000) + 10000000) % 10000000) // 1000000) AS batch_start, word,
+SELECT make_timestamp((us - ((us % 10000000) + 10000000) % 10000000)) AS batch_start, word,
        count(*) AS "count"
 FROM w
 GROUP BY 1, 2
@@ -68,7 +68,7 @@ GROUP BY 1, 2
 
 WORD_HOURLY_COUNTS_SQL = f"""
 WITH w AS (SELECT epoch_us("timestamp") AS us, word FROM ({_WORDS}))
-SELECT to_timestamp((us - ((us % 3600000000) + 3600000000) % 3600000000) // 1000000) AS window_start, word,
+SELECT make_timestamp((us - ((us % 3600000000) + 3600000000) % 3600000000)) AS window_start, word,
        count(*) AS "count"
 FROM w
 GROUP BY 1, 2

@@ -44,7 +44,8 @@ CASES = {
 
 def norm(v):
     if isinstance(v, dt.datetime):
-        return round(v.timestamp() * 1_000_000) if v.tzinfo else v
+        aware = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
+        return (aware - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, (list, tuple)):
