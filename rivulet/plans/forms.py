@@ -51,3 +51,18 @@ SELECT post_id, prev_id AS earlier_post_id, (epoch_us(received_at) - epoch_us(pr
 FROM ordered
 WHERE prev_id IS NOT NULL AND epoch_us(received_at) - epoch_us(prev_at) <= 60000000
 """
+
+
+# Reference statement for form_decode: the first pair with each key, '+' as
+# a space, %XX escapes decoded and malformed ones kept (DuckDB refuses
+# escapes that decode to invalid UTF-8 instead of replacing them).
+def _form_field_sql(key: str) -> str:
+    pairs = "'&' || body || '&'"
+    return (
+        f"CASE WHEN regexp_matches({pairs}, '&{key}(=[^&]*)?&') "
+        f"THEN url_decode(replace(regexp_extract({pairs}, '&{key}(?:=([^&]*))?&', 1), '+', ' ')) "
+        f'END AS "{key}"'
+    )
+
+
+FORM_DECODE_SQL = "SELECT post_id,\n  " + ",\n  ".join(_form_field_sql(k) for k in FM.FORM_FIELDS) + "\nFROM form_posts"

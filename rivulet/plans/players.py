@@ -70,11 +70,11 @@ def player_window_max_text(spark: SparkSession, base: str) -> DataFrame:
 # Reference statements over the landed tables (DuckDB dialect).  A number
 # token is optional white space and sign, digits and/or a fraction, then
 # white space; it is truncated toward zero.
-_PLAYER_TOKENS = r"""
+_PLAYER_TOKENS_OF = r"""
 lines AS (
     SELECT source_file, line_no, string_split(value, ',') AS t
     FROM player_lines
-    WHERE line_no <> 1 AND value <> ''
+    WHERE {lines}
 ),
 toks AS (
     SELECT source_file, line_no, i, t[i] AS tok FROM lines, range(1, 8) r(i)
@@ -100,6 +100,7 @@ decoded AS (
     FROM typed
     GROUP BY source_file, line_no
 )"""
+_PLAYER_TOKENS = _PLAYER_TOKENS_OF.replace("{lines}", "line_no <> 1 AND value <> ''")
 
 PLAYER_BODY_LINES_SQL = """
 SELECT source_file, line_no, value FROM player_lines WHERE line_no <> 1 AND value <> ''
@@ -155,3 +156,24 @@ WHERE us IS NOT NULL
 GROUP BY 1, 2
 ORDER BY 1, 2, 3
 """
+
+PLAYER_WINDOW_MAX_TEXT_SQL = f"""
+SELECT strftime(window_start, '%Y-%m-%d %H:%M:%S') AS start, strftime(window_end, '%Y-%m-%d %H:%M:%S') AS "end",
+       max_height
+FROM ({PLAYER_WINDOW_MAX_SQL})
+ORDER BY 1, 2, 3
+"""
+
+PLAYER_LINE_REJECTS_SQL = f"""
+WITH {_PLAYER_TOKENS_OF.replace("{lines}", "line_no <> 1")},
+judged AS (
+    SELECT d.source_file, d.line_no, l.value,
+           CASE WHEN l.value = '' THEN 'empty'
+                WHEN len(string_split(l.value, ',')) <> 7 THEN 'field_count'
+                WHEN "Id" IS NULL OR "PlayerId" IS NULL OR "Player_Fifa_Id" IS NULL OR "Height" IS NULL
+                     OR "Weight" IS NULL OR coalesce("PlayerName", '') = '' OR coalesce("Birthday", '') = ''
+                THEN 'bad_value' END AS reason
+    FROM decoded d JOIN player_lines l ON d.source_file = l.source_file AND d.line_no = l.line_no
+)
+SELECT source_file, line_no, value, reason FROM judged WHERE reason IS NOT NULL
+"""

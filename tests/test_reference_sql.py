@@ -39,6 +39,9 @@ CASES = {
     "word_hourly_counts": (words.word_hourly_counts, words.WORD_HOURLY_COUNTS_SQL),
     "form_double_submissions": (forms.form_double_submissions, forms.FORM_DOUBLE_SUBMISSIONS_SQL),
     "account_ragged_rows": (accounts.account_ragged_rows, accounts.ACCOUNT_RAGGED_ROWS_SQL),
+    "form_decode": (forms.form_decode, forms.FORM_DECODE_SQL),
+    "player_window_max_text": (players.player_window_max_text, players.PLAYER_WINDOW_MAX_TEXT_SQL),
+    "player_line_rejects": (players.player_line_rejects, players.PLAYER_LINE_REJECTS_SQL),
 }
 
 
