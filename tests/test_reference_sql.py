@@ -82,3 +82,16 @@ def test_job_matches_reference_sql(spark, sf, duck, name):
     cur = duck.execute(sql)
     want = Counter(tuple(norm(x) for x in r) for r in cur.fetchall())
     assert got == want
+
+
+def test_user_topic_text_sql(spark, sf, duck):
+    from rivulet.plans import streams, users
+
+    cases = {
+        "user_color_counts": (users.user_color_counts(spark, sf), users.USER_COLOR_COUNTS_SQL),
+        "comma_token_count": (users.comma_token_count(spark, sf), users.COMMA_TOKEN_COUNT_SQL),
+        "user_topic_stream_to_table": (streams.user_topic_stream_to_table(spark, sf), users.USER_TOPIC_TEXT_SQL),
+    }
+    for name, (df, sql) in cases.items():
+        want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
+        assert spark_side(df) == want, name
