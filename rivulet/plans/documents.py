@@ -46,3 +46,17 @@ def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
 def document_avro_publish(spark: SparkSession, base: str) -> DataFrame:
     """JSON files encoded as Avro user datums, or rejected with a reason."""
     return D.documents_to_avro(read_table(spark, base, JSON_DROPS, spread_rows=True))
+
+
+# Reference statement over the landed tables (DuckDB dialect): the text
+# without a leading byte-order mark and surrounding JSON white space is
+# either empty or not one JSON value.
+JSON_DOCUMENT_REJECTS_SQL = """
+WITH d AS (
+    SELECT file_path, trim(regexp_replace(content, '^' || chr(65279), ''), chr(32) || chr(9) || chr(13) || chr(10)) AS t
+    FROM json_drops
+)
+SELECT file_path, CASE WHEN t = '' THEN 'empty' ELSE 'not_json' END AS reason
+FROM d
+WHERE t = '' OR NOT json_valid(t)
+"""

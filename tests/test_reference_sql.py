@@ -95,3 +95,16 @@ def test_user_topic_text_sql(spark, sf, duck):
     for name, (df, sql) in cases.items():
         want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
         assert spark_side(df) == want, name
+
+
+def test_user_schema_and_document_sql(spark, sf, duck):
+    from rivulet.plans import documents, users
+
+    cases = {
+        "user_validation": (users.user_validation(spark, sf), users.USER_VALIDATION_SQL),
+        "user_json_conform": (users.user_json_conform(spark, sf), users.USER_JSON_CONFORM_SQL),
+        "json_document_rejects": (documents.json_document_rejects(spark, sf), documents.JSON_DOCUMENT_REJECTS_SQL),
+    }
+    for name, (df, sql) in cases.items():
+        want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
+        assert spark_side(df) == want, name
