@@ -60,3 +60,18 @@ SELECT file_path, CASE WHEN t = '' THEN 'empty' ELSE 'not_json' END AS reason
 FROM d
 WHERE t = '' OR NOT json_valid(t)
 """
+
+# Payment files named payment_*.json: the eight wire keys as text when the
+# stripped content is one JSON object, else nulls.
+PAYMENT_DOCUMENT_INTAKE_SQL = """
+WITH d AS (
+    SELECT file_path, trim(regexp_replace(content, '^' || chr(65279), ''), chr(32) || chr(9) || chr(13) || chr(10)) AS t
+    FROM json_drops
+    WHERE regexp_full_match(regexp_extract(file_path, '([^/]*)$', 1), 'payment_.*\\.json', 's')
+),
+o AS (SELECT file_path, t, CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END AS is_object FROM d)
+SELECT file_path,
+""" + ",\n".join(
+    f"       CASE WHEN is_object THEN json_extract_string(t, '$.{k}') END AS \"{k}\""
+    for k in ("NM", "CDI", "AMT", "DAN", "DSN", "CAN", "CSN", "DT")
+) + "\nFROM o\n"

@@ -104,6 +104,8 @@ def test_user_schema_and_document_sql(spark, sf, duck):
         "user_validation": (users.user_validation(spark, sf), users.USER_VALIDATION_SQL),
         "user_json_conform": (users.user_json_conform(spark, sf), users.USER_JSON_CONFORM_SQL),
         "json_document_rejects": (documents.json_document_rejects(spark, sf), documents.JSON_DOCUMENT_REJECTS_SQL),
+        "payment_document_intake": (documents.payment_document_intake(spark, sf),
+                                    documents.PAYMENT_DOCUMENT_INTAKE_SQL),
     }
     for name, (df, sql) in cases.items():
         want = Counter(tuple(norm(x) for x in r) for r in duck.execute(sql).fetchall())
