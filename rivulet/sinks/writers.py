@@ -189,18 +189,21 @@ def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Se
     whose key is not present yet; rows sharing a key in ``updates`` are
     copies, so one is kept.  Rerunning with the same rows adds nothing.
     Returns the number of rows added."""
-    checkpoint_root(spark)
     fresh = updates.dropDuplicates(list(keys))
     if path_exists(spark, table):
         existing = spark.read.parquet(table).select(*keys)
-        fresh = fresh.join(existing, list(keys), "left_anti")
-    # Cut the lineage before appending to the table the rows were checked
-    # against, so a recomputed task cannot see rows this write added.
-    fresh = fresh.checkpoint(eager=True)
-    added = fresh.count()
-    if added:
-        fresh.write.mode("append").parquet(table)
-    return added
+        # Cut the lineage before appending to the table the rows were
+        # checked against, so a recomputed task cannot see rows this write
+        # added.  A new table has nothing to check against.
+        checkpoint_root(spark)
+        fresh = fresh.join(existing, list(keys), "left_anti").checkpoint(eager=True)
+        added = fresh.count()
+        if added:
+            fresh.write.mode("append").parquet(table)
+        return added
+    fresh.write.mode("append").parquet(table)
+    # Counting a new parquet table reads only its file footers.
+    return spark.read.parquet(table).count()
 
 
 def write_routed(df: DataFrame, path: str, route: str = "route") -> None:
