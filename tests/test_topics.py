@@ -135,3 +135,14 @@ def test_landing_keeps_one_row_per_position(spark, sf):
     got = plans.payment_landing(spark, sf)
     assert got.columns == ENVELOPE_COLUMNS
     assert got.count() == len(positions(rows))
+
+
+def test_merge_jobs_on_an_empty_landing(spark, sf, scratch_dir):
+    from rivulet.plans import payments, users
+
+    empty = f"{scratch_dir}/empty"
+    for t in ("payment_feed", "user_feed"):
+        spark.read.parquet(f"{sf}/{t}.parquet").limit(0).write.parquet(f"{empty}/{t}.parquet")
+    assert plans.payment_landing(spark, empty).count() == 0
+    assert payments.payment_routing_exactly_once(spark, empty).count() == 0
+    assert users.user_current_table(spark, empty).count() == 0
