@@ -240,3 +240,16 @@ def test_user_publish_stream(spark, sf, scratch_dir):
     rejected = spark.read.parquet(f"{scratch_dir}/out/{S.REJECTED}").select("partition", "offset", "reject_reason")
     assert spark_rows(published) == spark_rows(user_avro_publish(spark, sf))
     assert spark_rows(rejected) == spark_rows(user_validation(spark, sf).where("reject_reason IS NOT NULL"))
+
+
+def test_ledger_topics_stream(spark, sf, scratch_dir):
+    from rivulet.sinks.writers import write_topic
+
+    routed = pay_plans.payment_routing(spark, sf)
+    expected = {r.Ledger: r["count"] for r in routed.groupBy("Ledger").count().collect()}
+    for _ in range(2):
+        stream = read_topic(spark, sf, "payments", stream=True, glob="payment_feed.parquet")
+        messages = P.ledger_messages(P.route_payments(stream))
+        S.drain(write_topic(messages, f"{scratch_dir}/topics", checkpoint=f"{scratch_dir}/ck", trigger=NOW))
+    landed = spark.read.parquet(f"{scratch_dir}/topics")
+    assert {r.topic: r["count"] for r in landed.groupBy("topic").count().collect()} == expected
