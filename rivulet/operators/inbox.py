@@ -47,8 +47,9 @@ def name_clashes(routed: DataFrame) -> DataFrame:
 
     Counting first keeps path lists to the clashing names only.
     """
-    counts = routed.groupBy("route", "file_name").agg(F.count(F.lit(1)).alias("files"))
-    clashing = counts.where(F.col("files") >= 2)
-    paths = routed.join(clashing.select("route", "file_name"), ["route", "file_name"], "left_semi")
-    listed = paths.groupBy("route", "file_name").agg(F.array_sort(F.collect_list("file_path")).alias("paths"))
-    return clashing.join(listed, ["route", "file_name"]).select("route", "file_name", "files", "paths")
+    keys = ["route", "file_name"]
+    clashing = routed.groupBy(*keys).agg(F.count(F.lit(1)).alias("files")).where(F.col("files") >= 2)
+    paths = routed.join(clashing.select(*keys), keys, "left_semi")
+    return paths.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("files"), F.array_sort(F.collect_list("file_path")).alias("paths")
+    )
