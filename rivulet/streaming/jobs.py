@@ -220,3 +220,15 @@ def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic:
             checked.unpersist()
 
     return for_each_batch(users, write, checkpoint, "append", trigger)
+
+
+def current_users_stream(users: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Upsert both user topics, batch by batch, into the versioned current
+    table at ``root`` (latest record per name).  A replayed batch merges the
+    same rows again and changes nothing."""
+    from rivulet.operators.users import merge_current_table, unified_users
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_current_table(batch.sparkSession, unified_users(batch), root)
+
+    return for_each_batch(users, write, checkpoint, "append", trigger)

@@ -253,3 +253,18 @@ def test_ledger_topics_stream(spark, sf, scratch_dir):
         S.drain(write_topic(messages, f"{scratch_dir}/topics", checkpoint=f"{scratch_dir}/ck", trigger=NOW))
     landed = spark.read.parquet(f"{scratch_dir}/topics")
     assert {r.topic: r["count"] for r in landed.groupBy("topic").count().collect()} == expected
+
+
+def test_current_users_stream_matches_one_merge(spark, sf, scratch_dir):
+    from rivulet.operators import users as U
+    from rivulet.sinks.writers import latest_version
+
+    feed = spark.read.parquet(f"{sf}/user_feed.parquet")
+    land = f"{scratch_dir}/users"
+    for i in range(3):
+        stage(feed.where(f"pmod(offset, 3) = {i}"), land, f"u{i}")
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(land)
+    root = f"{scratch_dir}/current"
+    S.drain(S.current_users_stream(stream, root, f"{scratch_dir}/ck", trigger=NOW))
+    got = spark.read.parquet(latest_version(spark, root))
+    assert spark_rows(got) == spark_rows(U.merge_latest(None, U.unified_users(feed)))
