@@ -144,7 +144,8 @@ def to_table(stream: DataFrame, name: str, folder: str, checkpoint: str, mode: s
     pointed at it once the write has finished, so a query over the name
     sees completed batches only.  Before the first batch the view shows what
     an earlier run left in ``folder``, or nothing.  Nothing is collected to
-    the driver.
+    the driver.  In complete mode every batch writes a new ``version=N``
+    folder and earlier ones are kept for readers still using them.
     """
     spark = stream.sparkSession
     schema = stream.schema
@@ -231,7 +232,8 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
 def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
     """Write ``df`` as the next version of the table at ``root``.  Readers
     keep seeing the previous version until this one is complete, and a
-    failed write leaves no visible version."""
+    failed write leaves no visible version.  Earlier versions are kept;
+    pruning them is a retention decision for the table's owner."""
     current = latest_version(spark, root)
     nxt = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
     target = f"{root}/v={nxt}"
