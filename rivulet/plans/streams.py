@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.payments import PAYMENT_COLUMNS
 from rivulet.operators import inbox as I
 from rivulet.operators import users as U
 from rivulet.operators.documents import publish_documents
@@ -23,23 +24,16 @@ from rivulet.streaming import jobs as S
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# The routed payment columns, all text.
+ROUTED_SCHEMA = ", ".join(f"{c} string" for c in (*PAYMENT_COLUMNS, "Ledger"))
+
 
 def payment_routing_stream(spark: SparkSession, base: str) -> DataFrame:
     """Payments routed by a checkpointed stream; rejects go to a second output."""
     run = new_run_dir(spark, "payment_routing_stream")
     q = S.route_payment_stream(stream_table(spark, base, PAYMENT_FEED), f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
     S.drain(q)
-    schema = P_ROUTED_SCHEMA
-    return read_batch_outputs(spark, f"{run}/out/{S.ROUTED}", schema)
-
-
-P_ROUTED_SCHEMA = ", ".join(
-    f"{c} string"
-    for c in (
-        "Name", "Indicator", "Amount", "DebitAccountNumber", "DebitSortCode",
-        "CreditAccountNumber", "CreditSortCode", "DateTime", "Ledger",
-    )
-)
+    return read_batch_outputs(spark, f"{run}/out/{S.ROUTED}", ROUTED_SCHEMA)
 
 
 def player_enrichment_stream(spark: SparkSession, base: str) -> DataFrame:
