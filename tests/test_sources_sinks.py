@@ -118,3 +118,12 @@ def test_no_python_in_decoding_plans(spark, sf):
     for df in (users.user_records_unified(spark, sf), words.word_count(spark, sf)):
         text = explain(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_envelope_text(spark):
+    from rivulet.sources.topics import envelope_text
+
+    # A made-up message with an invalid byte in its payload.
+    df = spark.createDataFrame([(b"a\xffb", "qwerty", 7)], "value binary, topic string, offset bigint")
+    row = envelope_text(df, "topic", "offset").collect()[0]
+    assert tuple(row) == ("a�b", "qwerty", "7")
