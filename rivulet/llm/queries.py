@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import decode_tokens, encode_texts
 from rivulet.llm.exact_dedup import exact_duplicates, without_white_space
+from rivulet.llm.language_model import score_corpus
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.near_dedup import near_duplicates
 from rivulet.llm.quality import score_quality, train_quality
@@ -80,3 +81,8 @@ def similar_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return near_duplicates(read_table(spark, base, "documents"))
+
+
+def corpus_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log-probability of every document under a model of the corpus."""
+    return score_corpus(read_table(spark, base, "documents"))
