@@ -13,6 +13,7 @@ from rivulet.llm.language_model import score_corpus
 from rivulet.llm.mixing import mix_sources
 from rivulet.llm.near_dedup import near_duplicates
 from rivulet.llm.quality import score_quality, train_quality
+from rivulet.llm.repeats import remove_repeats
 from rivulet.llm.top_k import exact_top_k, scaled_vector
 from rivulet.llm.toxicity import score_toxicity, train_toxicity
 from rivulet.sources.tables import read_table
@@ -86,3 +87,11 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, base: str) -> DataFrame:
     """Log-probability of every document under a model of the corpus."""
     return score_corpus(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    length = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
+    return remove_repeats(read_table(spark, base, "documents")).select(
+        "doc_id", "n_bytes", length.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
