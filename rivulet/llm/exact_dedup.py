@@ -12,13 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.llm.bitmaps import key_bitmaps, mark
 from rivulet.session import new_run_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 PREFIX_CHARS = 64
-# 1,024 bitmaps of 4,096 bytes: 4 MB at any size of input.
-BITS_PER_MAP = 4096 * 8
-MAPS = 1024
 
 
 def without_white_space(text: Column) -> Column:
@@ -31,23 +29,7 @@ def without_white_space(text: Column) -> Column:
 
 def _shared_keys(rows: DataFrame, key: Column) -> DataFrame:
     """Bitmaps that mark every key held by two or more rows."""
-    shared = rows.groupBy(key.alias("key")).count().where("count > 1")
-    slot = F.pmod("key", F.lit(BITS_PER_MAP * MAPS))
-    return shared.select(slot.alias("slot")).groupBy(
-        F.floor(F.col("slot") / BITS_PER_MAP).alias("map")
-    ).agg(F.bitmap_construct_agg(F.col("slot") % BITS_PER_MAP).alias("bits"))
-
-
-def _mark(rows: DataFrame, key: str, shared: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: whether the bitmaps mark the row's key.  Unshared keys
-    that fall on a marked bit are marked too; the next level sorts them out."""
-    slot = F.pmod(F.col(key), F.lit(BITS_PER_MAP * MAPS))
-    bit = slot % BITS_PER_MAP
-    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
-    joined = rows.withColumns({"map": F.floor(slot / BITS_PER_MAP), "bit": bit}).join(
-        F.broadcast(shared), "map", "left")
-    marked = F.coalesce(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1, F.lit(False))
-    return joined.withColumn(name, marked).drop("map", "bits", "bit")
+    return key_bitmaps(rows.groupBy(key.alias("key")).count().where("count > 1"))
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,11 +52,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         text.alias("text"), *[c.alias(f"carry_{name}") for name, c in carry.items()],
     ).withColumn("length", F.char_length("text").cast("long"))
 
-    same_length = _mark(rows, "length", _shared_keys(rows, F.col("length")), "same_length")
+    same_length = mark(rows, "length", _shared_keys(rows, F.col("length")), "same_length")
     prefixed = same_length.withColumn("prefix_key", F.when(
         F.col("same_length"), F.xxhash64("length", F.substring("text", 1, PREFIX_CHARS))))
     candidates = prefixed.where("same_length")
-    same_prefix = _mark(prefixed, "prefix_key", _shared_keys(candidates, F.col("prefix_key")), "same_prefix")
+    same_prefix = mark(prefixed, "prefix_key", _shared_keys(candidates, F.col("prefix_key")), "same_prefix")
     # A document without a likely copy is a group of its own, under its id.
     hashed = same_prefix.withColumn("group_key", F.when(F.col("same_prefix"), F.sha2("text", 256)))
     hashed.select("id", "chars", "group_key", *[f"carry_{name}" for name in carry]).write.parquet(f"{folder}/hashed")

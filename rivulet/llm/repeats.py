@@ -2,10 +2,11 @@
 
 Each text's windows are cut into short strings by a marker, the smallest hash
 inside a window, so that equal windows meet under one marker.  Strings whose
-marker occurs in one document only are dropped.  The others are shuffled by
-marker, and each task sorts the suffixes of its strings by merging
-Burrows-Wheeler transforms of shards.  A repeated interval of that order is a
-window that several documents hold; all but the first of them lose it.
+marker occurs in one document only are dropped.  Where several different
+strings have one marker they are shuffled by it, and each task sorts the
+suffixes of its strings by merging Burrows-Wheeler transforms of shards.  A
+repeated interval of that order is a window that several documents hold; all
+but the first of them lose it.
 """
 
 from __future__ import annotations
@@ -15,154 +16,183 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrow_text import text_slices
+from rivulet.llm.bitmaps import key_bitmaps, mark
 from rivulet.llm.suffixes import first_owners
 from rivulet.session import new_run_dir
 
 LENGTH = 50
 GRAM = 16
-# Shared markers are kept as a bitmap of 32 MB, whatever the size of the input.
-MARKER_BITS = 28
+# Shared markers are kept as two bitmaps of 16 MB, whatever the size of the input.
+MARKER_BITS = 27
 BUCKET_BITS = 8
-# Markers with this share of all runs at least, so 20,000 at most, are split up.
-HOT_SHARE = 1 / 20_000
+KEY_BITS = 40
+# Markers with this share of all runs at least, so 5,000 at most, are split up.
+HOT_SHARE = 1 / 5_000
 # Bytes of strings whose suffixes a task sorts at a time.
-SORT_BYTES = 2 << 20
+SORT_BYTES = 256 << 10
 
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
-def window_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(31)) * _B
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Cut the windows of some texts into runs that share a marker.
 
     ``data`` holds the texts' bytes one after another and ``ends`` where each
     ends.  A window's marker is the smallest hash of the 16-byte strings in
-    it, so equal windows have equal markers, wherever they stand.  Returns
-    each run's first window, number of windows, marker and text.
+    it, so equal windows have equal markers, wherever they stand.  Gives each
+    run's first window, number of windows, marker and text, a hash of the
+    bytes it covers, and one of every window.
     """
-    windows = len(data) - LENGTH + 1
-    if windows <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64), np.zeros(0, np.int64))
-    hashes, step, factor = data.astype(np.uint64) + np.uint64(1), 1, np.uint64(0x9E3779B97F4A7C15)
-    while step < GRAM:
+    windows = max(0, len(data) - LENGTH + 1)
+    hashes, step, factor = data.astype(np.uint64) + np.uint64(1), 1, _A
+    while step < GRAM and windows:
         hashes = hashes[:-step] * factor + hashes[step:]
         factor, step = factor * factor + np.uint64(2 * step), 2 * step
-    hashes ^= hashes >> np.uint64(31)
-    hashes *= np.uint64(0xD6E8FEB86659FD93)
-    hashes ^= hashes >> np.uint64(32)
-    span, step = LENGTH - GRAM + 1, 1
+    if not windows:
+        none = np.zeros(0, np.int64)
+        return {"start": none, "count": none, "marker": none.view(np.uint64), "digest": none.view(np.uint64),
+                "text": none, "windows": none.view(np.uint64)}
+    double = hashes[:-GRAM] * factor + hashes[GRAM:]
+    whole_window = _mixed(double[:windows] * _B + double[LENGTH - 2 * GRAM:])
+    hashes, span, step = _mixed(hashes), LENGTH - GRAM + 1, 1
     while 2 * step <= span:
         hashes, step = np.minimum(hashes[:-step], hashes[step:]), 2 * step
     if step < span:
         hashes = np.minimum(hashes[:step - span], hashes[span - step:])
     owners = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:windows]
-    whole = np.arange(windows) + LENGTH <= ends[owners]
-    new = np.r_[True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])]
-    starts = np.flatnonzero(new & whole)
-    stops = np.minimum(np.append(np.flatnonzero(new)[1:], windows)[np.searchsorted(np.flatnonzero(new), starts)], ends[owners[starts]] - LENGTH + 1)
-    return starts, stops - starts, hashes[starts], owners[starts]
+    starts = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])
+    stops = np.minimum(np.append(starts[1:], windows), ends[owners[starts]] - LENGTH + 1)
+    starts, stops = starts[stops > starts], stops[stops > starts]
+    # The first and the last window cover all bytes of a run.
+    digests = _mixed(whole_window[starts] * _A + whole_window[stops - 1]) + (stops - starts).astype(np.uint64)
+    return {"start": starts, "count": stops - starts, "marker": hashes[starts], "digest": digests,
+            "text": owners[starts], "windows": whole_window}
 
 
-def _runs(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """The joined bytes of the texts, where each begins, and their runs."""
+def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The texts' bytes one after another, and where each ends."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-    return data, np.concatenate([[0], ends]), *window_runs(data, ends)
+    return b"".join(texts.cast(pa.binary()).to_pylist()), ends
 
 
-def shared_markers(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """A bitmap of markers that occur in several documents, and a list of hot
-    ones.  ``docs`` holds ``id`` and ``text``."""
+def _first_of(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of sorted keys begins."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def shared_markers(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bitmaps of markers that occur in several documents and of those with
+    several different strings, and a list of hot ones.  ``docs`` holds ``text``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            *_, markers, owners = _runs(texts)
-            ids = batch.column(0).to_numpy(zero_copy_only=False)[owners]
-            order = np.lexsort((ids, markers))
-            markers, ids = markers[order], ids[order]
-            starts = np.flatnonzero(np.r_[len(markers) > 0, markers[1:] != markers[:-1]])
-            if not len(starts):
+        for _, texts in text_slices(batches):
+            data, ends = _joined(texts)
+            runs = window_runs(np.frombuffer(data, np.uint8), ends)
+            order = np.lexsort((runs["text"], runs["marker"]))
+            if not len(order):
                 continue
-            counts = np.diff(np.append(starts, len(markers))).astype(np.uint32)
-            low, high = np.minimum.reduceat(ids, starts), np.maximum.reduceat(ids, starts)
-            markers = markers[starts]
+            markers, of, digests = (runs[name][order] for name in ("marker", "text", "digest"))
+            at = _first_of(markers)
+            several = of[np.append(at[1:], len(of)) - 1] != of[at]
+            varied = np.minimum.reduceat(digests, at) != np.maximum.reduceat(digests, at)
+            counts = np.diff(np.append(at, len(of))) << 2 | several << 1 | varied
+            markers, digests = markers[at], digests[at]
             cuts = np.searchsorted(markers >> np.uint64(64 - BUCKET_BITS), np.arange((1 << BUCKET_BITS) + 1))
-            parts = [(markers[a:b].tobytes(), counts[a:b].tobytes(), low[a:b].tobytes(), (high - low)[a:b].tobytes())
-                     for a, b in zip(cuts, cuts[1:])]
+            columns = [(markers >> np.uint64(64 - KEY_BITS)).astype(np.uint32), (digests >> np.uint64(32)).astype(np.uint32),
+                       (digests & np.uint64(255)).astype(np.uint8), counts.astype(np.uint32)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(parts)), pa.int32()), *[pa.array(x, pa.binary()) for x in zip(*parts)]],
-                names=["bucket", "markers", "counts", "low", "more"])
+                [pa.array(range(1 << BUCKET_BITS), pa.int32()),
+                 *[pa.array([c[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()) for c in columns]],
+                names=["bucket", "keys", "digests", "more", "counts"])
 
     def meet(key: tuple, parts: pa.Table) -> pa.Table:
-        markers, counts, low, more = (np.frombuffer(b"".join(parts[name].to_pylist()), kind) for name, kind in (
-            ("markers", np.uint64), ("counts", np.uint32), ("low", np.int64), ("more", np.int64)))
-        order = np.argsort(markers, kind="stable")
-        markers = markers[order]
-        starts = np.flatnonzero(np.r_[len(markers) > 0, markers[1:] != markers[:-1]])
-        bits = np.zeros(1 << (MARKER_BITS - BUCKET_BITS), bool)
-        if not len(starts):
-            return pa.table([[key[0].as_py()], [np.packbits(bits).tobytes()], [0], [b""], [b""]], schema=schema)
-        found = np.minimum.reduceat(low[order], starts) != np.maximum.reduceat((low + more)[order], starts)
-        slots = markers[starts] >> np.uint64(64 - MARKER_BITS) & np.uint64(len(bits) - 1)
-        bits[slots[found]] = True
-        sums = np.add.reduceat(counts[order].astype(np.int64), starts)
-        top = np.flatnonzero(sums >= HOT_SHARE * sums.sum())
-        return pa.table([[key[0].as_py()], [np.packbits(bits).tobytes()], [int(sums.sum())],
-                         [markers[starts][top].tobytes()], [sums[top].tobytes()]], schema=schema)
-
-    schema = pa.schema([("bucket", pa.int32()), ("bits", pa.binary()), ("total", pa.int64()), ("top", pa.binary()), ("top_counts", pa.binary())])
-    packed = docs.mapInArrow(pack, "bucket int, markers binary, counts binary, low binary, more binary")
+        keys, digests, more, counts = (np.frombuffer(b"".join(parts[i].to_pylist()), kind) for i, kind in enumerate(
+            (np.uint32, np.uint32, np.uint8, np.uint32), 1))
+        order = np.argsort(keys, kind="stable")
+        keys, counts, digests = keys[order], counts[order], (digests.astype(np.uint64) << np.uint64(8) | more)[order]
+        at = _first_of(keys)
+        bits = np.zeros((2, 1 << (MARKER_BITS - BUCKET_BITS)), bool)
+        hot, total = b"", 0
+        if len(at):
+            flags, sums = np.bitwise_or.reduceat(counts, at), np.add.reduceat(counts.astype(np.int64) >> 2, at)
+            shared = (np.diff(np.append(at, len(keys))) > 1) | (flags & 2 > 0)
+            varied = shared & ((np.minimum.reduceat(digests, at) != np.maximum.reduceat(digests, at)) | (flags & 1 > 0))
+            slots = keys[at] >> np.uint32(KEY_BITS - MARKER_BITS)
+            bits[0, slots[shared]], bits[1, slots[varied]] = True, True
+            total = int(sums.sum())
+            top = np.flatnonzero(sums >= HOT_SHARE * total)
+            hot = np.stack([keys[at][top].astype(np.int64), sums[top]]).tobytes()
+        return pa.table([[key[0].as_py()], [np.packbits(bits[0]).tobytes()], [np.packbits(bits[1]).tobytes()], [total], [hot]], schema=schema)
+
+    schema = pa.schema([("bucket", pa.int32()), ("shared", pa.binary()), ("varied", pa.binary()), ("total", pa.int64()), ("hot", pa.binary())])
+    packed = docs.mapInArrow(pack, "bucket int, keys binary, digests binary, more binary, counts binary")
     found = packed.groupBy("bucket").applyInArrow(
-        meet, "bucket int, bits binary, total long, top binary, top_counts binary").toArrow()
-    bitmap = np.zeros((1 << BUCKET_BITS, 1 << (MARKER_BITS - BUCKET_BITS - 3)), np.uint8)
-    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"]):
-        bitmap[bucket] = np.frombuffer(bits.as_buffer(), np.uint8)
-    total = sum(found["total"].to_pylist())
-    top, counts = (np.frombuffer(b"".join(found[n].to_pylist()), kind) for n, kind in (("top", np.uint64), ("top_counts", np.int64)))
-    return bitmap.reshape(-1), np.sort(top[counts >= HOT_SHARE * total])
-
-
-def _marked_strings(texts: pa.Array, bitmap: np.ndarray, hot: np.ndarray):
-    """Strings with a shared marker: text, place in it, marker and bytes.
-    Under hot markers every window is a string with its own hash as marker."""
-    data, begins, starts, counts, markers, owners = _runs(texts)
+        meet, "bucket int, shared binary, varied binary, total long, hot binary").toArrow().to_pylist()
+    bitmaps = np.zeros((2, 1 << BUCKET_BITS, 1 << (MARKER_BITS - BUCKET_BITS - 3)), np.uint8)
+    total, hot = sum(r["total"] for r in found), []
+    for r in found:
+        bitmaps[0, r["bucket"]], bitmaps[1, r["bucket"]] = (np.frombuffer(r[n], np.uint8) for n in ("shared", "varied"))
+        keys, counts = np.frombuffer(r["hot"], np.int64).reshape(2, -1)
+        hot.append(keys[counts >= HOT_SHARE * total] + (r["bucket"] << (KEY_BITS - BUCKET_BITS)))
+    return bitmaps[0].reshape(-1), bitmaps[1].reshape(-1), np.concatenate([np.zeros(0, np.int64), *hot]).astype(np.uint64)
+
+
+def _holds(bitmap: np.ndarray, markers: np.ndarray) -> np.ndarray:
     slots = markers >> np.uint64(64 - MARKER_BITS)
-    marked = (bitmap[slots >> np.uint64(3)] >> (np.uint8(7) - (slots & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-    starts, counts, markers, owners = starts[marked], counts[marked], markers[marked], owners[marked]
-    times = np.where(np.isin(markers, hot), counts, 1)
-    single = np.repeat(times > 1, times)
+    return bitmap[slots >> np.uint64(3)] >> (np.uint8(7) - (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+
+
+def _marked_runs(data: bytes, ends: np.ndarray, shared: np.ndarray, varied: np.ndarray, hot: np.ndarray) -> dict[str, np.ndarray]:
+    """Runs with a shared marker; ``compare`` says whether different strings
+    have it.  Under a hot marker with several strings each window becomes a
+    run of its own, with its own hash as marker, and needs no comparing."""
+    runs = window_runs(np.frombuffer(data, np.uint8), ends)
+    windows = runs.pop("windows")
+    kept = _holds(shared, runs["marker"])
+    runs = {name: values[kept] for name, values in runs.items()}
+    runs["compare"] = _holds(varied, runs["marker"])
+    split = runs["compare"] & np.isin(runs["marker"] >> np.uint64(64 - KEY_BITS), hot)
+    times = np.where(split, runs["count"], 1)
     place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-    starts = np.repeat(starts, times) + place
-    counts, markers, owners = np.where(single, 1, np.repeat(counts, times)), np.repeat(markers, times), np.repeat(owners, times)
-    raw = data.tobytes()
-    strings = [raw[a:b] for a, b in zip(starts.tolist(), (starts + counts + LENGTH - 1).tolist())]
-    digest = xxhash.xxh3_64_intdigest
-    digests = np.fromiter((digest(s) for s in strings), np.uint64, len(strings))
-    markers = np.where(np.isin(markers, hot), digests, markers)
-    return owners, starts - begins[owners], markers.view(np.int64), digests.view(np.int64), strings
+    runs = {name: np.repeat(values, times) for name, values in runs.items()}
+    single = np.repeat(split, times)
+    runs["start"] = runs["start"] + place
+    runs["count"] = np.where(single, 1, runs["count"])
+    runs["compare"] &= ~single
+    for name in ("marker", "digest"):
+        runs[name] = np.where(single, windows[runs["start"]] if len(windows) else 0, runs[name]).view(np.int64)
+    return runs
 
 
 def _compare(rows: pa.Table) -> pa.RecordBatch:
     """First owners of the windows of some strings, sorted by marker and
     digest, for strings that a later document may hold."""
     markers, digests, low, high = (rows[name].to_numpy() for name in ("marker", "digest", "low", "high"))
-    strings = rows["string"].to_pylist()
-    new = np.r_[True, (markers[1:] != markers[:-1]) | (digests[1:] != digests[:-1])]
-    at = np.flatnonzero(new)
+    at = _first_of(markers, digests)
     low, high = np.minimum.reduceat(low, at), np.maximum.reduceat(high, at)
-    markers, digests = markers[at], digests[at]
-    same = markers[1:] == markers[:-1]
-    several = np.flatnonzero(np.r_[same, False] | np.r_[False, same])
+    strings = rows["string"].take(pa.array(at)).to_pylist()
+    same = markers[at][1:] == markers[at][:-1]
+    several = [i for i in np.flatnonzero(np.r_[same, False] | np.r_[False, same]) if strings[i] is not None]
     first = [low[i:i + 1] for i in range(len(at))]  # one owner stands for all windows
-    if len(several):
-        for i, owners in zip(several, first_owners([strings[at[i]] for i in several], low[several], LENGTH)):
+    if several:
+        for i, owners in zip(several, first_owners([strings[i] for i in several], low[several], LENGTH)):
             first[i] = owners[:1] if (owners == owners[0]).all() else owners
     kept = [i for i in range(len(at)) if first[i].min() < high[i]]
     return pa.RecordBatch.from_arrays(
-        [pa.array(markers[kept]), pa.array(digests[kept]), pa.array([first[i].tobytes() for i in kept], pa.binary())],
-        names=["marker", "digest", "first"])
+        [pa.array(digests[at][kept]), pa.array([first[i].tobytes() for i in kept], pa.binary())], names=["digest", "first"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,15 +211,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            owners, _, markers, digests, strings = _marked_strings(texts, *shared.value)
-            ids = batch.column(0).to_numpy(zero_copy_only=False)[owners]
-            order = np.lexsort((ids, digests, markers))
+            data, ends = _joined(texts)
+            runs = _marked_runs(data, ends, *shared.value)
+            ids = batch.column(0).to_numpy(zero_copy_only=False)[runs["text"]]
+            order = np.lexsort((ids, runs["digest"], runs["marker"]))
             if not len(order):
                 continue
-            m, d = markers[order], digests[order]
-            at = np.flatnonzero(np.r_[True, (m[1:] != m[:-1]) | (d[1:] != d[:-1])])
+            at = _first_of(runs["marker"][order], runs["digest"][order])
+            first = order[at]
+            strings = [data[a:a + n + LENGTH - 1] if c else None for a, n, c in zip(
+                *(runs[name][first].tolist() for name in ("start", "count", "compare")))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(m[at]), pa.array(d[at]), pa.array([strings[i] for i in order[at]], pa.binary()),
+                [pa.array(runs["marker"][first]), pa.array(runs["digest"][first]), pa.array(strings, pa.binary()),
                  pa.array(np.minimum.reduceat(ids[order], at)), pa.array(np.maximum.reduceat(ids[order], at))],
                 names=["marker", "digest", "string", "low", "high"])
 
@@ -197,7 +230,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         held, size = [], 0
         for batch in batches:
             held.append(batch)
-            size += batch.column(2).nbytes
+            size += batch.nbytes
             if size < SORT_BYTES:
                 continue
             table = pa.Table.from_batches(held)
@@ -211,27 +244,29 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     strings = rows.mapInArrow(cut, "marker long, digest long, string binary, low long, high long")
     strings.repartition("marker").sortWithinPartitions("marker", "digest").mapInArrow(
-        compare, "marker long, digest long, first binary").write.parquet(f"{folder}/first")
+        compare, "digest long, first binary").write.parquet(f"{folder}/first")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            owners, starts, markers, digests, strings = _marked_strings(texts, *shared.value)
-            sizes = np.fromiter(map(len, strings), np.int32, len(strings))
+            data, ends = _joined(texts)
+            runs = _marked_runs(data, ends, *shared.value)
+            at = runs["start"] - np.concatenate([[0], ends])[runs["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(owners)), pa.array(starts.astype(np.int32)), pa.array(sizes),
-                 pa.array(markers), pa.array(digests)], names=["id", "start", "size", "marker", "digest"])
+                [batch.column(0).take(pa.array(runs["text"])), pa.array(at << 8 | runs["count"]), pa.array(runs["digest"])],
+                names=["id", "place", "digest"])
 
-    places = rows.mapInArrow(place, "id long, start int, size int, marker long, digest long")
-    found = places.join(spark.read.parquet(f"{folder}/first"), ["marker", "digest"])
+    places = rows.mapInArrow(place, "id long, place long, digest long")
+    found = places.join(spark.read.parquet(f"{folder}/first"), "digest")
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, starts, sizes = (batch.column(i).to_numpy() for i in range(3))
+            ids, places = (batch.column(i).to_numpy() for i in range(2))
             out = []
-            for i, start, size, first in zip(ids.tolist(), starts.tolist(), sizes.tolist(), batch.column(3).to_pylist()):
+            for i, place, first in zip(ids.tolist(), places.tolist(), batch.column(2).to_pylist()):
+                start, count = place >> 8, place & 255
                 if len(first) == 8:
-                    if int.from_bytes(first, "little") < i:
-                        out.append((i, start, start + size))
+                    if int.from_bytes(first, "little", signed=True) < i:
+                        out.append((i, start, start + count + LENGTH - 1))
                     continue
                 hit = np.flatnonzero(np.diff(np.r_[0, np.frombuffer(first, np.int64) < i, 0].astype(np.int8)))
                 out += [(i, start + a, start + b + LENGTH - 1) for a, b in hit.reshape(-1, 2).tolist()]
@@ -240,7 +275,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32))],
                 names=["id", "start", "end"])
 
-    covered = found.select("id", "start", "size", "first").mapInArrow(cover, "id long, start int, end int")
+    covered = found.select("id", "place", "first").mapInArrow(cover, "id long, start int, end int")
     pieces = covered.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return pieces.mapInArrow(_grow_together, "id long, spans array<struct<start:int,end:int>>").withColumnRenamed("id", id_col)
 
@@ -265,10 +300,18 @@ def _grow_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id, ``n_bytes``, ``spans`` that repeat an
     earlier document (see ``repeated_spans``) and ``kept``, the other bytes."""
-    spans = repeated_spans(docs, id_col, text_col)
-    texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"))
+    spark = docs.sparkSession
+    folder = new_run_dir(spark, "repeats")
+    repeated_spans(docs, id_col, text_col).write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    texts = docs.select(
+        id_col, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("data"), F.xxhash64(id_col).alias("key"))
+    # Only texts that may have spans are shuffled to meet them.
+    marked = mark(texts, "key", key_bitmaps(spans.select(F.xxhash64(id_col).alias("key"))), "marked")
     none = F.array().cast("array<struct<start:int,end:int>>")
-    joined = texts.join(spans, id_col, "left").select(id_col, "data", F.coalesce("spans", none).alias("spans"))
+    joined = marked.where("marked").join(spans, id_col, "left").select(
+        id_col, "data", F.coalesce("spans", none).alias("spans")).unionByName(
+        marked.where("not marked").select(id_col, "data", none.alias("spans")))
     stops = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.octet_length("data")))
     starts = F.concat(F.array(F.lit(0)), F.transform("spans", lambda s: s["end"]))
     left = F.zip_with(starts, stops, lambda a, b: F.hex(F.substring(F.col("data"), a + 1, b - a)))

@@ -16,7 +16,7 @@ def shard_transform(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
     for step in range(known):
         rank = rank << 9 | symbols[after(step)]
     while True:
-        order = np.argsort(rank, kind="stable")
+        order = np.argsort(rank)
         new = np.r_[0, rank[order][1:] != rank[order][:-1]]
         rank[order] = np.cumsum(new)
         if known >= lengths.max() or new.sum() == len(rank) - 1:
@@ -26,28 +26,33 @@ def shard_transform(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarra
 
 
 def merge_transforms(shards: list[tuple[np.ndarray, np.ndarray]], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order the rotations of all shards by their first ``depth`` symbols.
+    """Order the rotations of all shards by their first ``depth`` symbols, an
+    even number.
 
     Only the interleaving of the shards is refined: each pass reads the
-    merged transform so far and deals the shards out again by symbol, which
-    sorts by one symbol more.  Where neighbours first differ marks the end of
-    their common prefix, so after ``depth`` passes every interval without a
-    mark is one repeated string.  Returns the places in order and the
-    interval of each.
+    merged transform so far, two symbols back, and deals its rows out again
+    by them.  Within a shard that leads from each row to the one two symbols
+    before it, which is known beforehand.  Where neighbours first differ marks
+    the end of their common prefix, so after all passes every interval
+    without a mark is one repeated string.  Returns the places in order and
+    the interval of each.
     """
-    places = np.concatenate([order for order, _ in shards])
-    symbols = np.concatenate([before for _, before in shards])
-    source = np.repeat(np.arange(len(shards), dtype=np.uint8), [len(order) for order, _ in shards])
-    row, interval = np.arange(len(places)), np.zeros(len(places), np.int32)
-    for _ in range(depth):
-        read = symbols[row]
+    symbols = np.concatenate([before for _, before in shards]).astype(np.uint16)
+    back, done = np.empty(len(symbols), np.int32), 0
+    for order, before in shards:
+        back[done + np.argsort(before, kind="stable")] = np.arange(done, done + len(order))
+        done += len(order)
+    pairs = symbols[back] * np.uint16(256) + symbols if symbols.max() < 256 else symbols[back].astype(np.int32) * 512 + symbols
+    back = back[back]
+    row, interval = np.arange(len(back), dtype=np.int32), np.zeros(len(back), np.int32)
+    for _ in range(depth // 2):
+        read = pairs[row]
         deal = np.argsort(read, kind="stable")
-        source, read, interval = source[deal], read[deal], interval[deal]
+        read, interval, row = read[deal], interval[deal], back[row[deal]]
         marks = (read[1:] != read[:-1]) | (interval[1:] != interval[:-1])
-        interval = np.concatenate([[0], np.cumsum(marks, dtype=np.int32)])
-        row = np.empty_like(row)
-        row[np.argsort(source, kind="stable")] = np.arange(len(row))
-    return places[row], interval
+        np.cumsum(marks, out=interval[1:], dtype=np.int32)
+        interval[0] = 0
+    return np.concatenate([order for order, _ in shards])[row], interval
 
 
 def first_owners(strings: list[bytes], owners: np.ndarray, length: int, shards: int = 8) -> list[np.ndarray]:
