@@ -11,23 +11,51 @@ from pyspark.sql import types as T
 CORRUPT_FIELD = "_corrupt_record"
 
 
+END_MARK = "end of text"
+# How Spark writes a large or small JSON number that is read as text.
+_SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"
+
+
+def single_value(text: Column) -> Column:
+    """A variant array of the text's JSON value and an end mark, or null when
+    the text is not exactly one JSON value.
+
+    A parser stops after the first value; with a mark behind the text, what
+    follows that value would stand before the mark.  An object that repeats
+    a key has no single meaning and is not accepted.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = (F.try_variant_get(marked, "$[1]", "string") == END_MARK) & F.try_variant_get(marked, "$[2]", "variant").isNull()
+    return F.when(whole, marked)
+
+
 def json_text_fields(text: Column, fields: Sequence[str]) -> Column:
     """Parse JSON text into a struct of string fields plus a corrupt marker.
 
-    Keys match case-sensitively; absent keys and JSON null give null; a JSON
-    number gives its decimal text; other keys are ignored.  Text that is not a
-    JSON object (arrays, scalars, ``null``, cut-off input) sets the
-    ``_corrupt_record`` field; empty or null text gives a null struct.
+    Keys match case-sensitively; absent keys and JSON null give null; other
+    keys are ignored.  Text that is not exactly one JSON object (arrays,
+    scalars, ``null``, cut-off input, anything after the object) sets the
+    ``_corrupt_record`` field; null text gives a null struct.  Read fields
+    with ``json_field_text``.
     """
     schema = T.StructType(
         [T.StructField(f, T.StringType()) for f in fields]
         + [T.StructField(CORRUPT_FIELD, T.StringType())]
     )
     return F.from_json(
-        text, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+        F.when(text.isNull() | single_value(text).isNotNull(), text).otherwise(F.lit("[]")), schema,
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
     )
 
 
+def json_field_text(text: Column, parsed: Column, field: str) -> Column:
+    """A field of ``json_text_fields``; a JSON number gives plain decimal text."""
+    value = parsed[field]
+    is_number = value.rlike(_SCIENTIFIC) & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
+    plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
+    return F.when(is_number, F.coalesce(plain, value)).otherwise(value)
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when ``json_text_fields`` saw exactly a JSON object."""
     return F.coalesce(parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
@@ -44,9 +72,6 @@ def variant_type(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), "^([A-Z_]+)", 1)
 
 
-INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
-
 def variant_field(v: Column, key: str) -> Column:
     """The value under ``key`` of a variant object (SQL null when absent)."""
     path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
@@ -62,36 +87,18 @@ def is_json_null(field: Column) -> Column:
     return field.isNull() | F.is_variant_null(field)
 
 
-def is_json_integer(field: Column) -> Column:
-    """A JSON number without fraction or exponent, of any size."""
-    t = F.schema_of_variant(field)
-    return variant_type(field).isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+def is_json_integer(field: Column, written: Column) -> Column:
+    """A JSON number without fraction or exponent, of any size.  ``written``
+    is the field's text, which tells 7.0 from 7."""
+    return ~is_json_string(field) & F.coalesce(written.rlike(r"^-?[0-9]+\z"), F.lit(False))
 
 
-def json_int32(field: Column) -> Column:
+def json_int32(field: Column, written: Column) -> Column:
     """The value of a JSON integer field if it fits 32 bits, else null."""
-    return F.when(is_json_integer(field), F.try_variant_get(field, "$", "int"))
-
-
-# The character a JSON value of each kind ends with.  Spark's parser stops
-# after the first value, so checking the last character rejects text such as
-# '42 apples' or '{"a": 1} trailing'.
-_LAST_CHAR = {
-    "OBJECT": "}",
-    "ARRAY": "]",
-    "STRING": '"',
-    "BOOLEAN": "e",
-    "VOID": "l",
-}
+    return F.when(is_json_integer(field, written), written.try_cast("int"))
 
 
 def parse_document(text: Column) -> Column:
     """The single JSON value of ``text`` as a variant, or null when the text
     is not exactly one JSON value (surrounding JSON white space allowed)."""
-    v = F.try_parse_json(text)
-    kind = variant_type(v)
-    last = F.regexp_extract(text, "([^ \t\r\n])[ \t\r\n]*$", 1)
-    ends_ok = last.rlike("^[0-9]$")
-    for k, ch in _LAST_CHAR.items():
-        ends_ok = F.when(kind == k, last == ch).otherwise(ends_ok)
-    return F.when(v.isNotNull() & ends_ok, v)
+    return F.try_variant_get(single_value(text), "$[0]", "variant")

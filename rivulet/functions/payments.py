@@ -32,7 +32,7 @@ EVEN_LEDGER = "Unisys"
 ODD_LEDGER = "Sap"
 
 # Amounts that count towards totals: plain decimals with at most two places.
-PLAIN_AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_AMOUNT_PATTERN = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def valid_sort_code(code: Column) -> Column:
@@ -87,5 +87,6 @@ def assign_ledger(
 
 
 def plain_amount(amount: Column) -> Column:
-    """Amount as decimal(38,2) when written as a plain decimal, else null."""
-    return F.when(amount.rlike(PLAIN_AMOUNT_PATTERN), amount.cast("decimal(38,2)"))
+    """Amount as decimal(38,2) when written as a plain decimal that fits,
+    else null."""
+    return F.when(amount.rlike(PLAIN_AMOUNT_PATTERN), amount.try_cast("decimal(38,2)"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import is_json_object, json_text_fields, parse_document, strip_document
+from rivulet.functions.json import is_json_object, json_field_text, json_text_fields, parse_document, strip_document
 from rivulet.functions.payments import PAYMENT_KEYS
 from rivulet.functions.text import glob_to_regex
 from rivulet.operators.once import select_once
@@ -59,10 +59,10 @@ def payment_documents(drops: DataFrame, folder: str | None = None, glob: str = "
     """Named multi-line payment files as payment records under the wire
     keys; a file that does not parse as an object gives eight nulls."""
     picked = select_files(drops, folder, glob)
-    text = strip_document(F.col("content"))
-    parsed = picked.select("file_path", json_text_fields(text, PAYMENT_KEYS).alias("_p"))
+    once = select_once(picked, ["file_path"], _text=strip_document(F.col("content")))
+    parsed = select_once(once, ["file_path", "_text"], _p=json_text_fields(F.col("_text"), PAYMENT_KEYS))
     obj = is_json_object(F.col("_p"))
-    return parsed.select("file_path", *[F.when(obj, F.col("_p")[k]).alias(k) for k in PAYMENT_KEYS])
+    return parsed.select("file_path", *[F.when(obj, json_field_text(F.col("_text"), F.col("_p"), k)).alias(k) for k in PAYMENT_KEYS])
 
 
 def documents_to_avro(drops: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import is_json_object, json_text_fields
+from rivulet.functions.json import is_json_object, json_field_text, json_text_fields
 from rivulet.functions.payments import (
     BUSINESS_NAMES,
     PAYMENT_COLUMNS,
     PAYMENT_KEYS,
+    PLAIN_AMOUNT_PATTERN,
     assign_ledger,
     parity_ledger,
     plain_amount,
@@ -38,7 +39,7 @@ def decode_payments(envelope: DataFrame, keep: Sequence[str] = ("partition", "of
     once = select_once(envelope, keep, raw_value=text)
     parsed = select_once(once, [*keep, "raw_value"], _payload=json_text_fields(F.col("raw_value"), PAYMENT_KEYS))
     is_object = is_json_object(F.col("_payload"))
-    fields = [F.when(is_object, F.col("_payload")[k]).alias(BUSINESS_NAMES[k]) for k in PAYMENT_KEYS]
+    fields = [F.when(is_object, json_field_text(F.col("raw_value"), F.col("_payload"), k)).alias(BUSINESS_NAMES[k]) for k in PAYMENT_KEYS]
     return parsed.select(*keep, "raw_value", *fields, is_object.alias("is_object"))
 
 
@@ -203,7 +204,7 @@ def approx_amount_quantiles(routed_rows: DataFrame, accuracy: int = 10000) -> Da
     Each value is one of the ledger's amounts with rank error at most
     1/``accuracy`` of the count.
     """
-    amount = plain_amount(F.col("Amount")).cast("double")
+    amount = F.when(F.col("Amount").rlike(PLAIN_AMOUNT_PATTERN), F.col("Amount").cast("double"))
     q = F.percentile_approx(amount, [0.5, 0.9, 0.99], accuracy)
     return (
         routed_rows.where(amount.isNotNull())

@@ -89,15 +89,10 @@ def enrich(left: DataFrame, table: DataFrame, left_key: str, right_key: str) ->
 def unmatched(decoded: DataFrame, table: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Lines the enrichment join drops: reason 'no_key' for a null key,
     'no_match' when no table row has it."""
-    keys = table.where(F.col(right_key).isNotNull()).select(F.col(right_key).alias("_k"))
-    no_match = decoded.where(F.col(left_key).isNotNull()).join(
-        keys, F.col(left_key) == F.col("_k"), "left_anti"
-    )
-    no_key = decoded.where(F.col(left_key).isNull())
-    cols = ["source_file", "line_no", left_key]
-    return no_match.select(*cols, F.lit("no_match").alias("reason")).unionByName(
-        no_key.select(*cols, F.lit("no_key").alias("reason"))
-    )
+    keys = table.select(F.col(right_key).alias("_k"))
+    reason = F.when(F.col(left_key).isNull(), "no_key").otherwise("no_match")
+    return decoded.join(keys, F.col(left_key) == F.col("_k"), "left_anti").select(
+        "source_file", "line_no", left_key, reason.alias("reason"))
 
 
 def birthday_window(df: DataFrame, text_col: str = "Birthday", duration: str = "30 days") -> DataFrame:

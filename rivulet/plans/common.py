@@ -21,10 +21,9 @@ JSON_DROPS = "json_drops"
 INBOX_FILES = "inbox_files"
 
 
-def topic_log(spark: SparkSession, base: str, name: str, decode: bool = False) -> DataFrame:
-    """A topic log; ``decode=True`` when every payload will be parsed, so a
-    scan with too few splits is spread over the cores first."""
-    return read_table(spark, base, name, spread_rows=decode).select(*ENVELOPE_COLUMNS)
+def topic_log(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A topic log with its message envelope."""
+    return read_table(spark, base, name).select(*ENVELOPE_COLUMNS)
 
 
 def all_topic_logs(spark: SparkSession, base: str) -> DataFrame:

@@ -11,18 +11,18 @@ from rivulet.sources.tables import read_table
 
 def document_publish(spark: SparkSession, base: str) -> DataFrame:
     """Each JSON file as one single-line JSON message."""
-    return D.publish_documents(read_table(spark, base, JSON_DROPS, spread_rows=True))
+    return D.publish_documents(read_table(spark, base, JSON_DROPS))
 
 
 def json_document_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Files that are not one JSON document."""
-    return D.document_rejects(read_table(spark, base, JSON_DROPS, spread_rows=True))
+    return D.document_rejects(read_table(spark, base, JSON_DROPS))
 
 
 def payment_document_intake(spark: SparkSession, base: str, folder: str | None = None,
                             glob: str = "payment_*.json") -> DataFrame:
     """Named payment files as payment records."""
-    return D.payment_documents(read_table(spark, base, JSON_DROPS, spread_rows=True), folder, glob)
+    return D.payment_documents(read_table(spark, base, JSON_DROPS), folder, glob)
 
 
 def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
@@ -36,7 +36,7 @@ def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
     from rivulet.functions.json import strip_document
     from rivulet.operators.payments import route_payments
 
-    picked = D.with_document(D.select_files(read_table(spark, base, JSON_DROPS, spread_rows=True), None, "payment_*.json"))
+    picked = D.with_document(D.select_files(read_table(spark, base, JSON_DROPS), None, "payment_*.json"))
     envelope = picked.where(F.col("_doc").isNotNull()).select(
         F.col("file_path").alias("source"), strip_document(F.col("content")).cast("binary").alias("value")
     )
@@ -45,7 +45,7 @@ def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
 
 def document_avro_publish(spark: SparkSession, base: str) -> DataFrame:
     """JSON files encoded as Avro user datums, or rejected with a reason."""
-    return D.documents_to_avro(read_table(spark, base, JSON_DROPS, spread_rows=True))
+    return D.documents_to_avro(read_table(spark, base, JSON_DROPS))
 
 
 # Reference statement over the landed tables (DuckDB dialect): the text

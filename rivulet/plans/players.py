@@ -15,12 +15,12 @@ RIGHT_KEY = "player_fifa_api_id"
 
 
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
-    return PL.decode_player_lines(PL.body_lines(read_table(spark, base, PLAYER_LINES, spread_rows=True)))
+    return PL.decode_player_lines(PL.body_lines(read_table(spark, base, PLAYER_LINES)))
 
 
 def player_body_lines(spark: SparkSession, base: str) -> DataFrame:
     """Player file lines without header and empty lines."""
-    return PL.body_lines(read_table(spark, base, PLAYER_LINES, spread_rows=True)).select("source_file", "line_no", "value")
+    return PL.body_lines(read_table(spark, base, PLAYER_LINES)).select("source_file", "line_no", "value")
 
 
 def player_line_decode(spark: SparkSession, base: str) -> DataFrame:
@@ -30,7 +30,7 @@ def player_line_decode(spark: SparkSession, base: str) -> DataFrame:
 
 def player_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Player lines that cannot be typed completely."""
-    return PL.player_line_rejects(read_table(spark, base, PLAYER_LINES, spread_rows=True))
+    return PL.player_line_rejects(read_table(spark, base, PLAYER_LINES))
 
 
 def player_enrichment(spark: SparkSession, base: str) -> DataFrame:
@@ -53,15 +53,21 @@ def player_window_assign(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _matched(spark: SparkSession, base: str) -> DataFrame:
+    """Player lines with an attribute row, once each: a maximum needs no more."""
+    keys = read_table(spark, base, PLAYER_ATTRIBUTES).select(RIGHT_KEY)
+    return _decoded(spark, base).join(keys, F.col(LEFT_KEY) == F.col(RIGHT_KEY), "left_semi")
+
+
 def player_window_max(spark: SparkSession, base: str) -> DataFrame:
     """Tallest enriched player per 30-day birthday window."""
-    return PL.window_max(player_enrichment(spark, base)).orderBy("window_start", "window_end", "max_height")
+    return PL.window_max(_matched(spark, base)).orderBy("window_start", "window_end", "max_height")
 
 
 def player_window_max_text(spark: SparkSession, base: str) -> DataFrame:
     """As player_window_max, with window bounds as UTC text."""
     return (
-        PL.window_max(player_enrichment(spark, base))
+        PL.window_max(_matched(spark, base))
         .select(utc_text(F.col("window_start")).alias("start"), utc_text(F.col("window_end")).alias("end"), "max_height")
         .orderBy("start", "end", "max_height")
     )

@@ -54,6 +54,19 @@ def word_count_table(spark: SparkSession, base: str, name: str = "word_counts")
     return spark.sql(f"SELECT word, `count` FROM {name}")
 
 
+def micro_batch_word_count(spark: SparkSession, base: str, trigger: dict | None = None) -> DataFrame:
+    """Words counted within each micro-batch alone: batch_id, word, count.
+
+    The trigger drains what has landed; a continuous run passes
+    ``{"processingTime": "10 seconds"}`` to ``per_batch_counts``.
+    """
+    run = new_run_dir(spark, "micro_batch_word_count")
+    q = S.per_batch_counts(stream_table(spark, base, LINE_FEED), f"{run}/out", f"{run}/checkpoint", trigger=trigger or AVAILABLE_NOW)
+    S.drain(q)
+    counts = read_output(spark, f"{run}/out", "word string, count bigint, batch_id bigint")
+    return counts.select("batch_id", "word", "count")
+
+
 def topic_to_csv(spark: SparkSession, base: str) -> DataFrame:
     """User records landed as headerless CSV by a checkpointed stream, read back."""
     run = new_run_dir(spark, "topic_to_csv")

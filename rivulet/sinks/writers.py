@@ -121,6 +121,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job has written itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """The parquet files a sink wrote under ``path``; a stream that saw no
     input wrote nothing, which reads as an empty table of ``schema``."""
@@ -145,10 +151,11 @@ def to_table(stream: DataFrame, name: str, folder: str, checkpoint: str, mode: s
     sees completed batches only.  Before the first batch the view shows what
     an earlier run left in ``folder``, or nothing.  Nothing is collected to
     the driver.  In complete mode every batch writes a new ``version=N``
-    folder and earlier ones are kept for readers still using them.
+    folder; this run's folders before the previous one are removed.
     """
     spark = stream.sparkSession
     schema = stream.schema
+    written: list[str] = []  # versions made by this run, oldest first
 
     def show(batch_id: int | None) -> None:
         if mode == "complete":
@@ -160,7 +167,11 @@ def to_table(stream: DataFrame, name: str, folder: str, checkpoint: str, mode: s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if mode == "complete":
-            batch.write.mode("overwrite").parquet(f"{folder}/version={batch_id}")
+            version = f"{folder}/version={batch_id}"
+            batch.write.mode("overwrite").parquet(version)
+            written.append(version)
+            while len(written) > 2:
+                remove_folder(spark, written.pop(0))
         else:
             write_batch_output(batch, folder, batch_id)
         show(batch_id)
@@ -192,7 +203,8 @@ def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Se
     Returns the number of rows added."""
     fresh = updates.dropDuplicates(list(keys))
     if path_exists(spark, table):
-        existing = spark.read.parquet(table).select(*keys)
+        # A stop during the first write leaves a folder without data files.
+        existing = spark.read.schema(updates.schema).parquet(table).select(*keys)
         # Cut the lineage before appending to the table the rows were
         # checked against, so a recomputed task cannot see rows this write
         # added.  A new table has nothing to check against.
@@ -208,8 +220,9 @@ def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Se
 
 
 def write_routed(df: DataFrame, path: str, route: str = "route") -> None:
-    """Land rows (such as file name and content) in one folder per route."""
-    df.write.mode("append").partitionBy(route).parquet(path)
+    """Land rows (such as file name and content) in one folder per route.
+    Each route's folder is replaced, so landing a listing again adds nothing."""
+    replace_partitions(df, path, [route])
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -4,63 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Input bytes per task worth spreading for when a scan cannot be split.
-SPREAD_BYTES_PER_TASK = 1 << 17
-
-
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files behind a file scan (0 when it reads none)."""
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
-
-
-def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
-    """Round-robin the rows of a file scan over more tasks when the scan
-    yields fewer splits than its size deserves, up to the session's
-    parallelism.
-
-    A scan cannot split a parquet row group, so a landing of one large row
-    group would be parsed on a single core.  Landings that already have a
-    split per core pass through untouched, without a shuffle and without
-    looking at their files; only a scan with fewer splits than cores (and so
-    few files) has its size looked up.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits >= cores:
-        return df
-    size = input_bytes(df)
-    # A micro-batch does not report its files; spread it over the cores.
-    want = min(cores, size // bytes_per_task) if size else cores
-    if splits >= want:
-        return df
-    return df.repartition(int(want))
-
-
-def read_table(spark: SparkSession, base: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Batch read of table ``name`` under ``base``.  ``spread_rows`` spreads
-    a scan with too few splits before CPU-heavy per-row decoding."""
-    df = spark.read.parquet(table_path(base, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Batch read of table ``name`` under ``base``."""
+    return spark.read.parquet(table_path(base, name))
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream.
-
-    A file stream needs a folder, so the base folder is streamed with a glob
-    that keeps only this table's files; the schema comes from the files.
-    """
-    schema = spark.read.parquet(table_path(base, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """The same table as a file stream, be it one file or a folder of part
+    files.  A file stream refuses the path of a single file, so the path is
+    written as a pattern that only this table matches."""
+    reader = spark.readStream.schema(read_table(spark, base, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    return reader.parquet(f"{base.rstrip('/')}/{name}.parque[t]")

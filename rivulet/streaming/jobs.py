@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from rivulet.operators import payments as P
 from rivulet.operators.words import explode_tokens, token_counts
 from rivulet.sinks.writers import for_each_batch, path_exists, to_table, write_batch_output
-from rivulet.sources.tables import spread
 from rivulet.functions.text import utf8_text
 
 ROUTED = "routed"
@@ -35,7 +34,7 @@ def route_payment_stream(topic: DataFrame, output: str, checkpoint: str, trigger
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = P.classify_payments(spread(batch), keep=("partition", "offset")).persist()
+        classified = P.classify_payments(batch, keep=("partition", "offset")).persist()
         try:
             write_batch_output(P.routed(classified), f"{output}/{ROUTED}", batch_id)
             if rejects:
@@ -157,8 +156,9 @@ def start_offsets_once(spark: SparkSession, envelope: DataFrame, start_time, che
     from rivulet.operators.topics import start_offsets
 
     path = f"{checkpoint}/start_offsets"
-    if not path_exists(spark, path):
-        start_offsets(envelope, start_time).write.parquet(path)
+    # Only a finished write counts; a stop while saving starts it afresh.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        start_offsets(envelope, start_time).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -208,7 +208,7 @@ def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic:
     from rivulet.operators.users import users_to_avro
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = users_to_avro(spread(batch), utf8_text("value")).persist()
+        checked = users_to_avro(batch, utf8_text("value")).persist()
         try:
             messages = checked.where(F.col("reject_reason").isNull()).select(
                 F.lit(topic).alias("topic"), F.lit(None).cast("binary").alias("key"), "value", "partition", "offset"
