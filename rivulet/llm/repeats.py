@@ -25,7 +25,7 @@ from rivulet.llm.suffixes import first_owners
 from rivulet.session import new_run_dir
 
 LENGTH = 50
-GRAM = 16
+GRAM = 24
 # Shared markers are kept as two bitmaps of 16 MB, whatever the size of the input.
 MARKER_BITS = 27
 BUCKET_BITS = 8
@@ -47,23 +47,25 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Cut the windows of some texts into runs that share a marker.
 
     ``data`` holds the texts' bytes one after another and ``ends`` where each
-    ends.  A window's marker is the smallest hash of the 16-byte strings in
+    ends.  A window's marker is the smallest hash of the 24-byte strings in
     it, so equal windows have equal markers, wherever they stand.  Gives each
     run's first window, number of windows, marker and text, a hash of the
     bytes it covers, and one of every window.
     """
     windows = max(0, len(data) - LENGTH + 1)
     hashes, step, factor = data.astype(np.uint64) + np.uint64(1), 1, _A
-    while step < GRAM and windows:
+    while step < 16 and windows:
         hashes = hashes[:-step] * factor + hashes[step:]
         factor, step = factor * factor + np.uint64(2 * step), 2 * step
     if not windows:
         none = np.zeros(0, np.int64)
         return {"start": none, "count": none, "marker": none.view(np.uint64), "digest": none.view(np.uint64),
                 "text": none, "windows": none.view(np.uint64)}
-    double = hashes[:-GRAM] * factor + hashes[GRAM:]
-    whole_window = _mixed(double[:windows] * _B + double[LENGTH - 2 * GRAM:])
-    hashes, span, step = _mixed(hashes), LENGTH - GRAM + 1, 1
+    # Two overlapping strings of 16 or 32 bytes cover a longer one.
+    double = hashes[:-16] * factor + hashes[16:]
+    whole_window = _mixed(double[:windows] * _B + double[LENGTH - 32:])
+    hashes = _mixed(hashes[:16 - GRAM] * factor + hashes[GRAM - 16:])
+    span, step = LENGTH - GRAM + 1, 1
     while 2 * step <= span:
         hashes, step = np.minimum(hashes[:-step], hashes[step:]), 2 * step
     if step < span:
