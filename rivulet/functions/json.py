@@ -78,6 +78,12 @@ def variant_field(v: Column, key: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
+def json_members(v: Column) -> Column:
+    """The members of a variant object as a map from key to variant, or null
+    when it is not an object."""
+    return F.when(variant_type(v) == "OBJECT", F.try_variant_get(v, "$", "map<string,variant>"))
+
+
 def is_json_string(field: Column) -> Column:
     return variant_type(field) == "STRING"
 

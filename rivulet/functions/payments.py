@@ -40,6 +40,12 @@ def valid_sort_code(code: Column) -> Column:
     return F.coalesce(code.rlike(SORT_CODE_PATTERN), F.lit(False))
 
 
+def mended_sort_code(code: Column) -> Column:
+    """A code written as three hyphenated pairs, such as 12-34-56, without its
+    hyphens; any other code as it is."""
+    return F.when(code.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"), F.translate(code, "-", "")).otherwise(code)
+
+
 def last_digit_even(code: Column) -> Column:
     """Parity from the last ASCII digit of a valid sort code."""
     return F.regexp_extract(code, "([0-9])[^0-9]*$", 1).isin("0", "2", "4", "6", "8")

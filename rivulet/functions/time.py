@@ -34,6 +34,12 @@ def hour_start(ts: Column) -> Column:
     return floor_micros(ts, MICROS_PER_HOUR)
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant."""
+    us = _micros(ts)
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def parse_utc_datetime(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' read as a UTC instant; any other form gives null."""
     parts = [F.regexp_extract(text, DATETIME_TEXT, i).cast("int") for i in range(1, 7)]
@@ -49,10 +55,9 @@ def utc_text(ts: Column, micros: bool = False) -> Column:
     """'yyyy-MM-dd HH:mm:ss' (optionally '.SSSSSS') of an instant, in UTC."""
     us = _micros(ts)
     tod = F.pmod(us, F.lit(MICROS_PER_DAY))
-    day = F.date_from_unix_date(((us - tod) / F.lit(MICROS_PER_DAY)).cast("int"))
     secs = (tod / F.lit(MICROS_PER_SECOND)).cast("long")
     parts = [
-        day.cast("string"),
+        utc_day(ts).cast("string"),
         F.lit(" "),
         _two(F.floor(secs / 3600)),
         F.lit(":"),

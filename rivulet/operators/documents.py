@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import is_json_object, json_field_text, json_text_fields, parse_document, strip_document
+from rivulet.functions.json import (
+    is_json_object,
+    json_field_text,
+    json_members,
+    json_text_fields,
+    parse_document,
+    strip_document,
+    variant_field,
+    variant_type,
+)
 from rivulet.functions.payments import PAYMENT_KEYS
 from rivulet.functions.text import glob_to_regex
 from rivulet.operators.once import select_once
@@ -29,6 +38,24 @@ def publish_documents(drops: DataFrame) -> DataFrame:
     return docs.where(F.col("_doc").isNotNull()).select("file_path", F.to_json("_doc").alias("value"))
 
 
+def quiz_questions(drops: DataFrame) -> DataFrame:
+    """Questions of the files whose one JSON object has a ``quiz``: an object
+    of subjects, each an object of questions by id.
+
+    One row per file, subject and question id.  Absent keys and JSON null
+    give null; subjects and entries of another shape give no row.
+    """
+    subjects = json_members(variant_field(F.col("_doc"), "quiz"))
+    by_subject = with_document(drops).select("file_path", F.explode(subjects).alias("subject", "_questions"))
+    by_id = by_subject.select("file_path", "subject", F.explode(json_members(F.col("_questions"))).alias("question_id", "_q"))
+
+    def field(key: str, kind: str) -> Column:
+        return F.try_variant_get("_q", f"$.{key}", kind).alias(key)
+
+    return by_id.where(variant_type(F.col("_q")) == "OBJECT").select(
+        "file_path", "subject", "question_id", field("question", "string"), field("options", "array<string>"), field("answer", "string"))
+
+
 def document_rejects(drops: DataFrame) -> DataFrame:
     """Files that are not one JSON document: reason 'empty' or 'not_json'."""
     docs = with_document(drops)

@@ -14,6 +14,7 @@ from rivulet.functions.payments import (
     PAYMENT_KEYS,
     PLAIN_AMOUNT_PATTERN,
     assign_ledger,
+    mended_sort_code,
     parity_ledger,
     plain_amount,
     valid_sort_code,
@@ -101,6 +102,17 @@ def route_payments(envelope: DataFrame, keep: Sequence[str] = (), strict: bool =
     return kept.select(*keep, *PAYMENT_COLUMNS, ledger_of(strict=True).alias("Ledger"))
 
 
+def repair_payments(classified: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Payments rejected for a sort code, with hyphenated codes mended and
+    the routing rules applied again: ``keep``, ``raw_value``, the eight
+    business columns, ``reject_reason`` (null when now routable) and
+    ``Ledger``."""
+    bad = classified.where(F.col("reject_reason") == BAD_SORT_CODE)
+    mended = bad.withColumns({c: mended_sort_code(F.col(c)) for c in ("DebitSortCode", "CreditSortCode")})
+    return mended.select(
+        *keep, "raw_value", *PAYMENT_COLUMNS, reject_reason(mended).alias("reject_reason"), ledger_of().alias("Ledger"))
+
+
 def routed_before_first_bad_code(classified: DataFrame) -> DataFrame:
     """Routed payments that precede, in their partition's log order, the
     first complete payment with a bad sort code.

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators import documents as D
-from rivulet.plans.common import JSON_DROPS
+from rivulet.operators.users import AVRO_TOPIC
+from rivulet.plans.common import JSON_DROPS, publish, publish_valid
 from rivulet.sources.tables import read_table
 
 
 def document_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Each JSON file as one single-line JSON message."""
-    return D.publish_documents(read_table(spark, base, JSON_DROPS))
+    """Each JSON file published as one single-line JSON message."""
+    docs = D.publish_documents(read_table(spark, base, JSON_DROPS))
+    messages = docs.select("file_path", F.lit("documents").alias("topic"), F.col("value").cast("binary").alias("value"))
+    return publish(messages, "document_publish").select("file_path", F.col("value").cast("string").alias("value"))
 
 
 def json_document_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -31,8 +35,6 @@ def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
     the file's own text (without byte-order mark and padding), so numbers
     keep the text they were written with.  Columns: file_path, the eight
     business columns and Ledger."""
-    from pyspark.sql import functions as F
-
     from rivulet.functions.json import strip_document
     from rivulet.operators.payments import route_payments
 
@@ -44,8 +46,13 @@ def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_avro_publish(spark: SparkSession, base: str) -> DataFrame:
-    """JSON files encoded as Avro user datums, or rejected with a reason."""
-    return D.documents_to_avro(read_table(spark, base, JSON_DROPS))
+    """JSON files published as Avro user datums, or rejected with a reason."""
+    return publish_valid(D.documents_to_avro(read_table(spark, base, JSON_DROPS)), AVRO_TOPIC, "document_avro_publish")
+
+
+def quiz_questions(spark: SparkSession, base: str) -> DataFrame:
+    """The questions of all dropped quiz documents as one table."""
+    return D.quiz_questions(read_table(spark, base, JSON_DROPS))
 
 
 # Reference statement over the landed tables (DuckDB dialect): the text

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators import forms as FM
-from rivulet.plans.common import FORM_POSTS
+from rivulet.plans.common import FORM_POSTS, publish
 from rivulet.sources.tables import read_table
 
 
@@ -15,8 +15,8 @@ def form_decode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def form_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Form posts as JSON payment messages stamped with the ingest time."""
-    return FM.publish_forms(read_table(spark, base, FORM_POSTS))
+    """Form posts published as JSON payment messages, stamped with the ingest time."""
+    return publish(FM.publish_forms(read_table(spark, base, FORM_POSTS)), "form_publish")
 
 
 def form_routing(spark: SparkSession, base: str) -> DataFrame:

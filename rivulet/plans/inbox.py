@@ -5,14 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rivulet.operators import inbox as I
-from rivulet.plans.common import INBOX_FILES
+from rivulet.plans.common import INBOX_FILES, land_routed
 from rivulet.sources.tables import read_table
 
 
+def _routes(spark: SparkSession, base: str) -> DataFrame:
+    """Where each inbound file belongs, without its content."""
+    return I.route_files(read_table(spark, base, INBOX_FILES)).select("file_path", "file_name", "route", "length")
+
+
 def file_triage(spark: SparkSession, base: str) -> DataFrame:
-    """Each inbound file routed to archive or failed by name."""
+    """Each inbound file landed, name and content, under archive or failed by
+    its name; the inbox stays as it is."""
     routed = I.route_files(read_table(spark, base, INBOX_FILES))
-    return routed.select("file_path", "file_name", "route", "length")
+    landed = land_routed(routed.select("file_path", "file_name", "route", "length", "content"), "file_triage")
+    return landed.select("file_path", "file_name", "route", "length")
 
 
 def inbox_listing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
@@ -22,12 +29,12 @@ def inbox_listing(spark: SparkSession, base: str, folder: str | None = None) ->
 
 def inbox_route_summary(spark: SparkSession, base: str) -> DataFrame:
     """Files and bytes per route."""
-    return I.route_summary(file_triage(spark, base))
+    return I.route_summary(_routes(spark, base))
 
 
 def inbox_name_clashes(spark: SparkSession, base: str) -> DataFrame:
     """Names that clash within a route."""
-    return I.name_clashes(file_triage(spark, base))
+    return I.name_clashes(_routes(spark, base))
 
 
 # Reference statements over the landed tables (DuckDB dialect).

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rivulet.functions.payments import PAYMENT_COLUMNS
 from rivulet.operators import payments as P
-from rivulet.plans.common import PAYMENT_FEED, topic_log
+from rivulet.operators.balances import daily_balances, without_resends
+from rivulet.plans.common import PAYMENT_FEED, land_routed, publish, topic_log
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -44,8 +47,8 @@ def payment_json_encode(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_topic_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Routed payments as JSON messages addressed to their ledger's topic."""
-    return P.ledger_messages(P.route_payments(_feed(spark, base)))
+    """Routed payments published as JSON messages to their ledger's topic."""
+    return publish(P.ledger_messages(P.route_payments(_feed(spark, base))), "ledger_topic_publish")
 
 
 def ledger_hourly_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -106,6 +109,25 @@ def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     return read_output(spark, table, rows.schema)
 
 
+def account_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Money in, money out and running balance per account and day; a payment
+    that its producer resent is booked once."""
+    sent = P.route_payments(_feed(spark, base), keep=("topic", "partition", "key", "value", "timestamp"))
+    return daily_balances(without_resends(sent))
+
+
+def payment_reject_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined payments whose hyphenated sort codes could be mended.
+
+    Repaired payments land under the route ``repaired`` and those that still
+    fail under ``quarantine``, in one pass; the repaired ones are returned.
+    """
+    tried = P.repair_payments(P.classify_payments(_feed(spark, base)))
+    route = F.when(F.col("reject_reason").isNull(), "repaired").otherwise("quarantine")
+    landed = land_routed(tried.withColumn("route", route), "payment_reject_repair")
+    return landed.where(F.col("route") == "repaired").select("partition", "offset", *PAYMENT_COLUMNS, "Ledger")
+
+
 def partition_skew_report(spark: SparkSession, base: str) -> DataFrame:
     """Per partition volume, distinct accounts and the busiest account's share."""
     return P.partition_skew_report(routed_once(spark, base))

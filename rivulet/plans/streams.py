@@ -69,7 +69,11 @@ def micro_batch_word_count(spark: SparkSession, base: str, trigger: dict | None
 
 def topic_to_csv(spark: SparkSession, base: str) -> DataFrame:
     """User records landed as headerless CSV by a checkpointed stream, read back."""
-    run = new_run_dir(spark, "topic_to_csv")
+    return _land_users_csv(spark, base, new_run_dir(spark, "topic_to_csv"))
+
+
+def _land_users_csv(spark: SparkSession, base: str, run: str) -> DataFrame:
+    """Land what the checkpoint under ``run`` has not seen; all that landed."""
     users = stream_table(spark, base, USER_FEED).where(F.col("topic") == U.JSON_TOPIC)
     q = to_csv_files(U.user_text_fields(users), f"{run}/csv", f"{run}/checkpoint", AVAILABLE_NOW)
     S.drain(q)
@@ -79,6 +83,17 @@ def topic_to_csv(spark: SparkSession, base: str) -> DataFrame:
     return read_csv_files(spark, f"{run}/csv", schema)
 
 
+def user_topic_csv_restart_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that two runs of the CSV landing add to one folder: the second
+    run restarts from the checkpoint of the first and should add none."""
+    run = new_run_dir(spark, "user_topic_csv_restart_report")
+    totals = [0]
+    for _ in range(2):
+        totals.append(_land_users_csv(spark, base, run).count())
+    rows = [(i, after - before, after) for i, (before, after) in enumerate(zip(totals, totals[1:]), 1)]
+    return spark.createDataFrame(rows, "run int, rows_landed bigint, rows_total bigint")
+
+
 def document_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     """JSON documents published once each by a checkpointed stream."""
     run = new_run_dir(spark, "document_publish_stream")

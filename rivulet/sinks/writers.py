@@ -29,17 +29,20 @@ CSV_READ = {**CSV_WRITE, "multiLine": "true", "nullValue": CSV_NULL_MARKER, "emp
 
 
 def write_topic(df: DataFrame, target: str, topic: str | None = None, bootstrap_servers: str | None = None,
-                checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery | None:
+                checkpoint: str | None = None, trigger: dict | None = None,
+                keep: Sequence[str] = ()) -> StreamingQuery | None:
     """Publish rows of ``value`` (and optional ``key``, ``topic``) as messages.
 
     With ``bootstrap_servers`` this is Spark's Kafka sink (at-least-once);
     otherwise ``target`` is a parquet landing of (topic, key, value)
-    partitioned by topic.  A streaming ``df`` needs ``checkpoint``.
+    partitioned by topic, which also holds the columns ``keep``, such as where
+    a message came from.  A streaming ``df`` needs ``checkpoint``.
     """
     cols = [F.col("key").cast("binary") if "key" in df.columns else F.lit(None).cast("binary").alias("key")]
     cols.append(F.lit(topic).alias("topic") if topic else F.col("topic"))
     cols.append(F.col("value").cast("binary"))
-    msgs = df.select(*[c.alias(n) for c, n in zip(cols, ("key", "topic", "value"))])
+    extra = () if bootstrap_servers else keep
+    msgs = df.select(*extra, *[c.alias(n) for c, n in zip(cols, ("key", "topic", "value"))])
     if df.isStreaming:
         w = msgs.writeStream.option("checkpointLocation", checkpoint)
         if trigger:
