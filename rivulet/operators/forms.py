@@ -46,32 +46,28 @@ def double_submissions(posts: DataFrame, within_seconds: int = 60) -> DataFrame:
     at most ``within_seconds`` later.
 
     The earlier post is the latest one before it in (received_at, post_id)
-    order.  Each post is placed in its time bucket (as wide as the limit)
-    and, as a carried-over row, in the next one; the posts are then
-    hash-partitioned once by body and bucket.  Within a bucket the previous
-    row in time order is the predecessor, and for a bucket's first post it
-    is the last post of the bucket before.  Removing copies of a post id and
-    the window reuse the one partitioning, and a body sent millions of times
-    is still spread over many tasks.
+    order.  Posts meet by body, told by its SHA-256 digest, and second, so a
+    body sent millions of times is spread over many tasks.  The first post of
+    a second finds its predecessor in a table that holds the last post of
+    each body and second.
     """
-    width = within_seconds * MICROS_PER_SECOND
-    us = F.unix_micros("received_at")
-    bucket = ((us - F.pmod(us, F.lit(width))) / F.lit(width)).cast("long")
-    keyed = posts.where(F.col("body") != "").select(
-        "post_id", "body", "received_at", bucket.alias("_own"), F.explode(F.array(F.lit(0), F.lit(1))).alias("_carried")
-    )
+    second = F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_SECOND))
     placed = (
-        keyed.select("post_id", "body", "received_at", (F.col("_own") + F.col("_carried")).alias("_b"), "_carried")
-        .repartition("body", "_b")
+        posts.where(F.col("body") != "")
+        .select("post_id", "received_at", F.unhex(F.sha2("body", 256)).alias("_body"), second.alias("_second"))
+        .repartition("_body", "_second")
         # Copies of a post id are equal rows, so they land together.
-        .dropDuplicates(["body", "_b", "_carried", "post_id"])
+        .dropDuplicates(["_body", "_second", "post_id"])
     )
     mark = F.struct(F.col("received_at").alias("t"), F.col("post_id").alias("id"))
-    in_bucket = Window.partitionBy("body", "_b").orderBy("received_at", "post_id")
-    paired = placed.select("*", F.lag(mark).over(in_bucket).alias("_prev"))
+    in_second = Window.partitionBy("_body", "_second").orderBy("received_at", "post_id")
+    seconds = placed.groupBy("_body", "_second").agg(F.max(mark).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy("_body").orderBy("_second"))
+    paired = placed.withColumn("_prev", F.lag(mark).over(in_second)).join(
+        seconds.select("_body", "_second", before.alias("_before")), ["_body", "_second"])
+    earlier = paired.select("post_id", "received_at", F.coalesce("_prev", "_before").alias("_prev"))
     gap = F.unix_micros("received_at") - F.unix_micros(F.col("_prev.t"))
-    found = paired.where((F.col("_carried") == 0) & F.col("_prev").isNotNull() & (gap <= F.lit(width)))
-    return found.select(
+    return earlier.where(gap <= F.lit(within_seconds * MICROS_PER_SECOND)).select(
         "post_id",
         F.col("_prev.id").alias("earlier_post_id"),
         F.floor(gap / F.lit(1000)).cast("long").alias("gap_ms"),

@@ -79,19 +79,23 @@ def duplicate_payloads(envelope: DataFrame) -> DataFrame:
     """Non-empty payloads delivered at two or more positions.
 
     Columns: value, copies (distinct positions), first_offset, last_offset and
-    partitions.  Both aggregations combine map-side, so a payload repeated
-    millions of times costs one row per task before the final merge.
+    partitions.  Payloads are counted by their SHA-256 digest; the payload
+    itself is fetched from one position of each repeated one.  The counts
+    combine map-side, so a payload repeated millions of times costs one row
+    per task before the final merge.
     """
-    msgs = distinct_messages(
-        envelope.where(F.col("value").isNotNull() & (F.octet_length("value") > 0)), "value"
-    )
-    per_value = msgs.groupBy("value").agg(
+    filled = envelope.where(F.octet_length("value") > 0)
+    digests = filled.select(*POSITION, F.unhex(F.sha2("value", 256)).alias("_digest")).dropDuplicates(POSITION)
+    repeated = digests.groupBy("_digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count_distinct("partition").alias("partitions"),
-    )
-    return per_value.where(F.col("copies") >= 2)
+        F.min(F.struct(*POSITION)).alias("_at"),
+    ).where(F.col("copies") >= 2)
+    wanted = repeated.select("_at.*", "copies", "first_offset", "last_offset", "partitions")
+    found = filled.select(*POSITION, "value").join(wanted, POSITION).dropDuplicates(POSITION)
+    return found.select("value", "copies", "first_offset", "last_offset", "partitions")
 
 
 def late_messages(envelope: DataFrame, threshold_seconds: int = 3600, block_bits: int = OFFSET_BLOCK_BITS) -> DataFrame:

@@ -18,15 +18,15 @@ def account_table(spark: SparkSession, base: str) -> DataFrame:
 def customer_filter(spark: SparkSession, base: str) -> DataFrame:
     """Accounts with Years below 8 and Age exactly 37.
 
-    Age and Years are compared as doubles even where inference settles on
-    text for a landing, so a value that is not a number simply fails.
+    Types are inferred for the two compared columns only.  They are compared
+    as doubles even where inference settles on text for a landing, so a value
+    that is not a number simply fails.
     """
-    accounts = account_table(spark, base).select(
-        "Names",
-        F.col("Age").try_cast("double").alias("Age"),
-        F.col("Years").try_cast("double").alias("Years"),
-        "Company",
-    )
+    lines = read_table(spark, base, ACCOUNT_CSV)
+    fields = A.csv_fields(lines, A.header_columns(A.first_header(lines)))
+    inferred = A.infer_types(fields, ["Age", "Years"])
+    accounts = A.apply_types(fields, {"Names": "string", **inferred, "Company": "string"})
+    accounts = accounts.withColumns({c: F.col(c).try_cast("double") for c in inferred}).select("Names", "Age", "Years", "Company")
     return accounts.where((F.col("Years") < 8) & (F.col("Age") == 37))
 
 

@@ -103,9 +103,9 @@ def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     from rivulet.session import new_run_dir
     from rivulet.sinks.writers import merge_new_keys, read_output
 
-    rows = routed_once(spark, base)
+    rows = P.route_payments(_feed(spark, base), keep=("partition", "offset"))
     table = f"{new_run_dir(spark, 'payment_routing_exactly_once')}/routed"
-    merge_new_keys(spark, rows, table, ["partition", "offset"])
+    merge_new_keys(spark, rows, table, ["partition", "offset"], "offset")
     return read_output(spark, table, rows.schema)
 
 

@@ -48,7 +48,7 @@ def payment_landing(spark: SparkSession, base: str) -> DataFrame:
     from rivulet.sources.topics import ENVELOPE_SCHEMA, POSITION
 
     table = f"{new_run_dir(spark, 'payment_landing')}/landed"
-    merge_new_keys(spark, topic_log(spark, base, PAYMENT_FEED), table, POSITION)
+    merge_new_keys(spark, topic_log(spark, base, PAYMENT_FEED), table, POSITION, "offset")
     return read_output(spark, table, ENVELOPE_SCHEMA).select(*ENVELOPE_COLUMNS)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -199,24 +199,30 @@ def latest_complete(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{max(done, key=lambda v: int(v.split('=')[1]))}" if done else None
 
 
-def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str]) -> int:
+def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Sequence[str], rising: str) -> int:
     """Append to the parquet table at ``table`` only the rows of ``updates``
     whose key is not present yet; rows sharing a key in ``updates`` are
     copies, so one is kept.  Rerunning with the same rows adds nothing.
-    Returns the number of rows added."""
+    Returns the number of rows added.
+
+    ``rising`` is a key column that grows with time, such as the offset.  Only
+    files whose range of it meets that of the updates are read, so a small
+    update stays cheap as the table grows.
+    """
     fresh = updates.dropDuplicates(list(keys))
     if path_exists(spark, table):
-        # A stop during the first write leaves a folder without data files.
-        existing = spark.read.schema(updates.schema).parquet(table).select(*keys)
-        # Cut the lineage before appending to the table the rows were
-        # checked against, so a recomputed task cannot see rows this write
-        # added.  A new table has nothing to check against.
+        # The updates are used twice: for their range and for the rows.
         checkpoint_root(spark)
-        fresh = fresh.join(existing, list(keys), "left_anti").checkpoint(eager=True)
-        added = fresh.count()
-        if added:
-            fresh.write.mode("append").parquet(table)
-        return added
+        fresh = fresh.checkpoint(eager=True)
+        low, high = fresh.agg(F.min(rising), F.max(rising)).first()
+        # A stop during the first write leaves a folder without data files.
+        existing = spark.read.schema(updates.schema).parquet(table).where(F.col(rising).between(low, high))
+        fresh = fresh.join(existing.select(*keys), list(keys), "left_anti")
+        added = Observation()
+        # The files to check against were listed above, so a task that runs
+        # again does not see rows of this write.
+        fresh.observe(added, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(table)
+        return added.get["rows"]
     fresh.write.mode("append").parquet(table)
     # Counting a new parquet table reads only its file footers.
     return spark.read.parquet(table).count()

@@ -55,5 +55,5 @@ def test_merge_into_a_folder_left_by_a_stopped_write(spark, scratch_dir):
 
     os.makedirs(f"{scratch_dir}/landed/_temporary/0")
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
-    assert merge_new_keys(spark, rows, f"{scratch_dir}/landed", ["id"]) == 2
-    assert merge_new_keys(spark, rows, f"{scratch_dir}/landed", ["id"]) == 0
+    assert merge_new_keys(spark, rows, f"{scratch_dir}/landed", ["id"], "id") == 2
+    assert merge_new_keys(spark, rows, f"{scratch_dir}/landed", ["id"], "id") == 0

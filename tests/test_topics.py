@@ -121,9 +121,9 @@ def test_landing_is_idempotent(spark, sf, scratch_dir):
     table = f"{scratch_dir}/landed"
     feed = spark.read.parquet(f"{sf}/payment_feed.parquet")
     first_half = feed.where("offset % 2 = 0")
-    added1 = merge_new_keys(spark, first_half, table, ["topic", "partition", "offset"])
-    again = merge_new_keys(spark, first_half, table, ["topic", "partition", "offset"])
-    added2 = merge_new_keys(spark, feed, table, ["topic", "partition", "offset"])
+    added1 = merge_new_keys(spark, first_half, table, ["topic", "partition", "offset"], "offset")
+    again = merge_new_keys(spark, first_half, table, ["topic", "partition", "offset"], "offset")
+    added2 = merge_new_keys(spark, feed, table, ["topic", "partition", "offset"], "offset")
     assert again == 0
     landed = spark.read.parquet(table).select(*ENVELOPE_COLUMNS)
     assert added1 + added2 == landed.count()
