@@ -47,10 +47,10 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Cut the windows of some texts into runs that share a marker.
 
     ``data`` holds the texts' bytes one after another and ``ends`` where each
-    ends.  A window's marker is the smallest hash of the 24-byte strings in
-    it, so equal windows have equal markers, wherever they stand.  Gives each
-    run's first window, number of windows, marker and text, a hash of the
-    bytes it covers, and one of every window.
+    ends.  A window's marker stems from the smallest hash of the 24-byte
+    strings in it, so equal windows have equal markers, wherever they stand.
+    Gives each run's first window, number of windows, marker and text, a hash
+    of the bytes it covers, and one of every window.
     """
     windows = max(0, len(data) - LENGTH + 1)
     hashes, step, factor = data.astype(np.uint64) + np.uint64(1), 1, _A
@@ -76,7 +76,8 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     starts, stops = starts[stops > starts], stops[stops > starts]
     # The first and the last window cover all bytes of a run.
     digests = _mixed(whole_window[starts] * _A + whole_window[stops - 1]) + (stops - starts).astype(np.uint64)
-    return {"start": starts, "count": stops - starts, "marker": hashes[starts], "digest": digests,
+    # Smallest hashes are small numbers; mixed again they use all bits evenly.
+    return {"start": starts, "count": stops - starts, "marker": _mixed(hashes[starts]), "digest": digests,
             "text": owners[starts], "windows": whole_window}
 
 
@@ -132,8 +133,8 @@ def shared_markers(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
             flags, sums = np.bitwise_or.reduceat(counts, at), np.add.reduceat(counts.astype(np.int64) >> 2, at)
             shared = (np.diff(np.append(at, len(keys))) > 1) | (flags & 2 > 0)
             varied = shared & ((np.minimum.reduceat(digests, at) != np.maximum.reduceat(digests, at)) | (flags & 1 > 0))
-            slots = keys[at] >> np.uint32(KEY_BITS - MARKER_BITS)
-            bits[0, slots[shared]], bits[1, slots[varied]] = True, True
+            for slots in _slots(keys[at]):
+                bits[0, slots[shared]], bits[1, slots[varied]] = True, True
             total = int(sums.sum())
             top = np.flatnonzero(sums >= HOT_SHARE * total)
             hot = np.stack([keys[at][top].astype(np.int64), sums[top]]).tobytes()
@@ -152,9 +153,21 @@ def shared_markers(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return bitmaps[0].reshape(-1), bitmaps[1].reshape(-1), np.concatenate([np.zeros(0, np.int64), *hot]).astype(np.uint64)
 
 
+def _slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two bits that stand for a marker in its bucket's bitmap: the first
+    and the last ones of its key.  With two, few other markers look shared."""
+    width = MARKER_BITS - BUCKET_BITS
+    return keys >> (KEY_BITS - MARKER_BITS), keys & ((1 << width) - 1)
+
+
 def _holds(bitmap: np.ndarray, markers: np.ndarray) -> np.ndarray:
-    slots = markers >> np.uint64(64 - MARKER_BITS)
-    return bitmap[slots >> np.uint64(3)] >> (np.uint8(7) - (slots & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    held = np.ones(len(markers), bool)
+    keys = (markers >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    inside = KEY_BITS - BUCKET_BITS
+    for slots in _slots(keys & ((1 << inside) - 1)):
+        slots = slots | keys >> inside << (MARKER_BITS - BUCKET_BITS)
+        held &= bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1 > 0
+    return held
 
 
 def _marked_runs(data: bytes, ends: np.ndarray, shared: np.ndarray, varied: np.ndarray, hot: np.ndarray) -> dict[str, np.ndarray]:
