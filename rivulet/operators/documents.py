@@ -22,6 +22,7 @@ from rivulet.operators.users import users_to_avro
 
 EMPTY = "empty"
 NOT_JSON = "not_json"
+DOCUMENT_TOPIC = "documents"
 
 
 def with_document(drops: DataFrame) -> DataFrame:
@@ -38,6 +39,12 @@ def publish_documents(drops: DataFrame) -> DataFrame:
     return docs.where(F.col("_doc").isNotNull()).select("file_path", F.to_json("_doc").alias("value"))
 
 
+def document_messages(drops: DataFrame, topic: str = DOCUMENT_TOPIC) -> DataFrame:
+    """The documents of ``publish_documents`` as messages for ``topic``, with
+    the path each came from."""
+    return publish_documents(drops).select("file_path", F.lit(topic).alias("topic"), F.col("value").cast("binary").alias("value"))
+
+
 def quiz_questions(drops: DataFrame) -> DataFrame:
     """Questions of the files whose one JSON object has a ``quiz``: an object
     of subjects, each an object of questions by id.

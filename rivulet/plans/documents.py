@@ -13,8 +13,7 @@ from rivulet.sources.tables import read_table
 
 def document_publish(spark: SparkSession, base: str) -> DataFrame:
     """Each JSON file published as one single-line JSON message."""
-    docs = D.publish_documents(read_table(spark, base, JSON_DROPS))
-    messages = docs.select("file_path", F.lit("documents").alias("topic"), F.col("value").cast("binary").alias("value"))
+    messages = D.document_messages(read_table(spark, base, JSON_DROPS))
     return publish(messages, "document_publish").select("file_path", F.col("value").cast("string").alias("value"))
 
 

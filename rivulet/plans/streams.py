@@ -15,10 +15,18 @@ from pyspark.sql import functions as F
 from rivulet.functions.payments import PAYMENT_COLUMNS
 from rivulet.operators import inbox as I
 from rivulet.operators import users as U
-from rivulet.operators.documents import publish_documents
+from rivulet.operators.documents import document_messages
 from rivulet.plans.common import INBOX_FILES, JSON_DROPS, LINE_FEED, PAYMENT_FEED, PLAYER_ATTRIBUTES, PLAYER_LINES, USER_FEED
 from rivulet.session import new_run_dir
-from rivulet.sinks.writers import path_exists, read_batch_outputs, read_csv_files, read_output, to_csv_files, to_table
+from rivulet.sinks.writers import (
+    path_exists,
+    read_batch_outputs,
+    read_csv_files,
+    read_output,
+    to_csv_files,
+    to_table,
+    write_topic,
+)
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming import jobs as S
 
@@ -97,10 +105,11 @@ def user_topic_csv_restart_report(spark: SparkSession, base: str) -> DataFrame:
 def document_publish_stream(spark: SparkSession, base: str) -> DataFrame:
     """JSON documents published once each by a checkpointed stream."""
     run = new_run_dir(spark, "document_publish_stream")
-    docs = publish_documents(stream_table(spark, base, JSON_DROPS))
-    q = S.file_sink_stream(docs, f"{run}/out", f"{run}/checkpoint", trigger=AVAILABLE_NOW)
+    messages = document_messages(stream_table(spark, base, JSON_DROPS))
+    q = write_topic(messages, f"{run}/topics", checkpoint=f"{run}/checkpoint", trigger=AVAILABLE_NOW, keep=["file_path"])
     S.drain(q)
-    return read_output(spark, f"{run}/out", docs.schema)
+    landed = read_output(spark, f"{run}/topics", messages.schema)
+    return landed.select("file_path", F.col("value").cast("string").alias("value"))
 
 
 def file_triage_stream(spark: SparkSession, base: str) -> DataFrame:
