@@ -42,12 +42,12 @@ def products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 class Search:
     """The best ``k`` rows found so far for each of some queries."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, least: np.ndarray | None = None):
         self.ids, self.vectors, self.k = ids, vectors, k
         self.lengths = np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
         self.scores = np.full((len(ids), k), LEAST)
         self.rows = np.zeros((len(ids), k), np.int64)
-        self.least = np.full(len(ids), LEAST)  # k-th scores known from elsewhere
+        self.least = np.full(len(ids), LEAST) if least is None else least  # k-th scores known from elsewhere
 
     def add_shard(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._visit(np.arange(len(self.ids)), ids, vectors)
@@ -114,16 +114,16 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         return spark.createDataFrame([], schema)
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
-        searches = {}
+        asking = {}
         for length, ids, values in _by_length(part["id"].combine_chunks(), part["vector"].combine_chunks()):
             among = Search(ids, values, k)
             among.add_shard(ids, values)
-            searches[length] = Search(ids, values, k)
-            searches[length].least = among.scores[:, -1].copy()
-        shared = spark.sparkContext.broadcast(searches)
+            asking[length] = ids, values, k, among.scores[:, -1].copy()
+        shared = spark.sparkContext.broadcast(asking)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searches = shared.value
+            # A worker keeps the broadcast value for its next task, so each task starts searches of its own.
+            searches = {length: Search(*asked) for length, asked in shared.value.items()}
             for batch in batches:
                 for length, ids, values in _by_length(batch.column(0), batch.column(1)):
                     if length in searches:

@@ -27,7 +27,9 @@ def test_matches_comparing_every_pair(spark, monkeypatch, block):
     vectors[100:400] = [vectors[100]] * 300  # many equal vectors tie
     vectors += [[3, 4], [5, 6], [2**31, 2**30]]
     rows = list(enumerate(vectors))
-    table = spark.createDataFrame(rows, "id long, vector array<long>").repartition(5)
+    # More partitions than cores, so that workers search one after another.
+    parts = 2 * spark.sparkContext.defaultParallelism + 1
+    table = spark.createDataFrame(rows, "id long, vector array<long>").repartition(parts)
     queries = [r for r in rows if r[0] % 50 == 0 or len(r[1]) == 2]
     found = exact_top_k(table, table.where(F.col("id").isin([q for q, _ in queries])), 10)
     assert {tuple(r) for r in found.collect()} == brute(rows, queries, 10)
