@@ -32,8 +32,10 @@ BUCKET_BITS = 8
 KEY_BITS = 40
 # Markers with this share of all runs at least, so 5,000 at most, are split up.
 HOT_SHARE = 1 / 5_000
-# Bytes of strings whose suffixes a task sorts at a time.
-SORT_BYTES = 256 << 10
+# Windows hashed at a time, so that the steps between stay in the processor's cache.
+HASH_BLOCK = 1 << 15
+# Bytes of strings whose suffixes a task sorts at a time, few enough for the processor's cache.
+SORT_BYTES = 96 << 10
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
@@ -43,6 +45,25 @@ def _mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
+def _window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per 50-byte window the smallest hash of the 24-byte strings in it, and
+    a hash of the whole window."""
+    hashes, step, factor = data.astype(np.uint64) + np.uint64(1), 1, int(_A)
+    while step < 16:
+        hashes = hashes[:-step] * np.uint64(factor) + hashes[step:]
+        factor, step = (factor * factor + 2 * step) % 2**64, 2 * step
+    # Two overlapping strings of 16 or 32 bytes cover a longer one.
+    double = hashes[:-16] * np.uint64(factor) + hashes[16:]
+    whole_window = _mixed(double[:len(data) - LENGTH + 1] * _B + double[LENGTH - 32:])
+    hashes = _mixed(hashes[:16 - GRAM] * np.uint64(factor) + hashes[GRAM - 16:])
+    span, step = LENGTH - GRAM + 1, 1
+    while 2 * step <= span:
+        hashes, step = np.minimum(hashes[:-step], hashes[step:]), 2 * step
+    if step < span:
+        hashes = np.minimum(hashes[:step - span], hashes[span - step:])
+    return hashes, whole_window
+
+
 def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     """Cut the windows of some texts into runs that share a marker.
 
@@ -53,32 +74,23 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     of the bytes it covers, and one of every window.
     """
     windows = max(0, len(data) - LENGTH + 1)
-    hashes, step, factor = data.astype(np.uint64) + np.uint64(1), 1, _A
-    while step < 16 and windows:
-        hashes = hashes[:-step] * factor + hashes[step:]
-        factor, step = factor * factor + np.uint64(2 * step), 2 * step
-    if not windows:
-        none = np.zeros(0, np.int64)
-        return {"start": none, "count": none, "marker": none.view(np.uint64), "digest": none.view(np.uint64),
-                "text": none, "windows": none.view(np.uint64)}
-    # Two overlapping strings of 16 or 32 bytes cover a longer one.
-    double = hashes[:-16] * factor + hashes[16:]
-    whole_window = _mixed(double[:windows] * _B + double[LENGTH - 32:])
-    hashes = _mixed(hashes[:16 - GRAM] * factor + hashes[GRAM - 16:])
-    span, step = LENGTH - GRAM + 1, 1
-    while 2 * step <= span:
-        hashes, step = np.minimum(hashes[:-step], hashes[step:]), 2 * step
-    if step < span:
-        hashes = np.minimum(hashes[:step - span], hashes[span - step:])
-    owners = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:windows]
-    starts = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])])
-    stops = np.minimum(np.append(starts[1:], windows), ends[owners[starts]] - LENGTH + 1)
-    starts, stops = starts[stops > starts], stops[stops > starts]
+    hashes, whole_window = np.empty(windows, np.uint64), np.empty(windows, np.uint64)
+    for at in range(0, windows, HASH_BLOCK):
+        stop = min(at + HASH_BLOCK, windows)
+        hashes[at:stop], whole_window[at:stop] = _window_hashes(data[at:stop + LENGTH - 1])
+    new = np.ones(windows, bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    new[ends[ends < windows]] = True
+    starts = np.flatnonzero(new)
+    text = np.searchsorted(ends, starts, side="right")
+    stops = np.minimum(np.append(starts[1:], windows)[:len(starts)], ends[text] - LENGTH + 1)
+    filled = stops > starts
+    starts, stops, text = starts[filled], stops[filled], text[filled]
     # The first and the last window cover all bytes of a run.
     digests = _mixed(whole_window[starts] * _A + whole_window[stops - 1]) + (stops - starts).astype(np.uint64)
     # Smallest hashes are small numbers; mixed again they use all bits evenly.
     return {"start": starts, "count": stops - starts, "marker": _mixed(hashes[starts]), "digest": digests,
-            "text": owners[starts], "windows": whole_window}
+            "text": text, "windows": whole_window}
 
 
 def _joined(texts: pa.Array) -> tuple[bytes, np.ndarray]:
@@ -192,6 +204,17 @@ def _marked_runs(data: bytes, ends: np.ndarray, shared: np.ndarray, varied: np.n
     return runs
 
 
+def _pieces(rows: pa.Table) -> Iterator[pa.Table]:
+    """Rows sorted by marker in pieces of about ``SORT_BYTES`` of strings.
+    The rows of a marker stay together."""
+    markers = rows["marker"].to_numpy()
+    sizes = pc.fill_null(pc.binary_length(rows["string"]), 0).to_numpy()
+    at = _first_of(markers)
+    cuts = at[_first_of((np.cumsum(sizes, dtype=np.int64) - sizes)[at] // SORT_BYTES)]
+    for start, stop in zip(cuts, np.append(cuts[1:], len(markers))):
+        yield rows.slice(start, stop - start)
+
+
 def _compare(rows: pa.Table) -> pa.RecordBatch:
     """First owners of the windows of some strings, sorted by marker and
     digest, for strings that a later document may hold."""
@@ -201,13 +224,18 @@ def _compare(rows: pa.Table) -> pa.RecordBatch:
     strings = rows["string"].take(pa.array(at)).to_pylist()
     same = markers[at][1:] == markers[at][:-1]
     several = [i for i in np.flatnonzero(np.r_[same, False] | np.r_[False, same]) if strings[i] is not None]
-    first = [low[i:i + 1] for i in range(len(at))]  # one owner stands for all windows
-    if several:
-        for i, owners in zip(several, first_owners([strings[i] for i in several], low[several], LENGTH)):
-            first[i] = owners[:1] if (owners == owners[0]).all() else owners
-    kept = [i for i in range(len(at)) if first[i].min() < high[i]]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(digests[at][kept]), pa.array([first[i].tobytes() for i in kept], pa.binary())], names=["digest", "first"])
+    several = np.array(several, int)
+    least, first = low.copy(), {}
+    if len(several):
+        owners = first_owners([strings[i] for i in several], low[several], LENGTH)
+        every, ends = np.concatenate(owners), np.cumsum([0, *map(len, owners)])[:-1]
+        least[several] = np.minimum.reduceat(every, ends)
+        mixed = least[several] != np.maximum.reduceat(every, ends)
+        first = {several[i]: owners[i].tobytes() for i in np.flatnonzero(mixed)}
+    kept = np.flatnonzero(least < high)
+    # One owner stands for all windows where they agree.
+    each = [first[i] if i in first else least[i].tobytes() for i in kept]
+    return pa.RecordBatch.from_arrays([pa.array(digests[at][kept]), pa.array(each, pa.binary())], names=["digest", "first"])
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -252,10 +280,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             markers = table["marker"].to_numpy()
             whole = int(np.searchsorted(markers, markers[-1]))  # the last marker may go on
             if whole:
-                yield _compare(table.slice(0, whole))
+                yield from map(_compare, _pieces(table.slice(0, whole)))
                 held, size = table.slice(whole).to_batches(), 0
         if held:
-            yield _compare(pa.Table.from_batches(held))
+            yield from map(_compare, _pieces(pa.Table.from_batches(held)))
 
     strings = rows.mapInArrow(cut, "marker long, digest long, string binary, low long, high long")
     strings.repartition("marker").sortWithinPartitions("marker", "digest").mapInArrow(
@@ -276,16 +304,18 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places = (batch.column(i).to_numpy() for i in range(2))
+            start, end = places >> 8, (places >> 8) + (places & 255) + LENGTH - 1
+            single = pc.equal(pc.binary_length(batch.column(2)), 8)
+            owners = np.frombuffer(b"".join(batch.column(2).filter(single).to_pylist()), np.int64)
+            single = single.to_numpy(zero_copy_only=False)
+            whole = np.flatnonzero(single)[owners < ids[single]]
             out = []
-            for i, place, first in zip(ids.tolist(), places.tolist(), batch.column(2).to_pylist()):
-                start, count = place >> 8, place & 255
-                if len(first) == 8:
-                    if int.from_bytes(first, "little", signed=True) < i:
-                        out.append((i, start, start + count + LENGTH - 1))
-                    continue
-                hit = np.flatnonzero(np.diff(np.r_[0, np.frombuffer(first, np.int64) < i, 0].astype(np.int8)))
-                out += [(i, start + a, start + b + LENGTH - 1) for a, b in hit.reshape(-1, 2).tolist()]
-            columns = np.array(out, np.int64).reshape(-1, 3).T
+            for i, first in zip(np.flatnonzero(~single), batch.column(2).filter(pa.array(~single)).to_pylist()):
+                taken = np.frombuffer(first, np.int64) < ids[i]
+                hit = np.flatnonzero(np.diff(taken, prepend=False, append=False))
+                out += [(ids[i], start[i] + a, start[i] + b + LENGTH - 1) for a, b in hit.reshape(-1, 2).tolist()]
+            parts = np.array(out, np.int64).reshape(-1, 3).T
+            columns = [np.concatenate(pair) for pair in zip((ids[whole], start[whole], end[whole]), parts)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0]), pa.array(columns[1].astype(np.int32)), pa.array(columns[2].astype(np.int32))],
                 names=["id", "start", "end"])
