@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.avro import AvroField, let, parse_record_schema, spark_type, unzigzag, varint_at
+from rivulet.functions.avro import AvroField, parse_record_schema, spark_type
 from rivulet.operators.once import select_once
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -21,104 +21,27 @@ def _steps(fields: list[AvroField]) -> list[tuple[int, str]]:
     return steps
 
 
-def _state(pos: Column, ok: Column, take: Column, slots: list[Column]) -> Column:
-    return F.struct(
-        pos.alias("pos"), ok.alias("ok"), take.alias("take"), *[c.alias(f"f{i}") for i, c in enumerate(slots)]
-    )
-
-
-def _branch_step(acc: Column, hex_text: Column, f: AvroField, nslots: int) -> Column:
-    def apply(v: Column) -> Column:
-        index = unzigzag(v["raw"])
-        good = acc["ok"] & (v["n"] > 0) & index.isin(0, 1)
-        slots = [acc[f"f{j}"] for j in range(nslots)]
-        return _state(acc["pos"] + 2 * v["n"], good, good & (index == f.value_branch), slots)
-
-    return let(varint_at(hex_text, acc["pos"]), apply)
-
-
-def _value_step(acc: Column, hex_text: Column, f: AvroField, i: int, nslots: int) -> Column:
-    """Read one value of ``f`` into slot ``i`` when ``take`` is set."""
-
-    def apply(v: Column) -> Column:
-        pos = acc["pos"]
-        if f.kind == "boolean":
-            byte = F.substring(hex_text, pos, 2)
-            ok, value, advance = byte.isin("00", "01"), byte == "01", F.lit(2)
-        elif f.kind in ("int", "long"):
-            decoded = unzigzag(v["raw"])
-            ok = v["n"] > 0
-            if f.kind == "int":
-                ok = ok & decoded.between(INT32_MIN, INT32_MAX)
-            value, advance = decoded, 2 * v["n"]
-        else:
-            length = unzigzag(v["raw"])
-            fits = (v["n"] > 0) & (length >= 0) & (length <= F.length(hex_text))
-            size = F.when(fits, length).otherwise(F.lit(0)).cast("int")
-            start = pos + 2 * v["n"]
-            text = F.unhex(F.substring(hex_text, start, 2 * size)).cast("string")
-            ok = fits & (start + 2 * size - 1 <= F.length(hex_text)) & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-            value, advance = text, 2 * v["n"] + 2 * size
-        slots = [acc[f"f{j}"] for j in range(nslots)]
-        slots[i] = F.when(ok, value).cast(spark_type(f.kind))
-        return _state(pos + advance, acc["ok"] & ok, F.lit(True), slots)
-
-    read = let(varint_at(hex_text, acc["pos"]), apply)
-    skip = _state(acc["pos"], acc["ok"], F.lit(True), [acc[f"f{j}"] for j in range(nslots)])
-    return F.when(acc["take"], read).otherwise(skip)
-
-
-def avro_datum(value: Column, avsc: str, hex_text: Column | None = None) -> Column:
-    """Struct of the record's fields plus ``decode_ok`` for a bare datum.
-
-    The datum is read by folding over the schema's decode steps with
-    ``aggregate``, so the expression grows linearly with the schema.  A
-    row decodes when its bytes hold exactly one datum with nothing left
-    over, union indexes are 0 or 1, ints fit 32 bits and strings are valid
-    UTF-8; otherwise every field is null and ``decode_ok`` false.
-    ``hex_text``, when given, is ``hex(value)`` computed beforehand, so the
-    steps do not recompute it.
-    """
-    fields = parse_record_schema(avsc)
-    steps = _steps(fields)
-    hex_text = F.hex(value) if hex_text is None else hex_text
-    init = _state(
-        F.lit(1), value.isNotNull(), F.lit(True), [F.lit(None).cast(spark_type(f.kind)) for f in fields]
-    )
-
-    def merge(acc: Column, step: Column) -> Column:
-        out = None
-        for s, (i, kind) in enumerate(steps):
-            if kind == "branch":
-                nxt = _branch_step(acc, hex_text, fields[i], len(fields))
-            else:
-                nxt = _value_step(acc, hex_text, fields[i], i, len(fields))
-            out = F.when(step == s, nxt) if out is None else out.when(step == s, nxt)
-        return out.otherwise(acc)
-
-    def finish(acc: Column) -> Column:
-        ok = F.coalesce(acc["ok"] & (acc["pos"] == F.length(hex_text) + 1), F.lit(False))
-        return F.struct(*[F.when(ok, acc[f"f{i}"]).alias(f.name) for i, f in enumerate(fields)], ok.alias("decode_ok"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(len(steps) - 1)), init, merge, finish)
-
-
 def _with_varint(work: DataFrame, carry: list[str], tag: str) -> DataFrame:
     """Add ``tag_n`` and ``tag_raw``: byte count and raw unsigned value of
     the varint at hex position ``_pos`` of ``_hex``.  Its ten possible bytes
-    are read first, then the first byte below 0x80 ends it; the count is 0
-    when no varint of at most ten bytes ends within the data."""
-    octets = [f"{tag}_o{k}" for k in range(10)]
-    work = select_once(
-        work, carry, **{o: F.expr(f"CAST(conv(substring(_hex, _pos + {2 * k}, 2), 16, 10) AS INT)")
-                        for k, o in enumerate(octets)}
-    )
+    are read as two numbers of five, the second only if the varint goes on
+    there; the first byte below 0x80 ends it.  Beyond the data every byte reads
+    as 0xFF, so the count is 0 when no varint of at most ten bytes ends within
+    the data."""
+    five = "CAST(conv(rpad(substring(_hex, _pos + {}, 10), 10, 'F'), 16, 10) AS BIGINT)"
+    goes_on = "rpad(substring(_hex, _pos + 8, 1), 1, 'F') >= '8'"
+    work = select_once(work, carry, **{
+        f"{tag}_head": F.expr(five.format(0)),
+        f"{tag}_tail": F.expr(f"CASE WHEN {goes_on} THEN {five.format(10)} ELSE CAST(0 AS BIGINT) END")})
+    octets = [f"(shiftright({tag}_{part}, {shift}) & 255)" for part in ("head", "tail") for shift in (32, 24, 16, 8, 0)]
     count = "CASE " + " ".join(f"WHEN {o} < 128 THEN {k + 1}" for k, o in enumerate(octets)) + " ELSE 0 END"
     terms = " | ".join(
-        f"(CASE WHEN ({count}) > {k} THEN shiftleft(CAST({o} AS BIGINT) & 127, {7 * k}) ELSE CAST(0 AS BIGINT) END)"
+        f"(CASE WHEN ({tag}_n) > {k} THEN shiftleft({o} & 127, {7 * k}) ELSE CAST(0 AS BIGINT) END)"
         for k, o in enumerate(octets)
     )
-    return select_once(work, carry, **{f"{tag}_n": F.expr(count), f"{tag}_raw": F.expr(terms)})
+    parts = [f"{tag}_head", f"{tag}_tail"]
+    work = select_once(work, [*carry, *parts], **{f"{tag}_n": F.expr(count)})
+    return work.select(*carry, f"{tag}_n", F.expr(terms).alias(f"{tag}_raw"))
 
 
 def _sql_type(kind: str) -> str:
@@ -159,8 +82,7 @@ def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_
     outputs pass through a one-row generator: every step is compiled with
     the rest of the stage, the plan grows linearly with the schema, and
     filters on the decoded fields cannot pull the decoding into themselves.
-    It gives the same rows as ``avro_datum``, about three times faster.  The
-    step expressions are written as SQL text, so building the plan takes a
+    The step expressions are written as SQL text, so building the plan takes a
     few calls per step.
     """
     fields = parse_record_schema(avsc)
