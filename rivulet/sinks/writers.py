@@ -130,6 +130,14 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def keep_last_two(spark: SparkSession, written: list[str], version: str) -> None:
+    """Note that this run has written the folder ``version``, and remove the
+    folders in ``written`` that come before the previous one."""
+    written.append(version)
+    while len(written) > 2:
+        remove_folder(spark, written.pop(0))
+
+
 def read_output(spark: SparkSession, path: str, schema) -> DataFrame:
     """The parquet files a sink wrote under ``path``; a stream that saw no
     input wrote nothing, which reads as an empty table of ``schema``."""
@@ -172,9 +180,7 @@ def to_table(stream: DataFrame, name: str, folder: str, checkpoint: str, mode: s
         if mode == "complete":
             version = f"{folder}/version={batch_id}"
             batch.write.mode("overwrite").parquet(version)
-            written.append(version)
-            while len(written) > 2:
-                remove_folder(spark, written.pop(0))
+            keep_last_two(spark, written, version)
         else:
             write_batch_output(batch, folder, batch_id)
         show(batch_id)
@@ -251,13 +257,18 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{max(ok, key=lambda v: int(v[2:]))}" if ok else None
 
 
-def write_version(spark: SparkSession, df: DataFrame, root: str) -> str:
+def write_version(spark: SparkSession, df: DataFrame, root: str, written: list[str] | None = None) -> str:
     """Write ``df`` as the next version of the table at ``root``.  Readers
     keep seeing the previous version until this one is complete, and a
-    failed write leaves no visible version.  Earlier versions are kept;
-    pruning them is a retention decision for the table's owner."""
+    failed write leaves no visible version.
+
+    A run that writes many versions passes the same list ``written`` each
+    time; of the versions it made, the last two are kept.  Versions of
+    earlier runs stay until the table's owner removes them."""
     current = latest_version(spark, root)
     nxt = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
     target = f"{root}/v={nxt}"
     df.write.mode("overwrite").parquet(target)
+    if written is not None:
+        keep_last_two(spark, written, target)
     return target

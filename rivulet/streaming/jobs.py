@@ -225,10 +225,13 @@ def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic:
 def current_users_stream(users: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert both user topics, batch by batch, into the versioned current
     table at ``root`` (latest record per name).  A replayed batch merges the
-    same rows again and changes nothing."""
+    same rows again and changes nothing.  Of the versions that the query
+    writes, the last two are kept."""
     from rivulet.operators.users import merge_current_table, unified_users
 
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_current_table(batch.sparkSession, unified_users(batch), root)
+        merge_current_table(batch.sparkSession, unified_users(batch), root, written)
 
     return for_each_batch(users, write, checkpoint, "append", trigger)

@@ -268,3 +268,4 @@ def test_current_users_stream_matches_one_merge(spark, sf, scratch_dir):
     S.drain(S.current_users_stream(stream, root, f"{scratch_dir}/ck", trigger=NOW))
     got = spark.read.parquet(latest_version(spark, root))
     assert spark_rows(got) == spark_rows(U.merge_latest(None, U.unified_users(feed)))
+    assert sorted(f for f in os.listdir(root) if f.startswith("v=")) == ["v=1", "v=2"]
