@@ -17,12 +17,13 @@ END = "\n</s>"
 
 
 def escape(text: Column) -> Column:
-    """Put a backslash before each control string, doubling those before it."""
-    return F.regexp_replace(text, rf"(\\*)({CONTROL})", r"$1$1\\$2")
+    """Put one more backslash before each control string, so that none is
+    left without and reading can take one away again."""
+    return F.regexp_replace(text, f"({CONTROL})", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"(\\*)\1\\({CONTROL})", r"$1$2")
+    return F.regexp_replace(text, rf"\\({CONTROL})", "$1")
 
 
 def _head(role: Column) -> Column:

@@ -33,6 +33,7 @@ def test_escapes_undo_themselves(spark):
     from pyspark.sql import functions as F
 
     texts = ["\\" * n + c + "\\" * m for n in range(4) for c in ("<s>", "</s>", "[INST]", "[/INST]", "x", "<s><s>") for m in range(3)]
+    texts += ["\\" * 300_000, "\\" * 300_000 + "</s>"]
     back = spark.createDataFrame([(t,) for t in texts], "t string").select(
         "t", escape(F.col("t")).alias("e"), unescape(escape(F.col("t"))).alias("u")).collect()
     assert all(r.t == r.u for r in back)
