@@ -70,7 +70,7 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     ``data`` holds the texts' bytes one after another and ``ends`` where each
     ends.  A window's marker stems from the smallest hash of the 24-byte
     strings in it, so equal windows have equal markers, wherever they stand.
-    Gives each run's first window, number of windows, marker and text, a hash
+    A run has ``LENGTH`` windows at most.  Gives each run's first window, number of windows, marker and text, a hash
     of the bytes it covers, and one of every window.
     """
     windows = max(0, len(data) - LENGTH + 1)
@@ -86,6 +86,12 @@ def window_runs(data: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     stops = np.minimum(np.append(starts[1:], windows)[:len(starts)], ends[text] - LENGTH + 1)
     filled = stops > starts
     starts, stops, text = starts[filled], stops[filled], text[filled]
+    # Text that repeats itself keeps one marker for long, so runs end after LENGTH windows.
+    parts = (stops - starts + LENGTH - 1) // LENGTH
+    place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    starts, stops, text = (np.repeat(values, parts) for values in (starts, stops, text))
+    starts = starts + place * LENGTH
+    stops = np.minimum(stops, starts + LENGTH)
     # The first and the last window cover all bytes of a run.
     digests = _mixed(whole_window[starts] * _A + whole_window[stops - 1]) + (stops - starts).astype(np.uint64)
     # Smallest hashes are small numbers; mixed again they use all bits evenly.

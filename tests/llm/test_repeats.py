@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from rivulet.llm.repeats import LENGTH, remove_repeats
+from rivulet.llm.repeats import GRAM, LENGTH, _window_hashes, remove_repeats
 from rivulet.llm.suffixes import first_owners
 
 
@@ -56,6 +56,23 @@ def test_removes_what_earlier_documents_hold(spark, hot, monkeypatch):
     assert found == brute(rows)
 
 
+def test_passages_that_repeat_themselves(spark):
+    rng = random.Random(4)
+    letters = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    # The string with the smallest hash of many marks every window that holds it.
+    many = letters(100_000)
+    smallest = _window_hashes(np.frombuffer(many.encode(), np.uint8))[0].argmin()
+    lowest = many[smallest + LENGTH - GRAM:smallest + LENGTH]
+    marked = lambda middle: "".join(lowest + part for part in ["one", "two", "six", *middle, "six", "two", "one"])
+    shared = ["a" * 400, "said over and over, " * 250, "-" * 305]
+    found = [letters(70) + passage + letters(70) for passage in shared for _ in range(3)]
+    found += [marked(["abc", "def", "ghi"]), marked(["abc", "xyz", "ghi"]), "a" * 5000]
+    rows = list(enumerate(found))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: ([tuple(s) for s in r.spans], bytes(r.kept)) for r in remove_repeats(docs.repartition(4)).collect()}
+    assert got == brute(rows)
+
+
 def test_empty_table_and_missing_ids(spark):
     docs = spark.createDataFrame([(None, "q" * 80), (None, "q" * 80), (1, "q" * 80)], "doc_id long, text string")
     assert remove_repeats(docs.where("false")).count() == 0
