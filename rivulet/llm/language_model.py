@@ -1,36 +1,30 @@
 """A hierarchical Pitman-Yor language model, trained on and scoring a corpus.
 
-Words that make up a fixed share of all tokens are dishes of their own in the
-context restaurants, one per preceding frequent word; all other words are one
-dish there.  The context restaurants share a parent, whose customers are
-their tables.  Rarer words are told apart in a restaurant of their own, which
+Every word has a context restaurant, which seats the words that follow it.
+The context restaurants share a parent, whose customers are their tables; it
 holds every word of the corpus and also keeps a place for words never seen.
-Seating is sampled by Gibbs sweeps and the predictive probabilities of the
-sweeps are averaged.
+Seating is sampled by Gibbs sweeps, and the table counts of the sweeps are
+averaged into predictive probabilities.
 
-Words that need a lookup in the full vocabulary are joined with it.  What is
-broadcast is bounded by the shares below, whatever the size of the corpus.
+Pairs of words and their seating are kept as Spark tables, since they grow with
+the corpus.  Between sweeps only table counts pass from the contexts to the
+parent, and only a few totals reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrow_text import split_words, text_slices
 from rivulet.llm.labelled import held_out
 from rivulet.session import new_run_dir
 
-# Frequent words have this share of the tokens at least, so there are 2,000 at most.
-DISH_SHARE = 1 / 2_000
-# Counts of words with this share are broadcast: 100,000 at most.
-COMMON_SHARE = 1 / 100_000
 END = xxhash.xxh3_64_intdigest(b"") - 2**63  # no word is empty
 DISCOUNT, STRENGTH = 0.5, 1.0
 BURN_IN, SAMPLES = 10, 20
@@ -51,85 +45,43 @@ def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.append(hashes, END), tokens, of
 
 
-@dataclass
-class Vocabulary:
-    """Corpus totals and the counts of common words."""
-
-    tokens: int
-    words: int
-    hashes: np.ndarray  # of common words, in order
-    counts: np.ndarray
-    rare_tokens: int = 0  # tokens and words that are no dish of the context restaurants
-    rare_words: int = 0
-    discount: float = DISCOUNT
-
-    def __post_init__(self):
-        self.dishes = np.flatnonzero(self.counts >= DISH_SHARE * self.tokens)
-        self.dish_of = np.full(len(self.hashes) + 1, len(self.dishes))
-        self.dish_of[self.dishes] = np.arange(len(self.dishes))
-        self.rare_tokens = self.tokens - int(self.counts[self.dishes].sum())
-        self.rare_words = self.words - len(self.dishes)
+def _text_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token the preceding word, its own word, and its text.  An end comes
+    before each text."""
+    hashes, tokens, of = word_tokens(texts)
+    words = hashes[tokens]
+    before = np.concatenate([[END], words[:-1]])
+    before[np.flatnonzero(np.r_[True, of[1:] != of[:-1]])] = END
+    return before[:len(words)], words, of
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each word among the common ones, or one past the last."""
-        if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[place] == hashes, place, len(self.hashes))
 
-    @property
-    def end_dish(self) -> int:
-        return int(self.dish_of[self.find(np.array([END]))[0]])
+def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts by the keys, and where in it each combination begins."""
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[order][1:] != key[order][:-1]
+    return order, np.flatnonzero(new)
 
 
-def count_words(docs: DataFrame, folder: str) -> tuple[DataFrame, Vocabulary]:
-    """Counts of all words of ``docs`` (``id``, ``text``), and their summary."""
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` follows each other one (``before``) in the
+    documents to learn from.  ``docs`` holds ``text`` and ``learn`` (1 or 0);
+    pairs that only other documents hold have a count of 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
-            hashes, tokens, _ = word_tokens(texts)
-            counts = np.bincount(tokens, minlength=len(hashes))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], names=["word", "count"])
-
-    docs.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")).write.parquet(
-        f"{folder}/words")
-    words = docs.sparkSession.read.parquet(f"{folder}/words")
-    tokens, distinct, once, twice = words.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"), F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)).first()
-    common = words.where(F.col("count") >= COMMON_SHARE * tokens).toArrow().sort_by("word")
-    vocabulary = Vocabulary(tokens, distinct, common["word"].to_numpy(), common["count"].to_numpy())
-    vocabulary.discount = min(0.95, max(0.05, once / (once + 2 * twice))) if once else DISCOUNT
-    return words, vocabulary
-
-
-def _dishes(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Words, tokens, owners, and per token its dish and the preceding one.
-    An end comes before each text."""
-    hashes, tokens, of = word_tokens(texts)
-    place = vocabulary.find(hashes)
-    dish = vocabulary.dish_of[place][tokens]
-    before = np.concatenate([[vocabulary.end_dish], dish[:-1]])
-    before[np.flatnonzero(np.r_[True, of[1:] != of[:-1]])] = vocabulary.end_dish
-    return hashes, place, tokens, of, dish, before
-
-
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each dish follows each other dish, as a square table."""
-    size = len(vocabulary.dishes) + 1
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size * size, np.int64)
-        for _, texts in text_slices(batches):
-            *_, dish, before = _dishes(shared.value, texts)
-            total += np.bincount(before * size + dish, minlength=size * size)
-        pairs = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], names=["pair", "count"])
+        for batch, texts in text_slices(batches):
+            before, words, of = _text_pairs(texts)
+            order, at = _grouped(words, before)
+            if len(at):
+                learn = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)[of]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(before[order][at]), pa.array(words[order][at]), pa.array(np.add.reduceat(learn[order], at))],
+                    names=["before", "word", "count"])
 
-    found = docs.mapInArrow(count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros(size * size)
-    table[found["pair"].to_numpy()] = found["count"].to_numpy()
-    return table.reshape(size, size)
+    return docs.select("learn", "text").mapInArrow(count, "before long, word long, count long").groupBy("before", "word").agg(
+        F.sum("count").alias("count"))
 
 
 def _seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -147,22 +99,87 @@ def _seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-def sample_restaurants(pairs: np.ndarray) -> np.ndarray:
-    """Averaged probability of each dish (column) after each other (row)."""
-    size, rng = len(pairs), np.random.default_rng(13)
-    tables, total = (pairs > 0).astype(float), np.zeros_like(pairs)
-    customers = pairs.sum(axis=1, keepdims=True)
-    top_tables = (tables.sum(axis=0) > 0).astype(float)
-    for sweep in range(BURN_IN + SAMPLES):
+def _seated(rows: DataFrame, sweep: int) -> DataFrame:
+    """``rows`` with ``tables`` for their ``customers``, in place of ``new``,
+    the weight of opening one."""
+
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            customers, new, words = (batch.column(name).to_numpy() for name in ("customers", "new", "word"))
+            rng = np.random.default_rng([sweep, xxhash.xxh3_64_intdigest(words.tobytes())])
+            tables = _seat(customers, new, rng)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tables) if name == "new" else batch.column(name) for name in batch.schema.names],
+                names=["tables" if name == "new" else name for name in batch.schema.names])
+
+    kinds = [f"{'tables' if f.name == 'new' else f.name} {f.dataType.simpleString()}" for f in rows.schema]
+    return rows.mapInArrow(seat, ", ".join(kinds))
+
+
+def _total(rows: DataFrame, column: str) -> float:
+    return float(rows.agg(F.sum(column)).first()[0] or 0)
+
+
+def _drop(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def sample_restaurants(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``before``, ``word``, ``count``) with ``seen``, the count of
+    the word after all others, and ``chance``, its averaged probability after
+    this one.  Words never seen are one event.
+
+    A pair seen once always has one table, so only the others are seated anew.
+    """
+    spark = pairs.sparkSession
+    folder = new_run_dir(spark, "restaurants")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    count, single = F.col("count"), F.count_if(F.col("count") == 1).cast("double").alias("single")
+    words = kept(pairs.groupBy("word").agg(F.sum(count).alias("seen"), single).where("seen > 0"), "words")
+    contexts = kept(pairs.groupBy("before").agg(F.sum(count).alias("guests"), single), "contexts")
+    size, singles = words.count() + 1, _total(words, "single")
+    seats = kept(pairs.where("count > 1").select(
+        "before", "word", count.cast("double").alias("customers"), F.lit(0.0).alias("total"), F.lit(1.0).alias("tables")), "seats")
+    parent = words.select("word", "single", F.lit(0.0).alias("mean"))
+    # Without any words to seat, all is left to those never seen.
+    top, floors = size - 1.0, float(size == 1)
+    for sweep in range(BURN_IN + SAMPLES if size > 1 else 0):
+        share = 1 / SAMPLES if sweep >= BURN_IN else 0.0
         # Tables of the context restaurants are the parent's customers.
-        sent = tables.sum(axis=0)
-        top_tables = _seat(sent, (STRENGTH + DISCOUNT * top_tables.sum()) / size, rng)
-        parent = (sent - DISCOUNT * top_tables + (STRENGTH + DISCOUNT * top_tables.sum()) / size) / (STRENGTH + sent.sum())
-        opening = (STRENGTH + DISCOUNT * tables.sum(axis=1, keepdims=True)) * parent
-        if sweep >= BURN_IN:
-            total += (pairs - DISCOUNT * tables + opening) / (STRENGTH + customers)
-        tables = _seat(pairs, opening, rng)
-    return total / SAMPLES
+        sent = STRENGTH + singles + _total(seats, "tables")
+        arrived = parent.join(seats.groupBy("word").agg(F.sum("tables").alias("more")), "word", "left").select(
+            "word", "single", "mean", (F.col("single") + F.coalesce("more", F.lit(0.0))).alias("customers"),
+            F.lit((STRENGTH + DISCOUNT * top) / size).alias("new"))
+        own = (F.col("customers") - DISCOUNT * F.col("tables")) / sent
+        parent = kept(_seated(arrived, sweep).select(
+            "word", "single", "tables", own.alias("own"), (F.col("mean") + share * own).alias("mean")), f"parent{sweep}")
+        top = _total(parent, "tables")
+        floor = (STRENGTH + DISCOUNT * top) / size / sent
+        floors += share * floor
+        opening = contexts.join(seats.groupBy("before").agg(F.sum("tables").alias("more")), "before").select(
+            "before", (STRENGTH + DISCOUNT * (F.col("single") + F.col("more"))).alias("opening"))
+        seats = kept(_seated(seats.join(parent.select("word", "own"), "word").join(opening, "before").select(
+            "before", "word", "customers", (F.col("total") + share * F.col("tables")).alias("total"),
+            (F.col("opening") * (F.col("own") + floor)).alias("new")), sweep), f"seats{sweep}")
+        parent = parent.select("word", "single", "mean")
+        if sweep:
+            _drop(spark, f"{folder}/parent{sweep - 1}")
+            _drop(spark, f"{folder}/seats{sweep - 1}")
+
+    tables = pairs.where("count < 2").select("before", "word", count.cast("double").alias("customers"), count.cast("double").alias("total"))
+    tables = tables.unionByName(seats.select("before", "word", "customers", "total"))
+    opening = contexts.join(seats.groupBy("before").agg(F.sum("total").alias("more")), "before", "left").select(
+        "before", "guests", (STRENGTH + DISCOUNT * (F.col("single") + F.coalesce("more", F.lit(0.0)))).alias("opening"))
+    of_word = words.select("word", "seen").join(parent.select("word", "mean"), "word")
+    chance = (F.col("customers") - DISCOUNT * F.col("total") + F.col("opening") * (F.coalesce("mean", F.lit(0.0)) + floors)) / (
+        STRENGTH + F.col("guests"))
+    return tables.join(of_word, "word", "left").join(opening, "before").select(
+        "before", "word", F.col("customers").cast("long").alias("count"), F.coalesce("seen", F.lit(0)).alias("seen"), chance.alias("chance"))
 
 
 def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -180,49 +197,28 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     folder = new_run_dir(spark, "language_model")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    train = rows.where(~F.coalesce(held_out("id", folds, fold), F.lit(False)))
-    words, vocabulary = count_words(train, folder)
-    chances = np.log10(sample_restaurants(count_pairs(train, vocabulary)))
-    shared = spark.sparkContext.broadcast((vocabulary, chances))
-
-    n = vocabulary
-    base_total = float(np.log10(n.tokens + 0.5 * (n.words + 1)))
-    rare_total = float(np.log10(STRENGTH + n.rare_tokens))
-    unseen = float(np.log10(STRENGTH + n.discount * n.rare_words)) - rare_total
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, chances = shared.value
-        counts = np.append(vocabulary.counts, 1)
-        base = np.log10(counts + 0.5) - base_total
-        among_rare = np.where(vocabulary.dish_of == len(vocabulary.dishes), np.log10(counts - vocabulary.discount) - rare_total, 0)
+    learn = F.when(F.coalesce(held_out("id", folds, fold), F.lit(False)), 0).otherwise(1)
+    count_pairs(rows.select(learn.alias("learn"), "text")).write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    tokens = int(_total(pairs, "count"))
+    known = pairs.where("count > 0").select("word").distinct().count()
+    base_total = float(np.log10(tokens + 0.5 * (known + 1)))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            hashes, place, tokens, of, dish, before = _dishes(vocabulary, texts)
-            known, at = (place < len(vocabulary.hashes))[tokens], place[tokens]
-            add = lambda values: np.bincount(of, values, minlength=len(texts))
-            sums = [add(known), add(known * base[at]), add(chances[before, dish] + known * among_rare[at])]
-            pairs, times = np.unique(of[~known] * len(hashes) + tokens[~known], return_counts=True)
-            owner, blank = pa.array(pairs // len(hashes)), np.zeros(len(pairs))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.nulls(len(texts), pa.int64()), pa.array(np.bincount(of, minlength=len(texts))),
-                 pa.array(sums[0].astype(np.int64)), *map(pa.array, sums[1:])], names=names)
+            before, words, of = _text_pairs(texts)
+            order, at = _grouped(words, before, of)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(owner), pa.array(hashes[pairs % len(hashes)]), pa.array(times),
-                 pa.array(blank.astype(np.int64)), pa.array(blank), pa.array(blank)], names=names)
-
-    names = ["id", "word", "n", "known", "base", "score"]
-    # One row per document, and one for each of its words whose count is still to be looked up.
-    parts = rows.mapInArrow(score, f"id {kind}, word long, n long, known long, base double, score double")
-    parts = parts.withColumn("key", F.coalesce("word", F.xxhash64("id")))
-    looked_up = parts.join(words.select(F.col("word").alias("key"), "count"), "key", "left")
-    is_word, seen = F.col("word").isNotNull(), F.col("count").isNotNull()
-    count = F.coalesce("count", F.lit(0))
-    rare = F.when(seen, F.log10(count - n.discount) - rare_total).otherwise(unseen)
-    totals = looked_up.select(
-        "id", F.when(is_word, 0).otherwise(F.col("n")).alias("n_tokens"),
-        F.when(is_word & seen, F.col("n")).otherwise(F.col("known")).alias("n_known"),
-        F.when(is_word, F.col("n") * (F.log10(count + 0.5) - base_total)).otherwise(F.col("base")).alias("base_score"),
-        F.when(is_word, F.col("n") * rare).otherwise(F.col("score")).alias("score"),
-    ).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
+                [batch.column(0).take(pa.array(of[order][at])), pa.array(before[order][at]), pa.array(words[order][at]),
+                 pa.array(np.diff(np.append(at, len(order))))], names=["id", "before", "word", "n"])
+
+    chances = sample_restaurants(pairs).select(
+        "before", "word", (F.col("seen") > 0).cast("long").alias("known"),
+        (F.log10(F.col("seen") + 0.5) - base_total).alias("base"), F.log10("chance").alias("chance"))
+    found = rows.mapInArrow(split, f"id {kind}, before long, word long, n long").join(chances, ["before", "word"])
+    totals = found.groupBy("id").agg(
+        F.sum("n").alias("n_tokens"), F.sum(F.col("n") * F.col("known")).alias("n_known"),
+        F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(F.col("n") * F.col("chance")).alias("score"))
     return totals.select(
         F.col("id").alias(id_col), F.coalesce(held_out("id", folds, fold), F.lit(False)).alias("held_out"),
-        "n_tokens", "n_known", F.lit(n.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+        "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -50,13 +50,29 @@ def test_context_makes_held_out_texts_likelier(scored):
     assert all(r.score < 0 for r in held)
 
 
-def test_probabilities_add_up():
-    pairs = np.array([[0, 5, 100000, 1], [3, 0, 0, 0], [0, 0, 0, 0], [10, 10, 10, 10.0]])
-    chances = lm.sample_restaurants(pairs)
+def test_probabilities_add_up(spark):
+    # The last word is never seen.
+    pairs = np.array([[0, 5, 100000, 1, 0], [3, 0, 0, 0, 0], [0, 0, 0, 0, 0], [10, 10, 10, 10, 0]])
+    rows = [(i, j, int(n)) for (i, j), n in np.ndenumerate(pairs)]
+    chances = np.zeros(pairs.shape)
+    for r in lm.sample_restaurants(spark.createDataFrame(rows, "before long, word long, count long")).collect():
+        chances[r.before, r.word] = r.chance
     assert np.allclose(chances.sum(axis=1), 1) and (chances > 0).all()
     assert chances[0].argmax() == 2 and chances[2].max() < chances[0].max()
 
 
+def test_rare_words_learn_what_follows_them(spark):
+    rng = random.Random(5)
+    texts = [f"first{i} second{i}" for i in range(3000) for _ in range(3)]
+    rng.shuffle(texts)
+    split = [" ".join(f"{word}{rng.randrange(3000)}" for word in ("first", "second")) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts + split)), "doc_id long, text string")
+    found = [r for r in lm.score_corpus(docs).collect() if r.held_out and r.n_known == 3]
+    mean = lambda rows: sum(r.score for r in rows) / len(rows)
+    paired, others = ([r for r in found if (r.doc_id < len(texts)) is kind] for kind in (True, False))
+    assert mean(paired) > mean(others) + 2
+
+
 def test_no_documents_or_none_to_learn_from(spark):
     docs = spark.createDataFrame([(i, "some words") for i in range(40) if zlib.crc32(str(i).encode()) % 5 == 1], "doc_id long, text string")
     rows = lm.score_corpus(docs).collect()
