@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.arrow_text import text_slices
+from rivulet.session import new_run_dir
 
 LEAF_CHARS = 8192
 SPREAD_CHARS = 1 << 20
@@ -120,9 +122,9 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     """``id`` and ``tokens`` (an array of ids) of every text.
 
     ``path`` names the vocabulary file, which every executor must have.  Null
-    and empty texts have no tokens.  Repeated rows are each returned if their
-    text has at most ``spread_chars`` characters and once beyond that; other
-    columns are ignored.
+    and empty texts have no tokens.  Repeated rows are each returned; other
+    columns are ignored.  Texts of over ``spread_chars`` characters are encoded
+    in pieces by several tasks.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -138,19 +140,19 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         tokenizer = load(path)
         for batch, texts in text_slices(batches):
             for name, text in zip(batch.column(0), texts.to_pylist()):
-                start = piece = 0
+                start, piece, row = 0, 0, uuid.uuid4().hex
                 while start < len(text):
                     end = tokenizer.cut_near(text, start + spread_chars) if len(text) - start > spread_chars else len(text)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([name.as_py()], name.type), pa.array([piece], pa.int32()), pa.array([text[start:end]])],
-                        names=["id", "piece", "text"])
+                        [pa.array([row]), pa.array([name.as_py()], name.type), pa.array([piece], pa.int32()), pa.array([text[start:end]])],
+                        names=["row", "id", "piece", "text"])
                     start, piece = end, piece + 1
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(path)
         for batch, texts in text_slices(batches):
             ids = _id_lists([tokenizer.encode(t) for t in texts.to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids], names=["id", "piece", "tokens"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], ids], names=["row", "id", "piece", "tokens"])
 
     def join(key: tuple, pieces: pa.Table) -> pa.Table:
         tokenizer = load(path)
@@ -158,11 +160,14 @@ def encode_texts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         each = [found[i].values.to_numpy(zero_copy_only=False) for i in sorted(found)]
         while len(each) > 1:
             each = [tokenizer.join(*each[i:i + 2]) if i + 1 < len(each) else each[i] for i in range(0, len(each), 2)]
-        return pa.table({"id": pa.array([key[0].as_py()], key[0].type), "tokens": _id_lists(each)})
+        return pa.table({"id": pieces["id"].slice(0, 1), "tokens": _id_lists(each)})
 
     short = rows.where(~is_long).mapInArrow(encode, f"id {kind}, tokens array<int>")
-    pieces = rows.where(is_long).mapInArrow(cut, f"id {kind}, piece int, text string").repartition("id", "piece")
-    long = pieces.mapInArrow(encode_pieces, f"id {kind}, piece int, tokens array<int>").groupBy("id").applyInArrow(
+    # Ids may repeat, so each row gets a key of its own; once written, a task that runs again finds the same.
+    folder = new_run_dir(docs.sparkSession, "long_texts")
+    rows.where(is_long).mapInArrow(cut, f"row string, id {kind}, piece int, text string").write.parquet(folder)
+    pieces = docs.sparkSession.read.parquet(folder).repartition("row", "piece")
+    long = pieces.mapInArrow(encode_pieces, f"row string, id {kind}, piece int, tokens array<int>").groupBy("row").applyInArrow(
         join, f"id {kind}, tokens array<int>")
     return short.unionByName(long).withColumnRenamed("id", id_col)
 
