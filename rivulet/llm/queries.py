@@ -14,11 +14,16 @@ from rivulet.llm.mixing import mix_sources
 from rivulet.llm.near_dedup import near_duplicates
 from rivulet.llm.quality import score_quality, train_quality
 from rivulet.llm.repeats import remove_repeats
+from rivulet.llm.token_files import read_token_files, write_token_files
 from rivulet.llm.top_k import exact_top_k, scaled_vector
 from rivulet.llm.toxicity import score_toxicity, train_toxicity
+from rivulet.llm.whitening import grid_vector, whiten
+from rivulet.session import new_run_dir
 from rivulet.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD_VOCABULARY = "word_bpe_49k.json"
+END_OF_TEXT = 2
 QUERY_EVERY = 100
 # The large crawl is one domain, the smaller sources the other.
 DOMAINS = {"src0": "crawl"}
@@ -26,9 +31,9 @@ MIX_WEIGHTS = {"domain": {"crawl": 1.0, "curated": 3.0}, "lang": {"en": 4.0, "de
 MIX_SHARE = 0.9
 
 
-def vocabulary_path() -> str:
-    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+def vocabulary_path(name: str = VOCABULARY) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def exact_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
@@ -95,3 +100,28 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     return remove_repeats(read_table(spark, base, "documents")).select(
         "doc_id", "n_bytes", length.cast("long").alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Up to 32 whitened components of every embedding, one row each.
+
+    ``deviation`` is null where the exact number needs more than 64 bits.
+    """
+    vectors = read_table(spark, base, "embeddings").select(
+        F.col("vec_id").alias("id"), grid_vector(F.col("embedding"), scale=64, offset=1_000_000).alias("x"))
+    rows, fit, error = whiten(vectors, components=32)
+    explained = F.array(*[F.lit(float(x)) for x in fit.explained]).cast("array<double>")
+    each = rows.select("id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        F.col("id").alias("vec_id"), (F.col("place") + 1).alias("component"), F.lit(fit.rows).cast("long").alias("n"), "deviation",
+        "whitened", F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def token_file_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Where each document's token ids lie in the files written for training,
+    with their checksum, as read back from the files."""
+    folder = new_run_dir(spark, "token_files")
+    docs = read_table(spark, base, "documents")
+    write_token_files(docs, vocabulary_path(WORD_VOCABULARY), folder, end_id=END_OF_TEXT)
+    return read_token_files(spark, folder, docs.schema["doc_id"].dataType.simpleString(), with_tokens=False).withColumnRenamed(
+        "id", "doc_id")
