@@ -36,94 +36,106 @@ from rivulet.llm.arrow_text import text_slices
 from rivulet.llm.simple8b import BLOCK, pack, unpack
 
 MAGIC = b"TOKENS8B"
-FILE_BYTES = 64 << 20
+# Distinct pieces of text whose ids a process remembers, and pieces encoded by one call.
+REMEMBERED = 1 << 19
+TOGETHER = 1000
+# A letter that stays one in lower case, and a punctuation mark that is no part of a special token.
+MARK_AFTER_LETTER = r"([A-Z\p{Ll}])([!-&(-;=?@\[-`{}~])"
 # Ids that a reader holds at a time, but for longer documents.
 READ_IDS = 1 << 20
 
-_loaded: dict[str, Tokenizer] = {}
+class PieceEncoder:
+    """Encodes texts with each distinct piece of text encoded once.
 
+    For tokenizers that drop white space, never join what it parts, and part
+    letters from the punctuation marks after them.
+    """
 
-def _tokenizer(path: str) -> Tokenizer:
-    """The tokenizer of a file, read once per process.  Spark runs one task per
-    core, so the library is kept from starting threads of its own."""
+    def __init__(self, tokenizer: Tokenizer, remembered: int = REMEMBERED):
+        self.tokenizer, self.remembered = tokenizer, remembered
+        self._forget()
+
+    def _forget(self) -> None:
+        self.places: dict[str, int] = {}
+        self.ids, self.ends = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+
+    def _encode_together(self, pieces: list[str]) -> None:
+        """Encode pieces as the lines of one text; offsets tell whose each id is."""
+        found = self.tokenizer.encode("\n".join(pieces), add_special_tokens=False)
+        starts = np.cumsum([0, *(len(p) + 1 for p in pieces)])
+        at = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        self.ids.append(np.array(found.ids, np.int64))
+        self.ends.append(self.ends[-1][-1] + np.searchsorted(at, starts[1:]))
+
+    def _places_of(self, pieces: list[str]) -> np.ndarray:
+        if len(self.places) > self.remembered:
+            self._forget()
+        new = [p for p in pieces if p not in self.places]
+        self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        for first in range(0, len(new), TOGETHER):
+            self._encode_together(new[first:first + TOGETHER])
+        return np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each text has."""
+        pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, MARK_AFTER_LETTER, r"\1 \2"))
+        coded = pieces.flatten().dictionary_encode()
+        places = self._places_of(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        known, known_ends = np.concatenate(self.ids), np.concatenate(self.ends)
+        self.ids, self.ends = [known], [known_ends]
+        taken = known_ends[places + 1] - known_ends[places]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        ids = known[np.repeat(known_ends[places] - ends[:-1], taken) + np.arange(ends[-1])]
+        return ids, np.diff(ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()])
+
+
+_loaded: dict[str, PieceEncoder] = {}
+
+
+def _encoder(path: str) -> PieceEncoder:
+    """The encoder of a tokenizer file, kept by each process from task to task.
+    Spark runs one task per core, so the library is kept from starting threads."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     if path not in _loaded:
-        _loaded[path] = Tokenizer.from_file(path)
-        _loaded[path].no_truncation()
-        _loaded[path].no_padding()
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        _loaded[path] = PieceEncoder(tokenizer)
     return _loaded[path]
 
 
-def encode_by_word(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, one after another, and how many each text has.
-
-    For tokenizers that drop white space and never join what it parts: each
-    distinct piece between white space is encoded once.
-    """
-    pieces = pc.ascii_split_whitespace(texts)
-    coded = pieces.flatten().dictionary_encode()
-    found = [e.ids for e in tokenizer.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    distinct = np.fromiter((i for ids in found for i in ids), np.int64, int(sizes.sum()))
-    codes = coded.indices.to_numpy(zero_copy_only=False)
-    taken = sizes[codes]
-    ends = np.cumsum(taken)
-    shift = (np.cumsum(sizes) - sizes)[codes] - (ends - taken)
-    ids = distinct[np.repeat(shift, taken) + np.arange(ends[-1] if len(ends) else 0)]
-    before = np.concatenate([[0], ends])[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
-    return ids, np.diff(before)
-
-
-def _packed_texts(docs: DataFrame, path: str, end_id: int | None) -> DataFrame:
-    kind = docs.schema["id"].dataType.simpleString()
-    names = ["id", "n_tokens", "words", "blocks"]
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(path)
-        for batch, texts in text_slices(batches):
-            ids, lengths = encode_by_word(texts, tokenizer)
-            if end_id is not None:
-                ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-            words, sizes = pack(ids, lengths)
-            block_ends = np.concatenate([[0], np.cumsum(-(-lengths // BLOCK))])
-            word_ends = np.concatenate([[0], np.cumsum(sizes)])[block_ends]
-            cut = lambda x, ends: pa.array([x[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(lengths), cut(words, word_ends), cut(sizes, block_ends)], names=names)
-
-    return docs.mapInArrow(encode, f"id {kind}, n_tokens long, words binary, blocks binary")
-
-
 def write_token_files(docs: DataFrame, path: str, folder: str, end_id: int | None = None, id_col: str = "doc_id",
-                      text_col: str = "text", file_bytes: int = FILE_BYTES) -> None:
-    """Encode every text and write the ids to files of about ``file_bytes``.
+                      text_col: str = "text", files: int | None = None) -> None:
+    """Encode every text and write the ids to files under ``folder``.
 
     ``path`` names a file of the tokenizers library, which every executor must
-    have, for a tokenizer that drops white space; special tokens written in a
-    text are read as such.  ``end_id`` is added to each document.  ``folder``
-    must be new and reachable from every executor.  Null texts count as empty;
-    documents that share an id, or have none, follow one another as separate
-    documents, those without an id first; other columns are ignored.
+    have, for a tokenizer of the kind that ``PieceEncoder`` describes; special tokens
+    written in a text are read as such.  ``end_id`` is added to each document.  ``folder``
+    must be new and reachable from every executor.  Each task writes one file;
+    ``files`` sets their number, which is left to Spark otherwise.
+
+    Null texts count as empty; documents that share an id, or have none, follow
+    one another as separate documents, those without an id first; other columns
+    are ignored.
     """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    _packed_texts(rows, path, end_id).withColumn("place", F.monotonically_increasing_id()).write.parquet(f"{folder}/packed")
-    packed = spark.read.parquet(f"{folder}/packed")
-    size = packed.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("place"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, written, offsets, index = TaskContext.get().partitionId(), 0, [], []
+        encoder, written, offsets, index = _encoder(path), 0, [], []
+        part = TaskContext.get().partitionId()
         store, root = FileSystem.from_uri(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens"
         store.create_dir(f"{root}/files")
         with store.open_output_stream(f"{root}/files/{name}") as file:
-            for batch in batches:
-                for words, blocks in zip(batch.column(2), batch.column(3)):
-                    file.write(words.as_buffer())
-                    sizes = np.frombuffer(blocks.as_buffer(), np.int64)
-                    offsets.append(written + np.cumsum(sizes) - sizes)
-                    written += int(sizes.sum())
-                index.append(batch.select([0, 1]))
+            for batch, texts in text_slices(batches):
+                ids, lengths = encoder.encode(texts)
+                if end_id is not None:
+                    ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                words, sizes = pack(ids, lengths)
+                file.write(words.tobytes())
+                offsets.append(written + np.cumsum(sizes) - sizes)
+                written += len(words)
+                index.append(pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths)], names=["id", "n_tokens"]))
             if not index:
                 return
             documents = pa.BufferOutputStream()
@@ -136,9 +148,8 @@ def write_token_files(docs: DataFrame, path: str, folder: str, end_id: int | Non
         tokens = sum(pc.sum(batch.column(1)).as_py() for batch in index)
         yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([name]), pa.array([tokens])], names=["part", "name", "n_tokens"])
 
-    ordered = packed.repartitionByRange(1 + size // file_bytes, "id", "place").sortWithinPartitions("id", "place")
-    ordered.select("id", "n_tokens", "words", "blocks").mapInArrow(write, "part long, name string, n_tokens long").write.parquet(
-        f"{folder}/index")
+    ordered = rows.repartitionByRange(*[files] * (files is not None), "id", "place").sortWithinPartitions("id", "place")
+    ordered.select("id", "text").mapInArrow(write, "part long, name string, n_tokens long").write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str, id_type: str = "long", with_tokens: bool = True) -> DataFrame:

@@ -6,19 +6,21 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from rivulet.llm.simple8b import BLOCK, pack, unpack
-from rivulet.llm.token_files import read_token_files, write_token_files
+from rivulet.llm.token_files import PieceEncoder, read_token_files, write_token_files
 from rivulet.session import new_run_dir
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 # Made up to hold special tokens, odd white space, combining marks and long words.
 TEXTS = ["", None, " ", "The cat's hat, 2024!", "<|endoftext|>a<|startoftext|> <|endoftext|", "é ́x y z",
-         "a\tb\nc\x0bd\x0ce\rf\x1cg\x85h", "ΟΔΟΣ İstanbul ǅ ﬁ 漢字 🙂", "x" * 5000, "don't  can't " * 3000, "0" * 300 + " 1"]
+         "a\tb\nc\x0bd\x0ce\rf\x1cg\x85h", "ΟΔΟΣ İstanbul ǅ ﬁ 漢字 🙂", "x" * 5000, "don't  can't " * 3000, "0" * 300 + " 1",
+         "e.'s we'll.'re h\u0331. İ; x='s <|startoftext|>. a<b>c|d '''s *a* ☺. ​."]
 
 
 @settings(max_examples=60, deadline=None)
@@ -40,6 +42,14 @@ def test_any_block_reads_alone():
     assert len(words) * 8 < 3 * len(numbers)
 
 
+def test_forgotten_pieces_are_encoded_again():
+    tokenizer = Tokenizer.from_file(PATH)
+    encoder = PieceEncoder(tokenizer, remembered=2)
+    for text in ["one two three", "three two one", "", "one four"]:
+        ids, lengths = encoder.encode(pa.array([text, text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids * 2 and lengths.tolist() == [len(ids) // 2] * 2
+
+
 def _write(spark, rows, **options):
     folder = new_run_dir(spark, "test_token_files")
     docs = spark.createDataFrame(rows, "doc_id long, text string, tokens string, start int").repartition(3)
@@ -47,10 +57,10 @@ def _write(spark, rows, **options):
     return folder
 
 
-@pytest.mark.parametrize("file_bytes", [64, 1 << 20])
-def test_files_hold_the_ids_of_whole_texts(spark, file_bytes):
+@pytest.mark.parametrize("files", [None, 1, 9])
+def test_files_hold_the_ids_of_whole_texts(spark, files):
     rows = [(i * 7 % 50 - 3, text, "extra", 1) for i, text in enumerate(TEXTS * 2)]
-    folder = _write(spark, rows, end_id=2, file_bytes=file_bytes)
+    folder = _write(spark, rows, end_id=2, files=files)
     found = sorted(read_token_files(spark, folder).collect(), key=lambda r: r["start"])
     tokenizer = Tokenizer.from_file(PATH)
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids + [2] for _, text, _, _ in sorted(rows, key=lambda r: r[0])]
