@@ -1,64 +1,83 @@
-"""JSON decoding into string fields, and JSON-type inspection via variants."""
+"""JSON text: whole values, numbers as they were written, and JSON types."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-CORRUPT_FIELD = "_corrupt_record"
-
 
 END_MARK = "end of text"
-# How Spark writes a large or small JSON number that is read as text.
-_SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+\z"
+# Numbers with a larger exponent stay as they were written.
+LONGEST_EXPONENT = 1000
 
 
-def single_value(text: Column) -> Column:
-    """A variant array of the text's JSON value and an end mark, or null when
-    the text is not exactly one JSON value.
+def marked_text(text: Column) -> Column:
+    """The text as first element of a JSON array that ends with a mark.
 
     A parser stops after the first value; with a mark behind the text, what
-    follows that value would stand before the mark.  An object that repeats
-    a key has no single meaning and is not accepted.
+    follows that value would stand before the mark.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    whole = (F.try_variant_get(marked, "$[1]", "string") == END_MARK) & F.try_variant_get(marked, "$[2]", "variant").isNull()
-    return F.when(whole, marked)
+    return F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
 
 
-def json_text_fields(text: Column, fields: Sequence[str]) -> Column:
-    """Parse JSON text into a struct of string fields plus a corrupt marker.
+def is_whole(marked: Column) -> Column:
+    """Whether the variant of a ``marked_text`` holds exactly one value.  An
+    object that repeats a key has no single meaning and does not parse."""
+    return (F.try_variant_get(marked, "$[1]", "string") == END_MARK) & F.try_variant_get(marked, "$[2]", "variant").isNull()
 
-    Keys match case-sensitively; absent keys and JSON null give null; other
-    keys are ignored.  Text that is not exactly one JSON object (arrays,
-    scalars, ``null``, cut-off input, anything after the object) sets the
-    ``_corrupt_record`` field; null text gives a null struct.  Read fields
-    with ``json_field_text``.
-    """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(CORRUPT_FIELD, T.StringType())]
-    )
-    return F.from_json(
-        F.when(text.isNull() | single_value(text).isNotNull(), text).otherwise(F.lit("[]")), schema,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD},
-    )
+
+def single_value(text: Column) -> Column:
+    """The variant of a ``marked_text``, or null when the text is not exactly
+    one JSON value."""
+    marked = F.try_parse_json(marked_text(text))
+    return F.when(is_whole(marked), marked)
+
+
+def _number_pattern(field: str) -> str:
+    return f'(?<!\\\\)"{re.escape(field)}"' + r"[ \t\r\n]*:[ \t\r\n]*(-?[0-9][0-9.eE+-]*)"
 
 
-def json_field_text(text: Column, parsed: Column, field: str) -> Column:
-    """A field of ``json_text_fields``; a JSON number gives plain decimal text."""
-    value = parsed[field]
-    is_number = value.rlike(_SCIENTIFIC) & ~F.contains(text, F.concat(F.lit('"'), value, F.lit('"')))
-    plain = F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+\z", "$1")
-    return F.when(is_number, F.coalesce(plain, value)).otherwise(value)
+def written_as_integer(source: Column, field: str, value: Column) -> Column:
+    """Whether the JSON ``source`` holds the number ``value`` under ``field``
+    without fraction and exponent, whatever its size."""
+    number = F.try_variant_get(value, "$", "double")
+    found = F.regexp_extract_all(source, F.lit(_number_pattern(field)), F.lit(1))
+    whole = F.exists(found, lambda n: n.rlike(r"^-?[0-9]+\z") & (n.try_cast("double") == number))
+    return F.coalesce((variant_type(value) != "STRING") & whole, F.lit(False))
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when ``json_text_fields`` saw exactly a JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull(), F.lit(False))
+def number_as_written(source: Column, field: str, value: Column) -> Column:
+    """The number under ``field`` in the JSON ``source`` as plain decimal text,
+    or null when ``value``, the field's text as parsed, is not a number there.
+
+    A parsed number may have lost digits; zeros that end a fraction are left
+    out, but for the first place.  A text without escapes
+    stands between quotes in the source, so only other values are looked up.
+    """
+    quoted = value.isNull() | F.contains(source, F.concat(F.lit('"'), value, F.lit('"')))
+    pattern = _number_pattern(field)
+    first, parsed = F.regexp_extract(source, pattern, 1), value.try_cast("double")
+    # An object within may hold the same key, and few numbers have an exponent.
+    same = F.filter(F.regexp_extract_all(source, F.lit(pattern), F.lit(1)), lambda n: n.try_cast("double") == parsed)
+    number = F.when((first.try_cast("double") == parsed) & ~F.contains(F.lower(first), F.lit("e")), first).otherwise(
+        F.get(F.transform(same, plain_number), F.lit(0)))
+    return F.when(~quoted & (first != ""), F.regexp_replace(number, r"(\.[0-9]+?)0+\z", "$1"))
+
+
+def plain_number(number: Column) -> Column:
+    """A JSON number as plain decimal text, its exponent written out."""
+    exponent = F.regexp_extract(number, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int")
+    digits = F.regexp_replace(number, r"[eE].*|[-.]", "")
+    point = F.char_length(F.regexp_extract(number, r"^-?([0-9]+)", 1)) + exponent
+    padded = F.when(point < 1, F.concat(F.repeat(F.lit("0"), 1 - point), digits)).otherwise(
+        F.rpad(digits, F.greatest(point, F.char_length(digits)), "0"))
+    whole = F.greatest(point, F.lit(1))
+    rest = F.substring(padded, whole + 1, F.lit(2**31 - 1))
+    moved = F.concat(
+        F.when(F.startswith(number, F.lit("-")), "-").otherwise(""),
+        F.regexp_replace(F.substring(padded, F.lit(1), whole), "^0+(?=[0-9])", ""), F.when(rest != "", F.concat(F.lit("."), rest)).otherwise(""))
+    return F.when(F.abs(exponent) <= LONGEST_EXPONENT, moved).otherwise(number)
 
 
 def strip_document(text: Column) -> Column:
@@ -72,10 +91,14 @@ def variant_type(v: Column) -> Column:
     return F.regexp_extract(F.schema_of_variant(v), "^([A-Z_]+)", 1)
 
 
+def variant_path(key: str) -> str:
+    """The step to ``key`` in the path of a variant."""
+    return "." + key if key.isidentifier() else "['" + key.replace("'", "\\'") + "']"
+
+
 def variant_field(v: Column, key: str) -> Column:
     """The value under ``key`` of a variant object (SQL null when absent)."""
-    path = "$." + key if key.isidentifier() else "$['" + key.replace("'", "\\'") + "']"
-    return F.try_variant_get(v, path, "variant")
+    return F.try_variant_get(v, "$" + variant_path(key), "variant")
 
 
 def json_members(v: Column) -> Column:
@@ -88,20 +111,10 @@ def is_json_string(field: Column) -> Column:
     return variant_type(field) == "STRING"
 
 
-def is_json_null(field: Column) -> Column:
-    """True when the key is absent or holds JSON null."""
-    return field.isNull() | F.is_variant_null(field)
-
-
-def is_json_integer(field: Column, written: Column) -> Column:
-    """A JSON number without fraction or exponent, of any size.  ``written``
-    is the field's text, which tells 7.0 from 7."""
-    return ~is_json_string(field) & F.coalesce(written.rlike(r"^-?[0-9]+\z"), F.lit(False))
-
-
-def json_int32(field: Column, written: Column) -> Column:
-    """The value of a JSON integer field if it fits 32 bits, else null."""
-    return F.when(is_json_integer(field, written), written.try_cast("int"))
+def json_int32(field: Column) -> Column:
+    """The value of a JSON number without fraction or exponent that fits 32
+    bits, else null."""
+    return F.when(variant_type(field) == "BIGINT", F.try_variant_get(field, "$", "int"))
 
 
 def parse_document(text: Column) -> Column:

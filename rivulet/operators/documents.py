@@ -6,18 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import (
-    is_json_object,
-    json_field_text,
     json_members,
-    json_text_fields,
-    parse_document,
     strip_document,
     variant_field,
     variant_type,
 )
 from rivulet.functions.payments import PAYMENT_KEYS
 from rivulet.functions.text import glob_to_regex
-from rivulet.operators.once import select_once
+from rivulet.operators.json_fields import decode_json, with_json
 from rivulet.operators.users import users_to_avro
 
 EMPTY = "empty"
@@ -28,8 +24,7 @@ DOCUMENT_TOPIC = "documents"
 def with_document(drops: DataFrame) -> DataFrame:
     """Add ``_text`` (without byte-order mark and surrounding white space)
     and ``_doc`` (its JSON value or null)."""
-    stripped = drops.select("*", strip_document(F.col("content")).alias("_text"))
-    return select_once(stripped, stripped.columns, _doc=parse_document(F.col("_text")))
+    return with_json(drops, strip_document(F.col("content")), drops.columns)
 
 
 def publish_documents(drops: DataFrame) -> DataFrame:
@@ -93,10 +88,7 @@ def payment_documents(drops: DataFrame, folder: str | None = None, glob: str = "
     """Named multi-line payment files as payment records under the wire
     keys; a file that does not parse as an object gives eight nulls."""
     picked = select_files(drops, folder, glob)
-    once = select_once(picked, ["file_path"], _text=strip_document(F.col("content")))
-    parsed = select_once(once, ["file_path", "_text"], _p=json_text_fields(F.col("_text"), PAYMENT_KEYS))
-    obj = is_json_object(F.col("_p"))
-    return parsed.select("file_path", *[F.when(obj, json_field_text(F.col("_text"), F.col("_p"), k)).alias(k) for k in PAYMENT_KEYS])
+    return decode_json(picked, strip_document(F.col("content")), PAYMENT_KEYS, ["file_path"]).select("file_path", *PAYMENT_KEYS)
 
 
 def documents_to_avro(drops: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import is_json_object, json_field_text, json_text_fields
 from rivulet.functions.payments import (
     BUSINESS_NAMES,
     PAYMENT_COLUMNS,
@@ -21,7 +20,8 @@ from rivulet.functions.payments import (
 )
 from rivulet.functions.text import utf8_text
 from rivulet.functions.time import hour_start
-from rivulet.operators.once import select_once
+from rivulet.operators.json_fields import decode_json
+from rivulet.operators.records import rename_columns
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -36,12 +36,7 @@ def decode_payments(envelope: DataFrame, keep: Sequence[str] = ("partition", "of
     null, empty or not a JSON object (then all eight are null).  Empty strings
     stay ''.  The JSON is parsed once per row.
     """
-    text = utf8_text("value")
-    once = select_once(envelope, keep, raw_value=text)
-    parsed = select_once(once, [*keep, "raw_value"], _payload=json_text_fields(F.col("raw_value"), PAYMENT_KEYS))
-    is_object = is_json_object(F.col("_payload"))
-    fields = [F.when(is_object, json_field_text(F.col("raw_value"), F.col("_payload"), k)).alias(BUSINESS_NAMES[k]) for k in PAYMENT_KEYS]
-    return parsed.select(*keep, "raw_value", *fields, is_object.alias("is_object"))
+    return rename_columns(decode_json(envelope, utf8_text("value"), PAYMENT_KEYS, keep, "raw_value"), BUSINESS_NAMES)
 
 
 def reject_reason(decoded: DataFrame) -> Column:

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.avro import PAYMENT_SCHEMA, USER_SCHEMA
+from rivulet.functions.json import strip_document
 from rivulet.operators import documents as D
+from rivulet.operators.schemas import first_fitting_schema
 from rivulet.operators.users import AVRO_TOPIC
-from rivulet.plans.common import JSON_DROPS, publish, publish_valid
+from rivulet.plans.common import JSON_DROPS, land_routed, publish, publish_valid
 from rivulet.sources.tables import read_table
 
 
@@ -34,7 +39,6 @@ def document_payment_routing(spark: SparkSession, base: str) -> DataFrame:
     the file's own text (without byte-order mark and padding), so numbers
     keep the text they were written with.  Columns: file_path, the eight
     business columns and Ledger."""
-    from rivulet.functions.json import strip_document
     from rivulet.operators.payments import route_payments
 
     picked = D.with_document(D.select_files(read_table(spark, base, JSON_DROPS), None, "payment_*.json"))
@@ -49,6 +53,17 @@ def document_avro_publish(spark: SparkSession, base: str) -> DataFrame:
     return publish_valid(D.documents_to_avro(read_table(spark, base, JSON_DROPS)), AVRO_TOPIC, "document_avro_publish")
 
 
+def document_schema_publish(spark: SparkSession, base: str, schemas: Sequence[str] = (USER_SCHEMA, PAYMENT_SCHEMA)) -> DataFrame:
+    """Each JSON file published as a datum of the first record schema that it
+    fits, on the topic named after that schema; files that fit none land as
+    rejects.  Returns all files with ``schema`` and ``value``, null for rejects."""
+    fitted = first_fitting_schema(read_table(spark, base, JSON_DROPS), strip_document(F.col("content")), schemas, ["file_path"])
+    route = F.when(F.col("schema").isNotNull(), "valid").otherwise("rejected")
+    landed = land_routed(fitted.withColumn("route", route), "document_schema_publish")
+    publish(landed.where(F.col("route") == "valid").select(F.col("schema").alias("topic"), "value"), "document_schema_publish")
+    return landed.drop("route")
+
+
 def quiz_questions(spark: SparkSession, base: str) -> DataFrame:
     """The questions of all dropped quiz documents as one table."""
     return D.quiz_questions(read_table(spark, base, JSON_DROPS))

@@ -4,8 +4,9 @@ The odd messages are made up for the test."""
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import is_json_object, json_field_text, json_text_fields, parse_document
+from rivulet.functions.json import parse_document
 from rivulet.functions.payments import plain_amount
+from rivulet.operators.json_fields import decode_json
 from rivulet.operators.users import conform_users, validate_users
 from rivulet.plans import payments, streams
 from rivulet.sinks.writers import merge_new_keys
@@ -14,15 +15,25 @@ NOT_ONE = ['{"a":1} trailing', '{"a":1}{"a":2}', "{'a':1}", '{"a":1}}', '{"a":1,
 
 
 def test_only_one_json_value_is_accepted(spark):
-    rows = spark.createDataFrame([(t,) for t in [*NOT_ONE, ' {"a":1}\n']], "t string")
-    found = rows.select("t", parse_document(F.col("t")).isNotNull().alias("doc"), is_json_object(json_text_fields(F.col("t"), ["a"])).alias("obj"))
-    assert [(r.doc, r.obj) for r in found.collect()] == [(False, False)] * len(NOT_ONE) + [(True, True)]
+    rows = spark.createDataFrame([(t,) for t in [*NOT_ONE, "[1]", "7", "null", None, ' {"a":1}\n']], "t string")
+    docs = {r.t: r.doc for r in rows.select("t", parse_document(F.col("t")).isNotNull().alias("doc")).collect()}
+    assert not any(docs[t] for t in [*NOT_ONE, None]) and docs["[1]"] and docs["null"]
+    found = decode_json(rows, F.col("t"), ["a"], ["t"]).collect()
+    assert [(r.a, r.is_object) for r in found] == [(None, False)] * (len(NOT_ONE) + 4) + [("1", True)]
 
 
-def test_numbers_keep_their_plain_form(spark):
-    written = {"12345678.25": "12345678.25", "0.0001": "0.0001", "-12345678.5": "-12345678.5", "7": "7", "7.5": "7.5", '"1.0E7"': "1.0E7"}
-    rows = spark.createDataFrame([(f'{{"a":{n}}}',) for n in written], "t string").select("t", json_text_fields(F.col("t"), ["a"]).alias("p"))
-    assert [r[0] for r in rows.select(json_field_text(F.col("t"), F.col("p"), "a")).collect()] == list(written.values())
+WRITTEN = {
+    "12345678.25": "12345678.25", "0.0001": "0.0001", "-12345678.5": "-12345678.5", "7": "7", "7.5": "7.5", "120.0": "120.0", "1.500": "1.5", "3.00": "3.0", '"1.0E7"': "1.0E7",
+    "12345678901234567.25": "12345678901234567.25", "0.000000000000000000012": "0.000000000000000000012", "1" * 45: "1" * 45,
+    "1." + "1" * 45: "1." + "1" * 45, "1E400": "1" + "0" * 400, "-1.25e3": "-1250", "12.5E-3": "0.0125", "1.5e1": "15", "0e0": "0", "1.25e1": "12.5",
+    "1e2147483647": "1e2147483647", '"Infinity"': "Infinity", "true": "true", "null": None, '"\\u0041\\"b"': 'A"b', '{"a":1.5}': '{"a":1.5}', "[7]": "[7]",
+}
+
+
+def test_numbers_keep_every_digit_in_plain_form(spark):
+    rows = spark.createDataFrame([(f'{{"b":{{"a":44}},"a" : {n}, "c":"\\"a\\":9"}}',) for n in WRITTEN], "t string")
+    found = decode_json(rows, F.col("t"), ["a"]).collect()
+    assert [(r.a, r.is_object) for r in found] == [(text, True) for text in WRITTEN.values()]
 
 
 def test_integers_and_amounts_match_to_the_end(spark):

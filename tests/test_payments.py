@@ -192,7 +192,7 @@ def explain(df) -> str:
 
 def test_plan_parses_once_and_prunes(spark, sf):
     text = explain(plans.payment_routing(spark, sf))
-    assert text.count("from_json(") == 1
+    assert text.count("parseJson") == 1 and "from_json(" not in text
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "ReadSchema: struct<value:binary>" in text
 
