@@ -18,6 +18,7 @@ from rivulet.operators import users as U
 from rivulet.operators.documents import document_messages
 from rivulet.plans.common import INBOX_FILES, JSON_DROPS, LINE_FEED, PAYMENT_FEED, PLAYER_ATTRIBUTES, PLAYER_LINES, USER_FEED
 from rivulet.session import new_run_dir
+from rivulet.sinks.commits import read_committed
 from rivulet.sinks.writers import (
     path_exists,
     read_batch_outputs,
@@ -27,7 +28,8 @@ from rivulet.sinks.writers import (
     to_table,
     write_topic,
 )
-from rivulet.sources.tables import read_table, stream_table
+from rivulet.sources.kept import KeptTable
+from rivulet.sources.tables import read_table, stream_table, table_path
 from rivulet.streaming import jobs as S
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -41,17 +43,21 @@ def payment_routing_stream(spark: SparkSession, base: str) -> DataFrame:
     run = new_run_dir(spark, "payment_routing_stream")
     q = S.route_payment_stream(stream_table(spark, base, PAYMENT_FEED), f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
     S.drain(q)
-    return read_batch_outputs(spark, f"{run}/out/{S.ROUTED}", ROUTED_SCHEMA)
+    return read_committed(spark, f"{run}/out", S.ROUTED, ROUTED_SCHEMA)
 
 
 def player_enrichment_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Player lines enriched by a stream-static join, appended to files."""
+    """Player lines enriched from a static table that the stream keeps between
+    its batches, appended to files."""
     run = new_run_dir(spark, "player_enrichment_stream")
     lines = stream_table(spark, base, PLAYER_LINES)
     attributes = read_table(spark, base, PLAYER_ATTRIBUTES)
-    q = S.enrich_stream(lines, attributes, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW)
-    S.drain(q)
-    return read_output(spark, f"{run}/out", _enriched_schema(lines, attributes))
+    table = KeptTable(spark, table_path(base, PLAYER_ATTRIBUTES))
+    try:
+        S.drain(S.enrich_batches(lines, table, f"{run}/out", f"{run}/checkpoint", AVAILABLE_NOW))
+    finally:
+        table.release()
+    return read_batch_outputs(spark, f"{run}/out", _enriched_schema(lines, attributes))
 
 
 def word_count_table(spark: SparkSession, base: str, name: str = "word_counts") -> DataFrame:

@@ -16,7 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators import payments as P
 from rivulet.operators.words import explode_tokens, token_counts
-from rivulet.sinks.writers import for_each_batch, path_exists, to_table, write_batch_output
+from rivulet.sinks.buckets import to_keyed_table
+from rivulet.sinks.commits import commit, is_committed
+from rivulet.sinks.writers import for_each_batch, path_exists, write_batch_output
+from rivulet.sources.kept import KeptTable
 from rivulet.functions.text import utf8_text
 
 ROUTED = "routed"
@@ -29,16 +32,20 @@ def route_payment_stream(topic: DataFrame, output: str, checkpoint: str, trigger
     and rejects (with their reason) to ``output/rejected``.
 
     Both outputs of a micro-batch are written under its batch id, replacing
-    an earlier attempt of the same batch, so a batch replayed after a
-    failure is not doubled.  No watermark: no row is dropped as late.
+    an earlier attempt of the same batch, and then committed together: read
+    them with ``read_committed``.  A batch replayed after its commit is left
+    as it is.  No watermark: no row is dropped as late.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(batch.sparkSession, output, batch_id):
+            return
         classified = P.classify_payments(batch, keep=("partition", "offset")).persist()
         try:
             write_batch_output(P.routed(classified), f"{output}/{ROUTED}", batch_id)
             if rejects:
                 write_batch_output(P.rejects(classified), f"{output}/{REJECTED}", batch_id)
+            commit(batch.sparkSession, output, batch_id, {})
         finally:
             classified.unpersist()
 
@@ -57,34 +64,48 @@ def enrich_stream(lines: DataFrame, table: DataFrame, output: str, checkpoint: s
     return w.trigger(**(trigger or {"processingTime": "1 second"})).start(output)
 
 
+def enrich_batches(lines: DataFrame, table: KeptTable, output: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """``enrich_stream`` with a static table that is kept between batches and
+    read again when its files change.  A line meets the table as it is when the
+    line arrives.  Read the result with ``read_batch_outputs``."""
+    from rivulet.operators.players import body_lines, decode_player_lines, enrich
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        players = decode_player_lines(body_lines(batch)).drop("source_file", "line_no")
+        write_batch_output(enrich(players, table.current(), "Player_Fifa_Id", "player_fifa_api_id"), output, batch_id)
+
+    return for_each_batch(lines, write, checkpoint, "append", trigger or {"processingTime": "1 second"})
+
+
 def running_word_count(lines: DataFrame, name: str, folder: str, checkpoint: str,
                        trigger: dict | None = None, sep: str = " ", token: str = "word") -> StreamingQuery:
     """Running count per token (split on every ``sep``) since the query
-    began, in complete mode, queryable with SQL as ``name`` after each
-    finished batch."""
+    began, queryable with SQL as ``name`` after each finished batch.  A batch
+    rewrites only the parts of the table that hold its words."""
     counts = token_counts(explode_tokens(lines, utf8_text("value"), sep, token), token)
-    return to_table(counts, name, folder, checkpoint, "complete", trigger)
+    return to_keyed_table(counts, name, folder, checkpoint, [token], trigger)
 
 
 def running_color_counts(users: DataFrame, name: str, folder: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Running count of JSON user records per exact favorite colour, in
-    complete mode, queryable as ``name``."""
+    """Running count of JSON user records per exact favorite colour,
+    queryable as ``name``."""
     from rivulet.operators.users import color_counts
 
-    return to_table(color_counts(users), name, folder, checkpoint, "complete", trigger)
+    return to_keyed_table(color_counts(users), name, folder, checkpoint, ["favorite_color"], trigger)
 
 
 def window_max_stream(lines: DataFrame, table: DataFrame, name: str, folder: str, checkpoint: str,
                       trigger: dict | None = None, duration: str = "30 days") -> StreamingQuery:
     """Tallest enriched player per birthday window over a stream of player
-    lines, in complete mode, queryable as ``name``.  Birthdays are unrelated
+    lines, queryable as ``name``.  Birthdays are unrelated
     to arrival time, so there is no watermark and every window is kept."""
     from rivulet.operators.players import body_lines, decode_player_lines, enrich, window_max
 
     players = decode_player_lines(body_lines(lines)).drop("source_file", "line_no")
     joined = enrich(players, table, "Player_Fifa_Id", "player_fifa_api_id")
-    return to_table(window_max(joined, duration=duration), name, folder, checkpoint, "complete", trigger)
+    return to_keyed_table(window_max(joined, duration=duration), name, folder, checkpoint, ["window_start"], trigger)
 
 
 def per_batch_counts(lines: DataFrame, output: str, checkpoint: str, sep: str = " ",
@@ -164,22 +185,20 @@ def start_offsets_once(spark: SparkSession, envelope: DataFrame, start_time, che
 
 def ledger_hourly_stream(topic: DataFrame, name: str, folder: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Routed payments per ledger per UTC hour, kept as a complete result
-    and queryable as ``name``.  Without a watermark a late message still
+    """Routed payments per ledger per UTC hour, queryable as ``name``.  Without a watermark a late message still
     counts in the hour of its own timestamp."""
     counts = P.ledger_hourly_counts(P.classify_payments(topic, keep=("timestamp",)))
-    return to_table(counts, name, folder, checkpoint, "complete", trigger)
+    return to_keyed_table(counts, name, folder, checkpoint, ["hour_start", "Ledger"], trigger)
 
 
 def word_hourly_stream(lines: DataFrame, name: str, folder: str, checkpoint: str,
                        trigger: dict | None = None) -> StreamingQuery:
-    """Word counts per one-hour window of message time, complete mode,
-    queryable as ``name``; late lines count in their own hour."""
+    """Word counts per one-hour window of message time, queryable as ``name``; late lines count in their own hour."""
     from rivulet.operators.words import bucketed_counts
 
     tokens = explode_tokens(lines, utf8_text("value"), " ", keep=("timestamp",))
-    return to_table(bucketed_counts(tokens, "timestamp", 3600, "window_start"), name, folder, checkpoint,
-                    "complete", trigger)
+    counts = bucketed_counts(tokens, "timestamp", 3600, "window_start")
+    return to_keyed_table(counts, name, folder, checkpoint, ["window_start", "word"], trigger)
 
 
 def new_messages_stream(spark: SparkSession, topic: DataFrame, landed: DataFrame, start_time,
@@ -204,10 +223,12 @@ def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic:
     """Validate JSON user records against the user schema and publish the
     valid ones as keyless bare Avro messages on ``topic``; invalid records
     go, with their reason, to ``output/rejected``.  Each micro-batch's
-    outputs replace an earlier attempt of the same batch."""
+    outputs are committed together, as in ``route_payment_stream``."""
     from rivulet.operators.users import users_to_avro
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(batch.sparkSession, output, batch_id):
+            return
         checked = users_to_avro(batch, utf8_text("value")).persist()
         try:
             messages = checked.where(F.col("reject_reason").isNull()).select(
@@ -216,6 +237,7 @@ def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic:
             write_batch_output(messages, f"{output}/{PUBLISHED}", batch_id)
             rejected = checked.where(F.col("reject_reason").isNotNull()).select("partition", "offset", "reject_reason")
             write_batch_output(rejected, f"{output}/{REJECTED}", batch_id)
+            commit(batch.sparkSession, output, batch_id, {})
         finally:
             checked.unpersist()
 
@@ -223,15 +245,15 @@ def publish_users_stream(users: DataFrame, output: str, checkpoint: str, topic:
 
 
 def current_users_stream(users: DataFrame, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Upsert both user topics, batch by batch, into the versioned current
-    table at ``root`` (latest record per name).  A replayed batch merges the
-    same rows again and changes nothing.  Of the versions that the query
-    writes, the last two are kept."""
-    from rivulet.operators.users import merge_current_table, unified_users
+    """Upsert both user topics, batch by batch, into the current table at
+    ``root`` (latest record per name), rewriting only the buckets of the names
+    that a batch holds.  A replayed batch changes nothing."""
+    from rivulet.operators.users import unified_users
+    from rivulet.sinks.current import merge_current_table
 
     written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_current_table(batch.sparkSession, unified_users(batch), root, written)
+        merge_current_table(unified_users(batch), root, written)
 
     return for_each_batch(users, write, checkpoint, "append", trigger)

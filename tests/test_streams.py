@@ -11,6 +11,7 @@ from rivulet.plans import inbox as inbox_plans
 from rivulet.plans import payments as pay_plans
 from rivulet.plans import players as player_plans
 from rivulet.plans import streams as stream_plans
+from rivulet.sinks.current import merge_current_table
 from rivulet.sinks.writers import read_batch_outputs, read_csv_files, to_csv_files, to_table
 from rivulet.sources.topics import read_topic
 from rivulet.streaming import jobs as S
@@ -196,9 +197,9 @@ def test_current_table_merges_are_idempotent(spark, sf, scratch_dir):
 
     full = U.unified_users(spark.read.parquet(f"{sf}/user_feed.parquet"))
     root = f"{scratch_dir}/current"
-    U.merge_current_table(spark, full.where("offset % 2 = 0"), root)
-    U.merge_current_table(spark, full.where("offset % 2 = 1"), root)
-    again = U.merge_current_table(spark, full, root)
+    merge_current_table(full.where("offset % 2 = 0"), root)
+    merge_current_table(full.where("offset % 2 = 1"), root)
+    again = merge_current_table(full, root)
     assert spark_rows(again) == spark_rows(U.merge_latest(None, full))
 
 
@@ -257,7 +258,7 @@ def test_ledger_topics_stream(spark, sf, scratch_dir):
 
 def test_current_users_stream_matches_one_merge(spark, sf, scratch_dir):
     from rivulet.operators import users as U
-    from rivulet.sinks.writers import latest_version
+    from rivulet.sinks.buckets import read_buckets
 
     feed = spark.read.parquet(f"{sf}/user_feed.parquet")
     land = f"{scratch_dir}/users"
@@ -266,6 +267,5 @@ def test_current_users_stream_matches_one_merge(spark, sf, scratch_dir):
     stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(land)
     root = f"{scratch_dir}/current"
     S.drain(S.current_users_stream(stream, root, f"{scratch_dir}/ck", trigger=NOW))
-    got = spark.read.parquet(latest_version(spark, root))
-    assert spark_rows(got) == spark_rows(U.merge_latest(None, U.unified_users(feed)))
-    assert sorted(f for f in os.listdir(root) if f.startswith("v=")) == ["v=1", "v=2"]
+    expected = U.merge_latest(None, U.unified_users(feed))
+    assert spark_rows(read_buckets(spark, root, expected.schema)) == spark_rows(expected)
