@@ -19,6 +19,7 @@ from rivulet.operators.users import users_to_avro
 EMPTY = "empty"
 NOT_JSON = "not_json"
 DOCUMENT_TOPIC = "documents"
+LOSSY_NUMBER = r"[0-9][eE][+-]?[0-9]|[0-9.]{38}"
 
 
 def with_document(drops: DataFrame) -> DataFrame:
@@ -29,9 +30,16 @@ def with_document(drops: DataFrame) -> DataFrame:
 
 def publish_documents(drops: DataFrame) -> DataFrame:
     """Each file holding exactly one JSON value as a one-line JSON message:
-    file_path and value.  Keys, nesting and values keep their meaning."""
-    docs = with_document(drops)
-    return docs.where(F.col("_doc").isNotNull()).select("file_path", F.to_json("_doc").alias("value"))
+    file_path and value.
+
+    The message is written anew from the parsed value.  Where the file may hold
+    a number that a parsed value can't keep (an exponent, or very many digits),
+    it is the file's own text without its line breaks, which JSON only allows
+    between values.
+    """
+    docs = with_document(drops).where(F.col("_doc").isNotNull())
+    own = F.regexp_replace("_text", r"[ \t]*[\r\n]\s*", "")
+    return docs.select("file_path", F.when(F.col("_text").rlike(LOSSY_NUMBER), own).otherwise(F.to_json("_doc")).alias("value"))
 
 
 def document_messages(drops: DataFrame, topic: str = DOCUMENT_TOPIC) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.numbers import truncated_int
@@ -112,3 +112,31 @@ def window_max(df: DataFrame, value: str = "Height", alias: str = "max_height",
     return agg.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), alias
     )
+
+
+ASSESSED = ("date", "overall_rating", "potential", "preferred_foot", "sprint_speed")
+
+
+def current_profiles(players: DataFrame, attributes: DataFrame) -> DataFrame:
+    """One row per distinct decoded player, with the latest assessment.
+
+    Assessments are the ``attributes`` with the player's fifa id, ordered by
+    date as text (null first), then id.  Added columns: ``assessments`` (their
+    number), ``attr_id`` and the fields of the latest one, ``rating_change``
+    since the one before it, and ``best_rating`` of all.  Players without
+    assessments stay, as do all who share a fifa id.
+    """
+    key = "player_fifa_api_id"
+    known = attributes.where(F.col(key).isNotNull())
+    latest_first = Window.partitionBy(key).orderBy(F.desc_nulls_last("date"), F.desc("id"))
+    # Each task keeps only its own two latest per player before the shuffle.
+    last_two = known.withColumn("_place", F.row_number().over(latest_first)).where("_place <= 2")
+    current = F.struct(F.col("id").alias("attr_id"), *ASSESSED)
+    latest = last_two.groupBy(key).agg(
+        F.max(F.when(F.col("_place") == 1, current)).alias("_now"), F.max(F.when(F.col("_place") == 2, F.col("overall_rating"))).alias("_before"))
+    totals = known.groupBy(key).agg(F.count("*").alias("assessments"), F.max("overall_rating").alias("best_rating"))
+    profiles = totals.join(latest, key).select(
+        F.col(key).alias("_key"), "assessments", "_now.*", (F.col("_now.overall_rating") - F.col("_before")).alias("rating_change"), "best_rating")
+    fields = players.columns
+    joined = players.distinct().join(profiles, F.col("Player_Fifa_Id") == F.col("_key"), "left").drop("_key")
+    return joined.select(*fields, F.coalesce("assessments", F.lit(0)).alias("assessments"), *joined.columns[len(fields) + 1:])

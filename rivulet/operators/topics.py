@@ -26,12 +26,17 @@ def distinct_messages(envelope: DataFrame, *cols: str) -> DataFrame:
 
 
 def delivery_report(envelope: DataFrame) -> DataFrame:
-    """Per topic partition: distinct offsets delivered and their range."""
-    return envelope.groupBy("topic", "partition").agg(
-        F.count_distinct("offset").alias("messages"),
-        F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"),
-    )
+    """Per topic partition: distinct offsets delivered and their range.
+
+    Offsets are marked in bitmaps, so each task passes on a few kilobytes per
+    32,768 offsets in place of the offsets.
+    """
+    marks = envelope.select("topic", "partition", "offset").groupBy(
+        "topic", "partition", F.bitmap_bucket_number("offset").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("offset")).alias("_bits"),
+        F.min("offset").alias("_first"), F.max("offset").alias("_last"))
+    return marks.groupBy("topic", "partition").agg(
+        F.sum(F.bitmap_count("_bits")).alias("messages"), F.min("_first").alias("min_offset"), F.max("_last").alias("max_offset"))
 
 
 def hourly_throughput(envelope: DataFrame) -> DataFrame:

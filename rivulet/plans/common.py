@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.session import new_run_dir
-from rivulet.sinks.writers import read_output, write_routed, write_topic
+from rivulet.sinks.writers import read_output, write_topic
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import ENVELOPE_COLUMNS
 
@@ -47,7 +47,7 @@ def land_routed(rows: DataFrame, job: str) -> DataFrame:
     """Land rows in one folder per ``route``, in a fresh place under the
     checkpoint root, and return what landed."""
     spark, folder = rows.sparkSession, f"{new_run_dir(rows.sparkSession, job)}/routes"
-    write_routed(rows, folder)
+    rows.write.partitionBy("route").parquet(folder)
     return read_output(spark, folder, rows.schema).select(*rows.columns)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.operators import inbox as I
+from rivulet.operators.messages import read_messages
 from rivulet.plans.common import INBOX_FILES, land_routed
 from rivulet.sources.tables import read_table
 
@@ -22,6 +24,14 @@ def file_triage(spark: SparkSession, base: str) -> DataFrame:
     return landed.select("file_path", "file_name", "route", "length")
 
 
+def archive_message_intake(spark: SparkSession, base: str) -> DataFrame:
+    """The XML message of each archived file; files without one land apart
+    from the others, under ``quarantine``.  All archived files are returned."""
+    archived = I.route_files(read_table(spark, base, INBOX_FILES)).where(F.col("route") == I.ARCHIVE)
+    route = F.when(F.col("is_message"), "messages").otherwise("quarantine")
+    return land_routed(read_messages(archived).withColumn("route", route), "archive_message_intake").drop("route")
+
+
 def inbox_listing(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Inbox files without dot-files."""
     return I.list_inbox(read_table(spark, base, INBOX_FILES), folder)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.payments import PAYMENT_COLUMNS
+from rivulet.functions.pseudonyms import pseudonym
 from rivulet.operators import payments as P
+from rivulet.operators import trails
 from rivulet.operators.balances import daily_balances, without_resends
 from rivulet.plans.common import PAYMENT_FEED, land_routed, publish, topic_log
+from rivulet.session import new_run_dir
+from rivulet.sinks.writers import merge_new_keys, read_output
+
+# The account through which most payments are cleared.
+CLEARING_ACCOUNT = "9990000001"
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -100,15 +109,36 @@ def payment_routing_exactly_once(spark: SparkSession, base: str) -> DataFrame:
     """Routed payments merged by partition and offset into a routed table (a
     fresh one under the checkpoint root), read back.  A rerun over the same
     input adds no row."""
-    from rivulet.session import new_run_dir
-    from rivulet.sinks.writers import merge_new_keys, read_output
-
     rows = P.route_payments(_feed(spark, base), keep=("partition", "offset"))
     table = f"{new_run_dir(spark, 'payment_routing_exactly_once')}/routed"
     merge_new_keys(spark, rows, table, ["partition", "offset"], "offset")
     return read_output(spark, table, rows.schema)
 
 
+def money_trail(spark: SparkSession, base: str, account: str = CLEARING_ACCOUNT) -> DataFrame:
+    """Accounts that money from one account may have reached, how soon, and
+    over how many payments."""
+    return trails.money_trail(P.route_payments(_feed(spark, base), keep=("timestamp",)), account)
+
+
+def payment_pseudonym_export(spark: SparkSession, base: str, secret: str | None = None) -> DataFrame:
+    """Routed payments written for others to analyse, with pseudonyms in place
+    of names and account numbers.
+
+    The secret is the argument or the session's ``spark.rivulet.secret``.
+    Without either, a new one is made up and forgotten, so that the export can
+    be used by itself but not be matched with another.
+    """
+    secret = secret or spark.conf.get("spark.rivulet.secret", None) or secrets.token_hex(32)
+    rows = P.route_payments(_feed(spark, base), keep=("partition", "offset", "timestamp")).dropDuplicates(["partition", "offset"])
+    hidden = {"name_token": "Name", "debit_token": "DebitAccountNumber", "credit_token": "CreditAccountNumber"}
+    export = rows.select("partition", "offset", "timestamp", "Amount", "Ledger", *[
+        pseudonym(F.col(c), secret).alias(token) for token, c in hidden.items()])
+    folder = f"{new_run_dir(spark, 'payment_pseudonym_export')}/payments"
+    export.write.parquet(folder)
+    return read_output(spark, folder, export.schema)
+
+
 def account_daily_balance(spark: SparkSession, base: str) -> DataFrame:
     """Money in, money out and running balance per account and day; a payment
     that its producer resent is booked once."""

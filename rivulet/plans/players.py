@@ -40,6 +40,12 @@ def player_enrichment(spark: SparkSession, base: str) -> DataFrame:
     return PL.enrich(players, attributes, LEFT_KEY, RIGHT_KEY)
 
 
+def player_current_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's details, latest assessment, best rating and last change."""
+    players = _decoded(spark, base).drop("source_file", "line_no")
+    return PL.current_profiles(players, read_table(spark, base, PLAYER_ATTRIBUTES))
+
+
 def player_unmatched(spark: SparkSession, base: str) -> DataFrame:
     """Player lines the enrichment join drops."""
     return PL.unmatched(_decoded(spark, base), read_table(spark, base, PLAYER_ATTRIBUTES), LEFT_KEY, RIGHT_KEY)
@@ -183,3 +189,18 @@ judged AS (
 )
 SELECT source_file, line_no, value, reason FROM judged WHERE reason IS NOT NULL
 """
+
+PLAYER_CURRENT_PROFILE_SQL = f"""
+WITH players AS (SELECT DISTINCT * EXCLUDE (source_file, line_no) FROM ({PLAYER_LINE_DECODE_SQL})),
+ranked AS (
+    SELECT *, count(*) OVER w AS assessments, max(overall_rating) OVER w AS best_rating,
+           overall_rating - lag(overall_rating) OVER (w ORDER BY "date" NULLS FIRST, id) AS rating_change,
+           row_number() OVER (w ORDER BY "date" DESC NULLS LAST, id DESC) AS place
+    FROM player_attributes
+    WHERE player_fifa_api_id IS NOT NULL
+    WINDOW w AS (PARTITION BY player_fifa_api_id)
+)
+SELECT p.*, coalesce(assessments, 0) AS assessments, r.id AS attr_id, "date", overall_rating, potential, preferred_foot,
+       sprint_speed, rating_change, best_rating
+FROM players p LEFT JOIN ranked r ON p."Player_Fifa_Id" = r.player_fifa_api_id AND place = 1
+"""

@@ -16,6 +16,7 @@ from rivulet.functions.payments import PAYMENT_COLUMNS
 from rivulet.operators import inbox as I
 from rivulet.operators import users as U
 from rivulet.operators.documents import document_messages
+from rivulet.operators.trails import payment_bursts
 from rivulet.plans.common import INBOX_FILES, JSON_DROPS, LINE_FEED, PAYMENT_FEED, PLAYER_ATTRIBUTES, PLAYER_LINES, USER_FEED
 from rivulet.session import new_run_dir
 from rivulet.sinks.commits import read_committed
@@ -37,6 +38,9 @@ AVAILABLE_NOW = {"availableNow": True}
 # The routed payment columns, all text.
 ROUTED_SCHEMA = ", ".join(f"{c} string" for c in (*PAYMENT_COLUMNS, "Ledger"))
 
+SENT_SCHEMA = ("topic string, partition int, key binary, value binary, timestamp timestamp, "
+               "DebitAccountNumber string, CreditAccountNumber string")
+
 
 def payment_routing_stream(spark: SparkSession, base: str) -> DataFrame:
     """Payments routed by a checkpointed stream; rejects go to a second output."""
@@ -46,6 +50,16 @@ def payment_routing_stream(spark: SparkSession, base: str) -> DataFrame:
     return read_committed(spark, f"{run}/out", S.ROUTED, ROUTED_SCHEMA)
 
 
+def account_payment_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of at least three payments from one account within ten minutes of
+    each other.  A stream lands the payments; the runs are formed from all that
+    has landed, so late ones count at their own time."""
+    run = new_run_dir(spark, "account_payment_bursts")
+    S.drain(S.land_sent_payments(stream_table(spark, base, PAYMENT_FEED), f"{run}/sent", f"{run}/checkpoint", AVAILABLE_NOW))
+    sent = read_output(spark, f"{run}/sent", SENT_SCHEMA)
+    return payment_bursts(sent.dropDuplicates(["topic", "partition", "key", "value", "timestamp"]))
+
+
 def player_enrichment_stream(spark: SparkSession, base: str) -> DataFrame:
     """Player lines enriched from a static table that the stream keeps between
     its batches, appended to files."""

@@ -234,41 +234,19 @@ def merge_new_keys(spark: SparkSession, updates: DataFrame, table: str, keys: Se
     return spark.read.parquet(table).count()
 
 
-def write_routed(df: DataFrame, path: str, route: str = "route") -> None:
+def write_routed(df: DataFrame, path: str, route: str = "route", keys: Sequence[str] = ("file_name",)) -> None:
     """Land rows (such as file name and content) in one folder per route.
-    Each route's folder is replaced, so landing a listing again adds nothing."""
-    replace_partitions(df, path, [route])
+
+    Within a route ``keys`` name a file.  What landed before stays: a listing
+    that is landed again adds nothing, and a new file takes nothing away.
+    """
+    spark, fresh = df.sparkSession, df.dropDuplicates([route, *keys])
+    if path_exists(spark, path):
+        landed = spark.read.schema(df.schema).parquet(path).select(route, *keys)
+        fresh = fresh.join(landed, [route, *keys], "left_anti").select(*df.columns)
+    fresh.write.mode("append").partitionBy(route).parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Overwrite only the partitions present in ``df``, leaving the others."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest version of a versioned table, or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    versions = [s.getPath().getName() for s in fs.listStatus(path) if s.getPath().getName().startswith("v=")]
-    ok = [v for v in versions if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/{v}/_SUCCESS"))]
-    return f"{root}/{max(ok, key=lambda v: int(v[2:]))}" if ok else None
-
-
-def write_version(spark: SparkSession, df: DataFrame, root: str, written: list[str] | None = None) -> str:
-    """Write ``df`` as the next version of the table at ``root``.  Readers
-    keep seeing the previous version until this one is complete, and a
-    failed write leaves no visible version.
-
-    A run that writes many versions passes the same list ``written`` each
-    time; of the versions it made, the last two are kept.  Versions of
-    earlier runs stay until the table's owner removes them."""
-    current = latest_version(spark, root)
-    nxt = 0 if current is None else int(current.rsplit("v=", 1)[1]) + 1
-    target = f"{root}/v={nxt}"
-    df.write.mode("overwrite").parquet(target)
-    if written is not None:
-        keep_last_two(spark, written, target)
-    return target

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.json import strip_document
+from rivulet.operators.records import conform_records
 
 
 def read_lines(spark: SparkSession, path: str, stream: bool = True) -> DataFrame:
@@ -52,18 +57,16 @@ def read_json_documents(spark: SparkSession, path: str, glob: str | None = None,
                         schema: T.StructType | None = None) -> DataFrame:
     """One multi-line JSON document per file, as (file_path, content) or,
     with ``schema``, as typed columns.  A leading byte-order mark is
-    ignored.  A missing file or folder yields an empty result."""
-    out_schema = T.StructType([T.StructField("file_path", T.StringType()), T.StructField("content", T.StringType())])
-    if not _exists(spark, path):
-        empty = spark.createDataFrame([], out_schema)
-        return empty if schema is None else empty.select(
-            "file_path", F.from_json("content", schema).alias("_d")
-        ).select("file_path", "_d.*")
-    docs = spark.read.text(path, wholetext=True, pathGlobFilter=glob).select(F.input_file_name().alias("file_path"), F.col("value").alias("content"))
+    ignored.  A file that is not exactly one JSON object gives nulls.  A
+    missing file or folder yields an empty result."""
+    if _exists(spark, path):
+        docs = spark.read.text(path, wholetext=True, pathGlobFilter=glob).select(
+            F.input_file_name().alias("file_path"), F.col("value").alias("content"))
+    else:
+        docs = spark.createDataFrame([], "file_path string, content string")
     if schema is None:
         return docs
-    parsed = docs.select("file_path", F.from_json(strip_document(F.col("content")), schema).alias("_d"))
-    return parsed.select("file_path", "_d.*")
+    return conform_records(docs.withColumn("content", strip_document(F.col("content"))), "content", schema, ["file_path"])
 
 
 def read_if_present(spark: SparkSession, path: str, glob: str, schema: T.StructType) -> DataFrame:
@@ -72,12 +75,41 @@ def read_if_present(spark: SparkSession, path: str, glob: str, schema: T.StructT
     return read_json_documents(spark, path, glob, schema)
 
 
+def list_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Every file directly in the given folders: file_path, file_name, length,
+    modified_at and content, with empty files and names that start with '_' or
+    '.'.  Each folder is listed by one task and its files are read by others;
+    a missing folder has no files.  Paths are those of ``pyarrow.fs``."""
+    listed = "file_path string, file_name string, length bigint, modified_at timestamp"
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (f for b in batches for f in b.column(0).to_pylist()):
+            store, path = FileSystem.from_uri(folder)
+            found = [f for f in store.get_file_info(FileSelector(path, allow_not_found=True)) if f.is_file]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f"{folder.rstrip('/')}/{f.base_name}" for f in found], pa.string()), pa.array([f.base_name for f in found], pa.string()),
+                 pa.array([f.size for f in found], pa.int64()), pa.array([f.mtime for f in found], pa.timestamp("us", "UTC"))],
+                names=["file_path", "file_name", "length", "modified_at"])
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):  # one file in memory at a time
+                store, path = FileSystem.from_uri(batch.column(0)[i].as_py())
+                with store.open_input_stream(path) as file:
+                    data = pa.array([file.read()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, data], names=[*batch.schema.names, "content"])
+
+    wanted = spark.createDataFrame([(f,) for f in dict.fromkeys(folders)], "folder string").repartition(max(len(folders), 1))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return wanted.mapInArrow(names, listed).repartition(tasks, "file_path").mapInArrow(contents, f"{listed}, content binary")
+
+
 def scan_inbox(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
     """Files directly under ``path``: file_path, file_name, length,
     modified_at and content.  Spark's binary file source lists less than a
     directory listing: it skips empty files, names starting with '.' or '_'
-    and subfolders.  ``route_files`` accepts any listing, so a complete
-    external listing can still be routed."""
+    and subfolders.  ``list_folders`` lists those files too, though not as a
+    stream; ``route_files`` accepts either."""
     reader = spark.readStream.schema(
         "path string, modificationTime timestamp, length bigint, content binary"
     ) if stream else spark.read

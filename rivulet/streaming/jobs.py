@@ -52,6 +52,16 @@ def route_payment_stream(topic: DataFrame, output: str, checkpoint: str, trigger
     return for_each_batch(topic, write, checkpoint, "append", trigger)
 
 
+def land_sent_payments(topic: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land what tells routed payments and their resends apart: topic,
+    partition, key, a digest of the payload as ``value``, timestamp and both
+    accounts.  The exactly-once file sink survives restarts."""
+    sent = P.route_payments(topic, keep=("topic", "partition", "key", "value", "timestamp"))
+    rows = sent.select("topic", "partition", "key", F.unhex(F.sha2("value", 256)).alias("value"), "timestamp",
+                       "DebitAccountNumber", "CreditAccountNumber")
+    return file_sink_stream(rows, output, checkpoint, trigger=trigger)
+
+
 def enrich_stream(lines: DataFrame, table: DataFrame, output: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Type a stream of player lines and join each to the static table,

@@ -31,6 +31,7 @@ CASES = {
     "player_line_decode": (players.player_line_decode, players.PLAYER_LINE_DECODE_SQL),
     "player_enrichment": (players.player_enrichment, players.PLAYER_ENRICHMENT_SQL),
     "player_unmatched": (players.player_unmatched, players.PLAYER_UNMATCHED_SQL),
+    "player_current_profile": (players.player_current_profile, players.PLAYER_CURRENT_PROFILE_SQL),
     "player_window_assign": (players.player_window_assign, players.PLAYER_WINDOW_ASSIGN_SQL),
     "player_window_max": (players.player_window_max, players.PLAYER_WINDOW_MAX_SQL),
     "word_count": (words.word_count, words.WORD_COUNT_SQL),

@@ -127,3 +127,41 @@ def test_envelope_text(spark):
     df = spark.createDataFrame([(b"a\xffb", "qwerty", 7)], "value binary, topic string, offset bigint")
     row = envelope_text(df, "topic", "offset").collect()[0]
     assert tuple(row) == ("a�b", "qwerty", "7")
+
+
+def test_landing_files_keeps_what_landed_before(spark, scratch_dir):
+    # Made-up files; b.xml goes to both routes.
+    rows = lambda *names: spark.createDataFrame([(n, n.encode(), r) for n, r in names], "file_name string, content binary, route string")
+    path, first, second = f"{scratch_dir}/landed", rows(("a.xml", "archive"), ("b.xml", "failed")), rows(("b.xml", "archive"))
+    for listing in (first, second, first, second, second.unionByName(second)):
+        write_routed(listing, path)
+    landed = spark.read.parquet(path).select("route", "file_name").collect()
+    assert sorted(tuple(r) for r in landed) == [("archive", "a.xml"), ("archive", "b.xml"), ("failed", "b.xml")]
+
+
+def test_typed_documents_hold_exactly_one_object(spark, scratch_dir):
+    import os
+
+    os.makedirs(f"{scratch_dir}/docs")
+    texts = {"a": '\ufeff{"a": "1", "n": 12345678901234567.25}', "b": '{"a":"1"} trailing', "c": '[{"a":"1"}]', "d": ""}
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/docs/{name}.json", "w", encoding="utf-8") as file:
+            file.write(text)
+    schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.StringType())])
+    found = {r.file_path[-6]: (r.a, r.n) for r in FS.read_json_documents(spark, f"{scratch_dir}/docs", schema=schema).collect()}
+    assert found.pop("a") == ("1", "12345678901234567.25") and set(found.values()) == {(None, None)}
+
+
+def test_folders_are_listed_in_full(spark, scratch_dir):
+    import os
+
+    files = {"I_1_01.xml": b"<msg/>", "_02.xml": b"x", ".hidden": b"y", "empty": b"", "two words ": b"z"}
+    os.makedirs(f"{scratch_dir}/in/sub")
+    for name, data in files.items():
+        with open(f"{scratch_dir}/in/{name}", "wb") as file:
+            file.write(data)
+    found = FS.list_folders(spark, [f"{scratch_dir}/in", f"{scratch_dir}/nowhere"])
+    assert {r.file_name: (bytes(r.content), r.length, r.file_path) for r in found.collect()} == {
+        n: (d, len(d), f"{scratch_dir}/in/{n}") for n, d in files.items()}
+    assert found.where("modified_at > current_timestamp() - interval 1 hour").count() == len(files)
+    assert FS.list_folders(spark, []).count() == 0
