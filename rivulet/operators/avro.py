@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.avro import functions as module
 
-from rivulet.functions.avro import AvroField, parse_record_schema, spark_type
+from rivulet.functions.avro import AvroField, avro_module_loaded, parse_record_schema, spark_type
 from rivulet.operators.once import select_once
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
@@ -71,6 +72,16 @@ def _value_sql(kind: str, n: str, raw: str) -> tuple[str, str, str]:
     return ok, text, f"2 * {n} + 2 * {size}"
 
 
+def _decode_with_module(df: DataFrame, value: str, avsc: str, ok_col: str, keep: list[str]) -> DataFrame:
+    """``decode_avro`` by Spark's own functions.  They read past what follows a
+    datum, so a row counts only if its record encodes to the same bytes again."""
+    fields = parse_record_schema(avsc)
+    parsed = select_once(df, list(dict.fromkeys([*keep, value])), _record=module.from_avro(F.col(value), avsc, {"mode": "PERMISSIVE"}))
+    same = F.coalesce(module.to_avro(F.col("_record"), avsc) == F.col(value), F.lit(False))
+    checked = select_once(parsed, [*keep, "_record"], _same=same)
+    return checked.select(*keep, *[F.when(F.col("_same"), F.col("_record")[f.name]).alias(f.name) for f in fields], F.col("_same").alias(ok_col))
+
+
 def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_ok", keep=None) -> DataFrame:
     """``keep`` columns (all when None) plus the fields of the bare Avro
     datum in ``value_col`` and ``ok_col``.
@@ -83,10 +94,13 @@ def decode_avro(df: DataFrame, value_col: str, avsc: str, ok_col: str = "decode_
     the rest of the stage, the plan grows linearly with the schema, and
     filters on the decoded fields cannot pull the decoding into themselves.
     The step expressions are written as SQL text, so building the plan takes a
-    few calls per step.
+    few calls per step.  Where Spark's own Avro module is loaded, it does the
+    work instead.
     """
     fields = parse_record_schema(avsc)
     keep = list(df.columns) if keep is None else list(keep)
+    if avro_module_loaded(df.sparkSession):
+        return _decode_with_module(df, value_col, avsc, ok_col, keep)
     slots = [f"_f{i}" for i in range(len(fields))]
     work = select_once(
         df,

@@ -9,6 +9,8 @@ landing of the same schema otherwise; nothing downstream knows which.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,8 @@ ENVELOPE_SCHEMA = T.StructType(
     ]
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
+# Later than any message, so that all that has landed comes before the start.
+END_OF_TIME = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
 POSITION = ["topic", "partition", "offset"]
 
 
@@ -39,16 +43,17 @@ def read_topic(
     bootstrap_servers: str | None = None,
     glob: str | None = None,
     options: dict[str, str] | None = None,
+    offsets: str | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic``.
 
     With ``bootstrap_servers`` this is Spark's Kafka source, ``source`` being
     ignored.  Otherwise ``source`` is a folder of parquet envelopes (``glob``
     picks its files) and ``topic``, when given, filters by topic.
-    On a landing, ``start`` is not used: a stream reads every file once, and
-    starting from the latest offsets at a given time is
-    ``rivulet.streaming.jobs.new_messages_stream``, which saves the start
-    offsets next to its checkpoint.
+    ``start`` is "earliest" or "latest": all messages, or only those appended
+    after the first start.  On a landing the latter needs ``offsets``, a folder
+    (such as one beside the checkpoint) that keeps where each topic partition
+    ended then, so that a restart goes on from there.
     """
     if bootstrap_servers:
         reader = spark.readStream if stream else spark.read
@@ -76,7 +81,15 @@ def read_topic(
     df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields])
     if topic is not None:
         df = df.where(F.col("topic") == topic)
-    return df
+    if start == "earliest":
+        return df
+    if start != "latest" or not offsets:
+        raise ValueError('a landing starts "earliest", or "latest" with a folder for its offsets')
+    from rivulet.operators.topics import messages_from
+    from rivulet.streaming.jobs import start_offsets_once
+
+    landed = read_topic(spark, source, topic, glob=glob) if stream else df
+    return messages_from(df, start_offsets_once(spark, landed, END_OF_TIME, offsets))
 
 
 def tail_topic(envelope: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,3 +166,18 @@ def test_folders_are_listed_in_full(spark, scratch_dir):
         n: (d, len(d), f"{scratch_dir}/in/{n}") for n, d in files.items()}
     assert found.where("modified_at > current_timestamp() - interval 1 hour").count() == len(files)
     assert FS.list_folders(spark, []).count() == 0
+
+
+def test_a_landing_read_from_its_latest_offsets(spark, sf, scratch_dir):
+    feed = spark.read.parquet(f"{sf}/line_feed.parquet")
+    land, offsets = f"{scratch_dir}/topic", f"{scratch_dir}/offsets"
+    feed.where("offset % 2 = 0").write.parquet(land)
+    assert read_topic(spark, land, start="latest", offsets=offsets).count() == 0
+    later = feed.withColumn("offset", F.col("offset") + 10**9)
+    later.write.mode("append").parquet(land)
+    for _ in range(2):
+        drain(write_topic(read_topic(spark, land, stream=True, start="latest", offsets=offsets), f"{scratch_dir}/copy",
+                          checkpoint=f"{scratch_dir}/ck", trigger={"availableNow": True}))
+    assert spark.read.parquet(f"{scratch_dir}/copy").count() == later.count()
+    with pytest.raises(ValueError, match="latest"):
+        read_topic(spark, land, start="latest")
