@@ -100,7 +100,7 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     query meets all rows of its length but those with its own id, so it may
     have fewer than ``k`` results.  Null vectors take no part.  Of rows that
     repeat a query's id the smallest vector asks; repeated candidates each
-    count.  Queries are answered in blocks of bounded size.
+    count.  Queries need not be among the ``vectors``.  Queries are answered in blocks of bounded size.
     """
     spark = vectors.sparkSession
     folder = new_run_dir(spark, "top_k")
@@ -112,12 +112,16 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     schema = "query_id long, rank int, vec_id long, score long"
     if not blocks:
         return spark.createDataFrame([], schema)
+    # The best scores among a few candidates are a floor that better ones must pass.
+    few = rows.limit(QUERY_BLOCK).toArrow().combine_chunks()
+    known = {length: rest for length, *rest in _by_length(few["id"].combine_chunks(), few["vector"].combine_chunks())} if len(few) else {}
     for block in range(blocks):
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         asking = {}
         for length, ids, values in _by_length(part["id"].combine_chunks(), part["vector"].combine_chunks()):
             among = Search(ids, values, k)
-            among.add_shard(ids, values)
+            if length in known:
+                among.add_shard(*known[length])
             asking[length] = ids, values, k, among.scores[:, -1].copy()
         shared = spark.sparkContext.broadcast(asking)
 

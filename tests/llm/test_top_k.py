@@ -41,3 +41,14 @@ def test_odd_vectors_take_no_part(spark):
     assert {r.id: r.vector for r in table.collect()} == {1: [512, -1], 2: None, 3: None, 4: None, 5: None, 6: [256, 1024], 7: []}
     assert {tuple(r) for r in exact_top_k(table, table, 10).collect()} == {(1, 1, 6, 512 * 256 - 1024), (6, 1, 1, 512 * 256 - 1024)}
     assert exact_top_k(table.where("false"), table.where("false")).count() == 0
+
+
+def test_queries_from_another_table(spark):
+    """Made-up queries that score far higher among themselves than any candidate."""
+    rng = np.random.default_rng(5)
+    rows = list(enumerate(rng.integers(-9, 9, (300, 4)).tolist()))
+    queries = [(i, v) for i, v in enumerate(rng.integers(500, 900, (40, 4)).tolist(), 290)]
+    table = lambda r: spark.createDataFrame(r, "id long, vector array<long>").repartition(5)
+    found = exact_top_k(table(rows), table(queries), 6)
+    assert {tuple(r) for r in found.collect()} == brute(rows, queries, 6)
+    assert exact_top_k(table([(1, [1, 2])]).where("false"), table(queries)).count() == 0
