@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm.bitmaps import key_bitmaps, mark
+from rivulet.llm.rows import ROW, with_row_keys, without_rows
 from rivulet.session import new_run_dir
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -80,6 +81,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without those whose text another one keeps."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row of each group of equal texts, as ``exact_duplicates`` chooses.
+
+    Rows are told apart by keys of their own, so a repeated or missing id takes
+    no other text with it; a row with an id goes before one without.
+    """
+    rows = with_row_keys(docs, id_col)
+    found = exact_duplicates(rows, ROW, text_col)
+    return without_rows(rows, found.where("not kept"))

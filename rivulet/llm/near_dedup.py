@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm.arrow_text import split_words, text_slices
 from rivulet.llm.components import connected_components, forest
+from rivulet.llm.rows import ROW, with_row_keys, without_rows
 from rivulet.session import new_run_dir
 
 SHINGLE_WORDS = 4
@@ -177,7 +178,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents, one per component of near-duplicates: the smallest id."""
-    found = near_duplicates(docs, id_col, text_col, size, radius)
-    dropped = found.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """One row per component of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by keys of their own, so a repeated or missing id takes
+    no other text with it; a row with an id goes before one without.
+    """
+    rows = with_row_keys(docs, id_col)
+    found = near_duplicates(rows, ROW, text_col, size, radius)
+    return without_rows(rows, found.where(F.col("component_id") != F.col(ROW)))

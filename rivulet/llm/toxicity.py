@@ -169,7 +169,15 @@ def score_toxicity(docs: DataFrame, machine: FactorizationMachine, id_col: str =
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                threshold: float = THRESHOLD) -> DataFrame:
-    """The documents whose toxicity score lies below ``threshold``."""
-    machine = train_toxicity(docs, labels, id_col=id_col, text_col=text_col)
-    toxic = score_toxicity(docs, machine, id_col, text_col, threshold).where("predicted = 1").select(id_col).distinct()
-    return docs.join(toxic, id_col, "left_anti").select(*docs.columns)
+    """The documents whose toxicity score lies below ``threshold``.
+
+    Each row is judged by its own text where it is read, whatever its id."""
+    shared = docs.sparkSession.sparkContext.broadcast(train_toxicity(docs, labels, id_col=id_col, text_col=text_col))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value.known
+        for batch, texts in text_slices(batches, text_col):
+            scores = shared.value.scores(*terms_of(texts, known), len(texts))
+            yield batch.filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
