@@ -8,6 +8,7 @@ the last return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rivulet.llm.bpe import encode_texts
 from rivulet.llm.exact_dedup import drop_exact_duplicates
@@ -34,9 +35,10 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The documents drawn to the target weights, each once."""
-    chosen = mixture(docs, max_epochs=1).select("doc_id").distinct()
-    return docs.join(chosen, "doc_id", "left_semi").select(*docs.columns)
+    """The documents drawn to the target weights, each once.  Rows that share
+    an id, or have none, stay or go together."""
+    chosen = mixture(docs, max_epochs=1).select(F.col("doc_id").alias("chosen")).distinct()
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("chosen")), "left_semi")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
