@@ -6,14 +6,18 @@ holds every word of the corpus and also keeps a place for words never seen.
 Seating is sampled by Gibbs sweeps, and the table counts of the sweeps are
 averaged into predictive probabilities.
 
-Pairs of words and their seating are kept as Spark tables, since they grow with
-the corpus.  Between sweeps only table counts pass from the contexts to the
-parent, and only a few totals reach the driver.
+Words are told apart by 64-bit hashes, and contexts are dealt into groups by
+ranges of them, as many as the size of the corpus asks for.  One task seats the
+contexts of a group for several sweeps while the parent's probabilities stand
+still; then the groups and the parent exchange table counts.  A pair of words
+that the whole corpus holds once has one table or none, as its own text tells,
+so only pairs that occur again are kept.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,16 @@ from rivulet.session import new_run_dir
 END = xxhash.xxh3_64_intdigest(b"") - 2**63  # no word is empty
 DISCOUNT, STRENGTH = 0.5, 1.0
 BURN_IN, SAMPLES = 10, 20
+# Sweeps between two exchanges with the parent.
+SWEEPS = 5
+# Bytes of text per group of contexts, and pairs that wait in a task before they are added up.
+GROUP_BYTES, WAITING = 32 << 20, 1 << 20
+
+# Binary columns hold packed numbers, one array a row.
+PAIRS = "group int, before binary, word binary, count binary, others binary"
+# Contexts and words (terms) of a group, both sorted, and its repeated pairs as places in them.
+STATE = ("context", "guests", "alone", "term", "seen", "lone", "mean", "at", "follows", "customers", "tables", "total")
+STATE_SCHEMA = "group int, learnt long, opened long, " + ", ".join(f"{name} binary" for name in STATE)
 
 
 def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,42 +60,121 @@ def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _text_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token the preceding word, its own word, and its text.  An end comes
-    before each text."""
+    """Sorted distinct words; per token its pair, which is the place of the
+    preceding word times the number of words plus its own place; and its text.
+    An end comes before each text."""
     hashes, tokens, of = word_tokens(texts)
-    words = hashes[tokens]
-    before = np.concatenate([[END], words[:-1]])
-    before[np.flatnonzero(np.r_[True, of[1:] != of[:-1]])] = END
-    return before[:len(words)], words, of
+    order = np.argsort(hashes)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    words = rank[tokens]
+    before = np.concatenate([rank[-1:], words[:-1]])[:len(words)]
+    before[np.flatnonzero(np.diff(of, prepend=-1))] = rank[-1]
+    return hashes[order], before * len(hashes) + words, of
+
+
+def _group_of(hashes: np.ndarray, groups: int) -> np.ndarray:
+    return ((hashes >> 32) + 2**31) * groups >> 32
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers in the smallest type that holds them (fractions in single
+    precision), after its code."""
+    if values.dtype.kind == "f":
+        values = values.astype(np.float32)
+    else:
+        low, high = values.min(initial=0), values.max(initial=0)
+        values = values.astype(np.int64 if low < 0 else np.min_scalar_type(int(high)))
+    return values.dtype.char.encode() + values.tobytes()
+
+
+def _split(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Packed parts of ``values``, one from each start."""
+    return pa.array([_packed(part) for part in np.split(values, starts[1:])][:len(starts)], pa.binary())
+
 
+def _row(batch: pa.RecordBatch | pa.Table, name: str, row: int = 0) -> np.ndarray:
+    packed = batch.column(name)[row].as_buffer()
+    values = np.frombuffer(packed, np.dtype(packed[:1].to_pybytes().decode()), offset=1)
+    return values.astype(np.float64 if values.dtype.kind == "f" else np.int64)
 
-def _grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An order that sorts by the keys, and where in it each combination begins."""
-    order = np.lexsort(keys)
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    for key in keys:
-        new[1:] |= key[order][1:] != key[order][:-1]
-    return order, np.flatnonzero(new)
 
+def _one_row(state: dict) -> pa.Table:
+    opened = int(state["tables"].sum() + state["alone"].sum())
+    return pa.table(
+        [pa.array([state["group"]], pa.int32()), pa.array([int(state["guests"].sum())]), pa.array([opened]),
+         *(pa.array([_packed(state[name])], pa.binary()) for name in STATE)], names=["group", "learnt", "opened", *STATE])
 
-def count_pairs(docs: DataFrame) -> DataFrame:
-    """How often each ``word`` follows each other one (``before``) in the
-    documents to learn from.  ``docs`` holds ``text`` and ``learn`` (1 or 0);
-    pairs that only other documents hold have a count of 0."""
+
+def _grouped_pairs(hashes: np.ndarray, pairs: np.ndarray, count: np.ndarray, others: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Sorted distinct pairs as one row per group of contexts."""
+    before, words = hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]
+    group = _group_of(before, groups)
+    at = _starts(group)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(group[at], pa.int32()), *(_split(x, at) for x in (before, words, count, others))],
+        names=["group", "before", "word", "count", "others"])
+
+
+def count_pairs(docs: DataFrame, groups: int) -> DataFrame:
+    """How often each word follows each other one in pieces of the corpus: in
+    documents to learn from (``count``) and in ``others``.  ``docs`` holds
+    ``learn`` (1 or 0) and ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            before, words, of = _text_pairs(texts)
-            order, at = _grouped(words, before)
+            hashes, pairs, of = _text_pairs(texts)
+            learn = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            both = np.sort(pairs * 2 + learn[of])
+            at = _starts(both >> 1)
             if len(at):
-                learn = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)[of]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(before[order][at]), pa.array(words[order][at]), pa.array(np.add.reduceat(learn[order], at))],
-                    names=["before", "word", "count"])
-
-    return docs.select("learn", "text").mapInArrow(count, "before long, word long, count long").groupBy("before", "word").agg(
-        F.sum("count").alias("count"))
+                count = np.add.reduceat(both & 1, at)
+                yield _grouped_pairs(hashes, both[at] >> 1, count, np.diff(np.append(at, len(both))) - count, groups)
+
+    return docs.select("learn", "text").mapInArrow(count, PAIRS)
+
+
+def _added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Sorted pairs of all parts, with their counts added up.  Empties ``parts``."""
+    before, word, count, others = (np.concatenate([part[i] for part in parts]) for i in range(4))
+    parts.clear()
+    order = np.lexsort([word, before])
+    before, word = before[order], word[order]
+    at = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])][:len(word)])
+    return before[at], word[at], np.add.reduceat(count[order], at), np.add.reduceat(others[order], at)
+
+
+def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The restaurants of one group of contexts before any sweep."""
+    parts, waiting, held = [], 0, 0
+    for batch in batches:
+        for row in range(len(batch)):
+            parts.append(tuple(_row(batch, name, row) for name in ("before", "word", "count", "others")))
+            waiting += len(parts[-1][0])
+            if waiting > max(held // 2, WAITING):
+                parts, waiting = [_added(parts)], 0
+                held = len(parts[0][0])
+        group = batch.column("group")[0].as_py() if len(batch) else group
+    before, word, count, others = _added(parts)
+    context, at = np.unique(before, return_inverse=True)
+    term, follows = np.unique(word, return_inverse=True)
+    again = count + others > 1
+    once = np.where(again, 0, count)
+
+    def totals(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(places, values, size).astype(np.int64)
+
+    customers = count[again]
+    yield from _one_row({
+        "group": group, "context": context, "guests": totals(at, count, len(context)), "alone": totals(at, once, len(context)),
+        "term": term, "seen": totals(follows, count, len(term)), "lone": totals(follows, once, len(term)), "mean": np.zeros(len(term)),
+        "at": at[again], "follows": follows[again], "customers": customers,
+        "tables": np.minimum(customers, 1), "total": np.zeros(len(customers), np.int64)}).to_batches()
 
 
 def _seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -90,30 +183,60 @@ def _seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> n
     ``new`` is the weight of opening a table.  Customers are seated in groups
     that double in size, each by the tables open when it comes.
     """
-    tables, seated = (customers > 0).astype(float), 1.0
-    while (left := customers - seated).max(initial=0) > 0:
-        group = np.clip(left, 0, seated).astype(np.int64)
-        share = new / (new + np.maximum(seated - DISCOUNT * tables, 1e-9))
-        tables += rng.binomial(group, np.clip(share, 0, 1))
+    tables, seated = (customers > 0).astype(np.int64), 1
+    left = np.flatnonzero(customers > seated)
+    while len(left):
+        group = np.minimum(customers[left] - seated, seated)
+        share = new[left] / (new[left] + np.maximum(seated - DISCOUNT * tables[left], 1e-9))
+        tables[left] += rng.binomial(group, np.clip(share, 0, 1))
         seated *= 2
+        left = left[customers[left] > seated]
     return tables
 
 
-def _seated(rows: DataFrame, sweep: int) -> DataFrame:
-    """``rows`` with ``tables`` for their ``customers``, in place of ``new``,
-    the weight of opening one."""
+def _ask_words(states: DataFrame, groups: int, value: Callable[[pa.RecordBatch, int], np.ndarray],
+               answer: Callable[[int, np.ndarray], tuple[np.ndarray, int]]) -> DataFrame:
+    """Add up a ``value`` of each group's words over all groups, and send every
+    group the ``answer`` to the sums of its words, in their order.  ``amount``
+    adds up to the total that the answers give."""
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            customers, new, words = (batch.column(name).to_numpy() for name in ("customers", "new", "word"))
-            rng = np.random.default_rng([sweep, xxhash.xxh3_64_intdigest(words.tobytes())])
-            tables = _seat(customers, new, rng)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tables) if name == "new" else batch.column(name) for name in batch.schema.names],
-                names=["tables" if name == "new" else name for name in batch.schema.names])
+            for row in range(len(batch)):
+                term = _row(batch, "term", row)
+                to = _group_of(term, groups)
+                at = _starts(to)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(to[at], pa.int32()), pa.array(np.full(len(at), batch.column("group")[row].as_py()), pa.int32()),
+                     _split(term, at), _split(value(batch, row), at)], names=["to", "group", "term", "value"])
+
+    def reply(asked: pa.Table) -> pa.Table:
+        terms = [_row(asked, "term", row) for row in range(len(asked))]
+        words, places = np.unique(np.concatenate(terms), return_inverse=True)
+        sums = np.bincount(places, np.concatenate([_row(asked, "value", row) for row in range(len(asked))]), len(words)).astype(np.int64)
+        values, amount = answer(asked.column("to")[0].as_py(), sums)
+        return pa.table([asked.column("group"), asked.column("to"), _split(values[places], np.cumsum([0, *map(len, terms[:-1])])),
+                         pa.array([amount] + [0] * (len(asked) - 1))], names=["group", "to", "value", "amount"])
+
+    return states.mapInArrow(send, "to int, group int, term binary, value binary").groupBy("to").applyInArrow(
+        reply, "group int, to int, value binary, amount long")
+
 
-    kinds = [f"{'tables' if f.name == 'new' else f.name} {f.dataType.simpleString()}" for f in rows.schema]
-    return rows.mapInArrow(seat, ", ".join(kinds))
+def _told(states: DataFrame, answers: DataFrame, change: Callable[[dict, np.ndarray], None]) -> DataFrame:
+    """The groups after each has changed its state by the answers it got."""
+
+    def update(state: pa.Table, answer: pa.Table) -> pa.Table:
+        now = {"group": state.column("group")[0].as_py()} | {name: _row(state, name) for name in STATE}
+        order = np.argsort(answer.column("to").to_numpy())
+        change(now, np.concatenate([_row(answer, "value", int(row)) for row in order]))
+        return _one_row(now)
+
+    return states.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(update, STATE_SCHEMA)
+
+
+def _tables_by_word(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    lone = _row(batch, "lone", row)
+    return lone + np.bincount(_row(batch, "follows", row), _row(batch, "tables", row), len(lone)).astype(np.int64)
 
 
 def _total(rows: DataFrame, column: str) -> float:
@@ -125,61 +248,140 @@ def _drop(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def sample_restaurants(pairs: DataFrame) -> DataFrame:
-    """``pairs`` (``before``, ``word``, ``count``) with ``seen``, the count of
-    the word after all others, and ``chance``, its averaged probability after
-    this one.  Words never seen are one event.
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query when it ends: every step here is
+    written out, so none is read again."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
 
-    A pair seen once always has one table, so only the others are seated anew.
-    """
+
+def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int, float]:
+    """The restaurants of all groups of contexts after the last sweep, the
+    number of tokens and of distinct words learnt from, and the probability of
+    a word never seen.  ``pairs`` is what ``count_pairs`` returns."""
     spark = pairs.sparkSession
     folder = new_run_dir(spark, "restaurants")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    count, single = F.col("count"), F.count_if(F.col("count") == 1).cast("double").alias("single")
-    words = kept(pairs.groupBy("word").agg(F.sum(count).alias("seen"), single).where("seen > 0"), "words")
-    contexts = kept(pairs.groupBy("before").agg(F.sum(count).alias("guests"), single), "contexts")
-    size, singles = words.count() + 1, _total(words, "single")
-    seats = kept(pairs.where("count > 1").select(
-        "before", "word", count.cast("double").alias("customers"), F.lit(0.0).alias("total"), F.lit(1.0).alias("tables")), "seats")
-    parent = words.select("word", "single", F.lit(0.0).alias("mean"))
-    # Without any words to seat, all is left to those never seen.
-    top, floors = size - 1.0, float(size == 1)
-    for sweep in range(BURN_IN + SAMPLES if size > 1 else 0):
-        share = 1 / SAMPLES if sweep >= BURN_IN else 0.0
-        # Tables of the context restaurants are the parent's customers.
-        sent = STRENGTH + singles + _total(seats, "tables")
-        arrived = parent.join(seats.groupBy("word").agg(F.sum("tables").alias("more")), "word", "left").select(
-            "word", "single", "mean", (F.col("single") + F.coalesce("more", F.lit(0.0))).alias("customers"),
-            F.lit((STRENGTH + DISCOUNT * top) / size).alias("new"))
-        own = (F.col("customers") - DISCOUNT * F.col("tables")) / sent
-        parent = kept(_seated(arrived, sweep).select(
-            "word", "single", "tables", own.alias("own"), (F.col("mean") + share * own).alias("mean")), f"parent{sweep}")
-        top = _total(parent, "tables")
-        floor = (STRENGTH + DISCOUNT * top) / size / sent
-        floors += share * floor
-        opening = contexts.join(seats.groupBy("before").agg(F.sum("tables").alias("more")), "before").select(
-            "before", (STRENGTH + DISCOUNT * (F.col("single") + F.col("more"))).alias("opening"))
-        seats = kept(_seated(seats.join(parent.select("word", "own"), "word").join(opening, "before").select(
-            "before", "word", "customers", (F.col("total") + share * F.col("tables")).alias("total"),
-            (F.col("opening") * (F.col("own") + floor)).alias("new")), sweep), f"seats{sweep}")
-        parent = parent.select("word", "single", "mean")
-        if sweep:
-            _drop(spark, f"{folder}/parent{sweep - 1}")
-            _drop(spark, f"{folder}/seats{sweep - 1}")
-
-    tables = pairs.where("count < 2").select("before", "word", count.cast("double").alias("customers"), count.cast("double").alias("total"))
-    tables = tables.unionByName(seats.select("before", "word", "customers", "total"))
-    opening = contexts.join(seats.groupBy("before").agg(F.sum("total").alias("more")), "before", "left").select(
-        "before", "guests", (STRENGTH + DISCOUNT * (F.col("single") + F.coalesce("more", F.lit(0.0)))).alias("opening"))
-    of_word = words.select("word", "seen").join(parent.select("word", "mean"), "word")
-    chance = (F.col("customers") - DISCOUNT * F.col("total") + F.col("opening") * (F.coalesce("mean", F.lit(0.0)) + floors)) / (
-        STRENGTH + F.col("guests"))
-    return tables.join(of_word, "word", "left").join(opening, "before").select(
-        "before", "word", F.col("customers").cast("long").alias("count"), F.coalesce("seen", F.lit(0)).alias("seen"), chance.alias("chance"))
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    def count_words(_: int, sums: np.ndarray) -> tuple[np.ndarray, int]:
+        return sums, int(np.count_nonzero(sums))
+
+    def take_seen(state: dict, seen: np.ndarray) -> None:
+        state["seen"] = seen
+
+    with _shuffles_removed(spark):
+        opened = kept(pairs.groupBy("group").applyInArrow(_open, STATE_SCHEMA), "opened")
+        tokens = int(_total(opened, "learnt"))
+        seen = kept(_ask_words(opened, groups, lambda batch, row: _row(batch, "seen", row), count_words), "seen")
+        known = int(_total(seen, "amount"))
+        states = kept(_told(opened, seen, take_seen), "states0")
+        _drop(spark, f"{folder}/opened")
+        _drop(spark, f"{folder}/seen")
+        size, top, floors = known + 1, float(known), 0.0
+        for start in range(0, BURN_IN + SAMPLES, SWEEPS):
+            # Tables of the context restaurants are the parent's customers.
+            sent = STRENGTH + _total(states, "opened")
+            opening = (STRENGTH + DISCOUNT * top) / size
+
+            def seat_parent(group: int, customers: np.ndarray, start=start, sent=sent, opening=opening) -> tuple[np.ndarray, int]:
+                tables = _seat(customers, np.full(len(customers), opening), np.random.default_rng([start, 0, group]))
+                return (customers - DISCOUNT * tables) / sent, int(tables.sum())
+
+            own = kept(_ask_words(states, groups, _tables_by_word, seat_parent), f"own{start}")
+            top = _total(own, "amount")
+            floor = (STRENGTH + DISCOUNT * top) / size / sent
+            share = 1 / SAMPLES if start >= BURN_IN else 0.0
+            floors += SWEEPS * share * floor
+
+            def seat_contexts(state: dict, own: np.ndarray, start=start, floor=floor, share=share) -> None:
+                rng = np.random.default_rng([start, 1, state["group"]])
+                at, chance = state["at"], own[state["follows"]] + floor
+                for _ in range(SWEEPS):
+                    opening = STRENGTH + DISCOUNT * (state["alone"] + np.bincount(at, state["tables"], len(state["alone"])))
+                    state["tables"] = _seat(state["customers"], opening[at] * chance, rng)
+                    state["total"] = state["total"] + (state["tables"] if share else 0)
+                state["mean"] = state["mean"] + SWEEPS * share * own
+
+            earlier, states = f"{folder}/states{start}", kept(_told(states, own, seat_contexts), f"states{start + SWEEPS}")
+            _drop(spark, earlier)
+            _drop(spark, f"{folder}/own{start}")
+    return states, tokens, known, floors
+
+
+class _Chances:
+    """Probabilities of the pairs of one group of contexts."""
+
+    def __init__(self, batch: pa.RecordBatch, row: int, floor: float):
+        self.context, self.term, self.seen = (_row(batch, name, row) for name in ("context", "term", "seen"))
+        at, total = _row(batch, "at", row), _row(batch, "total", row) / SAMPLES
+        self.pairs = at * len(self.term) + _row(batch, "follows", row)
+        self.left = _row(batch, "customers", row) - DISCOUNT * total
+        self.opening = STRENGTH + DISCOUNT * (_row(batch, "alone", row) + np.bincount(at, total, len(self.context)))
+        self.guests = STRENGTH + _row(batch, "guests", row)
+        self.parent = _row(batch, "mean", row) + floor
+
+    def of(self, before: np.ndarray, word: np.ndarray, once: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often each word was seen, and its probability after ``before``.
+        ``once`` is the count of a pair that the corpus holds a single time."""
+        at, follows = np.searchsorted(self.context, before), np.searchsorted(self.term, word)
+        pairs = at * len(self.term) + follows
+        place = np.searchsorted(self.pairs, pairs)
+        left = (1 - DISCOUNT) * once
+        again = np.flatnonzero(np.append(self.pairs, -1)[place] == pairs)
+        left[again] = self.left[place[again]]
+        return self.seen[follows], (left + self.opening[at] * self.parent[follows]) / self.guests[at]
+
+
+def _with_chances(rows: DataFrame, states: DataFrame, floor: float,
+                  use: Callable[[_Chances, pa.RecordBatch, int], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``use`` makes of each of the ``rows``, given the chances of its group."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                if batch.column("context")[row].is_valid:
+                    chances = _Chances(batch, row, floor)
+                else:
+                    yield use(chances, batch, row)
+
+    both = states.unionByName(rows, allowMissingColumns=True)
+    # The state of a group comes before its other rows.
+    return both.repartition("group").sortWithinPartitions("group", F.col("context").isNull()).mapInArrow(look_up, schema)
+
+
+def sample_restaurants(pairs: DataFrame) -> DataFrame:
+    """``pairs`` (``before``, ``word``, ``count``, each pair once) with ``seen``,
+    the count of the word after all others, and ``chance``, its averaged
+    probability after this one.  Words never seen are one event."""
+    groups = 1 + pairs.count() * 8 // GROUP_BYTES
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            before, word, count = (batch.column(name).to_numpy() for name in ("before", "word", "count"))
+            hashes, places = np.unique(np.concatenate([before, word]), return_inverse=True)
+            keys = places[:len(before)] * len(hashes) + places[len(before):]
+            order = np.argsort(keys)
+            if len(order):
+                yield _grouped_pairs(hashes, keys[order], count[order], (count[order] == 0).astype(int), groups)
+
+    def chances(found: _Chances, batch: pa.RecordBatch, row: int) -> pa.RecordBatch:
+        before, word, count = (_row(batch, name, row) for name in ("before", "word", "count"))
+        seen, chance = found.of(before, word, count.astype(float))
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (before, word, count, seen, chance)],
+                                          names=["before", "word", "count", "seen", "chance"])
+
+    rows = pairs.select("before", "word", "count").mapInArrow(split, PAIRS)
+    states, _, _, floor = seat_restaurants(rows, groups)
+    return _with_chances(rows, states, floor, chances, "before long, word long, count long, seen long, chance double")
 
 
 def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -194,31 +396,49 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text per row and added up; other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "language_model")
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
     learn = F.when(F.coalesce(held_out("id", folds, fold), F.lit(False)), 0).otherwise(1)
-    count_pairs(rows.select(learn.alias("learn"), "text")).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    tokens = int(_total(pairs, "count"))
-    known = pairs.where("count > 0").select("word").distinct().count()
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select("id", learn.alias("learn"), "text")
+    kind = rows.schema["id"].dataType.simpleString()
+    groups = 1 + int(_total(rows.select(F.octet_length("text").alias("size")), "size")) // GROUP_BYTES
+    states, tokens, known, floor = seat_restaurants(count_pairs(rows, groups), groups)
     base_total = float(np.log10(tokens + 0.5 * (known + 1)))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            before, words, of = _text_pairs(texts)
-            order, at = _grouped(words, before, of)
+            hashes, pairs, of = _text_pairs(texts)
+            keys = np.sort(pairs * len(texts) + of)
+            each = _starts(keys)
+            n, pairs, of = np.diff(np.append(each, len(keys))), keys[each] // len(texts), keys[each] % len(texts)
+            at = _starts(pairs)
+            before, words = hashes[pairs[at] // len(hashes)], hashes[pairs[at] % len(hashes)]
+            group = _group_of(before, groups)
+            first = _starts(group)
+            cuts = at[first]
+            # Texts are numbered anew among those that meet a group.
+            found = [np.unique(part, return_inverse=True) for part in np.split(of, cuts[1:])]
+            texts_of = np.concatenate([texts for texts, _ in found])
+            starts = np.cumsum([0, *(len(texts) for texts, _ in found)])
+            ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), batch.column(0).take(pa.array(texts_of)))
+            learn = batch.column(1).to_numpy(zero_copy_only=False)[texts_of]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(of[order][at])), pa.array(before[order][at]), pa.array(words[order][at]),
-                 pa.array(np.diff(np.append(at, len(order))))], names=["id", "before", "word", "n"])
-
-    chances = sample_restaurants(pairs).select(
-        "before", "word", (F.col("seen") > 0).cast("long").alias("known"),
-        (F.log10(F.col("seen") + 0.5) - base_total).alias("base"), F.log10("chance").alias("chance"))
-    found = rows.mapInArrow(split, f"id {kind}, before long, word long, n long").join(chances, ["before", "word"])
-    totals = found.groupBy("id").agg(
-        F.sum("n").alias("n_tokens"), F.sum(F.col("n") * F.col("known")).alias("n_known"),
-        F.sum(F.col("n") * F.col("base")).alias("base_score"), F.sum(F.col("n") * F.col("chance")).alias("score"))
+                [pa.array(group[first], pa.int32()), ids, _split(learn, starts[:-1]), _split(before, first), _split(words, first),
+                 _split(np.diff(np.append(at, len(of))), first), _split(np.concatenate([places for _, places in found]), cuts), _split(n, cuts)],
+                names=["group", "ids", "learn", "before", "word", "texts", "of", "n"])
+
+    def score(chances: _Chances, batch: pa.RecordBatch, row: int) -> pa.RecordBatch:
+        of, n, texts, learn = (_row(batch, name, row) for name in ("of", "n", "texts", "learn"))
+        once = learn[of[np.cumsum(texts) - texts]].astype(float)
+        seen, chance = chances.of(_row(batch, "before", row), _row(batch, "word", row), once)
+        sums = [np.bincount(of, n * np.repeat(x, texts), len(learn)) for x in (
+            np.ones(len(seen)), seen > 0, np.log10(seen + 0.5) - base_total, np.log10(chance))]
+        return pa.RecordBatch.from_arrays(
+            [batch.column("ids")[row].values, *(pa.array(x.astype(np.int64)) for x in sums[:2]), *(pa.array(x) for x in sums[2:])],
+            names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    pieces = rows.mapInArrow(split, f"group int, ids array<{kind}>, learn binary, before binary, word binary, "
+                                    "texts binary, of binary, n binary")
+    found = _with_chances(pieces, states, floor, score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+    totals = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
     return totals.select(
         F.col("id").alias(id_col), F.coalesce(held_out("id", folds, fold), F.lit(False)).alias("held_out"),
         "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

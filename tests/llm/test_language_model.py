@@ -78,3 +78,17 @@ def test_no_documents_or_none_to_learn_from(spark):
     rows = lm.score_corpus(docs).collect()
     assert rows and all(r.n_known == 0 and r.train_tokens == 0 and abs(r.score) < 1e-9 for r in rows)
     assert lm.score_corpus(docs.where("false")).count() == 0
+
+
+def test_scores_do_not_depend_on_partitions(spark):
+    docs = spark.createDataFrame(docs_with_order(150), "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in lm.score_corpus(docs.repartition(n)).collect()} for n in (1, 7))
+    assert one.keys() == many.keys() and all(isclose(one[i], many[i], rel_tol=1e-9) for i in one)
+
+
+def test_only_pairs_that_occur_again_are_kept_between_sweeps(spark):
+    texts = [f"a{i} b{i} c{i}" for i in range(500)] + ["same words"] * 3
+    pairs = lm.count_pairs(spark.createDataFrame([(1, t) for t in texts], "learn int, text string"), groups=3)
+    states, tokens, known, _ = lm.seat_restaurants(pairs, groups=3)
+    kept = [n for row in states.toArrow().to_batches() for i in range(len(row)) for n in lm._row(row, "customers", i)]
+    assert (kept, tokens, known) == ([3, 3, 3], 2009, 1503)
