@@ -12,6 +12,11 @@ contexts of a group for several sweeps while the parent's probabilities stand
 still; then the groups and the parent exchange table counts.  A pair of words
 that the whole corpus holds once has one table or none, as its own text tells,
 so only pairs that occur again are kept.
+
+To score the corpus, slices of it ask the groups for the chances of their pairs
+and add them up by text when all answers are back.  What is sent for a text thus
+does not grow with the number of groups.  The texts take turns, so that only a
+part of the corpus is under way at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +27,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +42,8 @@ BURN_IN, SAMPLES = 10, 20
 SWEEPS = 5
 # Bytes of text per group of contexts, and pairs that wait in a task before they are added up.
 GROUP_BYTES, WAITING = 32 << 20, 1 << 20
+# Parts of the corpus that are scored one after the other, and bytes of rows that a task is handed at once.
+TURNS, HANDED_BYTES = 4, 16 << 20
 
 # Binary columns hold packed numbers, one array a row.
 PAIRS = "group int, before binary, word binary, count binary, others binary"
@@ -93,6 +101,11 @@ def _packed(values: np.ndarray) -> bytes:
     return values.dtype.char.encode() + values.tobytes()
 
 
+def _exact(values: np.ndarray) -> bytes:
+    """Fractions packed in double precision."""
+    return b"d" + values.astype(np.float64).tobytes()
+
+
 def _split(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """Packed parts of ``values``, one from each start."""
     return pa.array([_packed(part) for part in np.split(values, starts[1:])][:len(starts)], pa.binary())
@@ -248,17 +261,27 @@ def _drop(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def _kept(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` as written to a new folder."""
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Remove the shuffle files of each query when it ends: every step here is
-    written out, so none is read again."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, "true")
+def _large_rows(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to tasks by size, as each may hold many numbers, and remove the
+    shuffle files of each query when it ends: every step here is written out, so
+    none is read again."""
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.execution.arrow.maxBytesPerBatch": str(HANDED_BYTES)}
+    earlier = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, earlier)
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
 
 
 def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int, float]:
@@ -269,8 +292,7 @@ def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int
     folder = new_run_dir(spark, "restaurants")
 
     def kept(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+        return _kept(rows, f"{folder}/{name}")
 
     def count_words(_: int, sums: np.ndarray) -> tuple[np.ndarray, int]:
         return sums, int(np.count_nonzero(sums))
@@ -278,7 +300,7 @@ def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int
     def take_seen(state: dict, seen: np.ndarray) -> None:
         state["seen"] = seen
 
-    with _shuffles_removed(spark):
+    with _large_rows(spark):
         opened = kept(pairs.groupBy("group").applyInArrow(_open, STATE_SCHEMA), "opened")
         tokens = int(_total(opened, "learnt"))
         seen = kept(_ask_words(opened, groups, lambda batch, row: _row(batch, "seen", row), count_words), "seen")
@@ -340,6 +362,10 @@ class _Chances:
         left[again] = self.left[place[again]]
         return self.seen[follows], (left + self.opening[at] * self.parent[follows]) / self.guests[at]
 
+    def learnt_after(self, before: np.ndarray) -> np.ndarray:
+        """How many words were learnt after each of the words."""
+        return (self.guests[np.searchsorted(self.context, before)] - STRENGTH).astype(np.int64)
+
 
 def _with_chances(rows: DataFrame, states: DataFrame, floor: float,
                   use: Callable[[_Chances, pa.RecordBatch, int], pa.RecordBatch], schema: str) -> DataFrame:
@@ -353,7 +379,7 @@ def _with_chances(rows: DataFrame, states: DataFrame, floor: float,
                 else:
                     yield use(chances, batch, row)
 
-    both = states.unionByName(rows, allowMissingColumns=True)
+    both = states.drop("learnt", "opened", "lone", "tables").unionByName(rows, allowMissingColumns=True)
     # The state of a group comes before its other rows.
     return both.repartition("group").sortWithinPartitions("group", F.col("context").isNull()).mapInArrow(look_up, schema)
 
@@ -384,6 +410,54 @@ def sample_restaurants(pairs: DataFrame) -> DataFrame:
     return _with_chances(rows, states, floor, chances, "before long, word long, count long, seen long, chance double")
 
 
+def _ask_pairs(docs: DataFrame, groups: int) -> DataFrame:
+    """The distinct pairs of each slice of the texts, one row per group of
+    contexts.  One row of a slice also carries its ids and, in the order of all
+    its pairs, in how many ``texts`` each occurs, which (``of``) and how often
+    (``n``)."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
+        for batch, texts in text_slices(batches):
+            hashes, pairs, of = _text_pairs(texts)
+            keys = np.sort(pairs * len(texts) + of)
+            each = _starts(keys)
+            n, pairs, of = np.diff(np.append(each, len(keys))), keys[each] // len(texts), keys[each] % len(texts)
+            at = _starts(pairs)
+            # Every word of a text, its end included, also comes before another one.
+            follow = np.bincount(pairs[at] // len(hashes), minlength=len(hashes))
+            group = _group_of(hashes, groups)
+            first = _starts(group)
+            cuts = (np.cumsum(follow) - follow)[first]
+            learn = batch.column(1).to_numpy(zero_copy_only=False)[of[at]]
+            carrier = number % len(first)
+            carried = [pa.array([_packed(x) if row == carrier else None for row in range(len(first))], pa.binary())
+                       for x in (np.diff(np.append(at, len(of))), of, n)]
+            ids = pa.ListArray.from_arrays(pa.array(np.where(np.arange(len(first) + 1) > carrier, len(texts), 0), pa.int32()), batch.column(0))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[first], pa.int32()), pa.array(np.full(len(first), number)), _split(hashes, first), _split(follow, first),
+                 _split(hashes[pairs[at] % len(hashes)], cuts), _split(learn, cuts), ids, *carried],
+                names=["group", "slice", "before", "follow", "word", "learn", "ids", "texts", "of", "n"])
+            number += 1
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "learn", "text").mapInArrow(
+        ask, "group int, slice long, before binary, follow binary, word binary, learn binary, "
+             f"ids array<{kind}>, texts binary, of binary, n binary")
+
+
+def _answer_pairs(chances: _Chances, batch: pa.RecordBatch, row: int) -> pa.RecordBatch:
+    """The same row with the chances of its pairs, and how often each preceding
+    word was learnt, in place of the words."""
+    before, follow, word, learn = (_row(batch, name, row) for name in ("before", "follow", "word", "learn"))
+    _, chance = chances.of(np.repeat(before, follow), word, learn.astype(float))
+    same = batch.slice(row, 1)
+    return pa.RecordBatch.from_arrays(
+        [*(same.column(name) for name in ("group", "slice", "follow", "ids", "texts", "of", "n")),
+         pa.array([_packed(chances.learnt_after(before))], pa.binary()), pa.array([_exact(chance)], pa.binary())],
+        names=["group", "slice", "follow", "ids", "texts", "of", "n", "seen", "chance"])
+
+
 def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  folds: int = 5, fold: int = 1) -> DataFrame:
     """Train on the documents that are not held out and score all of them.
@@ -403,41 +477,30 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     states, tokens, known, floor = seat_restaurants(count_pairs(rows, groups), groups)
     base_total = float(np.log10(tokens + 0.5 * (known + 1)))
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            hashes, pairs, of = _text_pairs(texts)
-            keys = np.sort(pairs * len(texts) + of)
-            each = _starts(keys)
-            n, pairs, of = np.diff(np.append(each, len(keys))), keys[each] // len(texts), keys[each] % len(texts)
-            at = _starts(pairs)
-            before, words = hashes[pairs[at] // len(hashes)], hashes[pairs[at] % len(hashes)]
-            group = _group_of(before, groups)
-            first = _starts(group)
-            cuts = at[first]
-            # Texts are numbered anew among those that meet a group.
-            found = [np.unique(part, return_inverse=True) for part in np.split(of, cuts[1:])]
-            texts_of = np.concatenate([texts for texts, _ in found])
-            starts = np.cumsum([0, *(len(texts) for texts, _ in found)])
-            ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), batch.column(0).take(pa.array(texts_of)))
-            learn = batch.column(1).to_numpy(zero_copy_only=False)[texts_of]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(group[first], pa.int32()), ids, _split(learn, starts[:-1]), _split(before, first), _split(words, first),
-                 _split(np.diff(np.append(at, len(of))), first), _split(np.concatenate([places for _, places in found]), cuts), _split(n, cuts)],
-                names=["group", "ids", "learn", "before", "word", "texts", "of", "n"])
-
-    def score(chances: _Chances, batch: pa.RecordBatch, row: int) -> pa.RecordBatch:
-        of, n, texts, learn = (_row(batch, name, row) for name in ("of", "n", "texts", "learn"))
-        once = learn[of[np.cumsum(texts) - texts]].astype(float)
-        seen, chance = chances.of(_row(batch, "before", row), _row(batch, "word", row), once)
-        sums = [np.bincount(of, n * np.repeat(x, texts), len(learn)) for x in (
+    def add_up(answers: pa.Table) -> pa.Table:
+        # Groups are ranges of preceding words, so in their order the pairs are sorted as in the slice.
+        order = np.argsort(answers.column("group").to_numpy())
+        seen, follow, chance = (np.concatenate([_row(answers, name, int(row)) for row in order]) for name in ("seen", "follow", "chance"))
+        carrier = answers.column("of").is_valid().to_pylist().index(True)
+        texts, of, n = (_row(answers, name, carrier) for name in ("texts", "of", "n"))
+        ids = answers.column("ids")[carrier].values
+        # A text has the same words before others as after others, so its base score may be summed over either.
+        seen = np.repeat(seen, follow)
+        sums = [np.bincount(of, n * np.repeat(x, texts), len(ids)) for x in (
             np.ones(len(seen)), seen > 0, np.log10(seen + 0.5) - base_total, np.log10(chance))]
-        return pa.RecordBatch.from_arrays(
-            [batch.column("ids")[row].values, *(pa.array(x.astype(np.int64)) for x in sums[:2]), *(pa.array(x) for x in sums[2:])],
-            names=["id", "n_tokens", "n_known", "base_score", "score"])
-
-    pieces = rows.mapInArrow(split, f"group int, ids array<{kind}>, learn binary, before binary, word binary, "
-                                    "texts binary, of binary, n binary")
-    found = _with_chances(pieces, states, floor, score, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+        return pa.table([ids, *(pa.array(x.astype(np.int64)) for x in sums[:2]), *(pa.array(x) for x in sums[2:])],
+                        names=["id", "n_tokens", "n_known", "base_score", "score"])
+
+    answer = (f"group int, slice long, follow binary, ids array<{kind}>, texts binary, of binary, n binary, "
+              "seen binary, chance binary")
+    folder, turns = new_run_dir(spark, "scores"), min(groups, TURNS)
+    with _large_rows(spark):
+        for turn in range(turns):
+            asked = _ask_pairs(rows.where(F.pmod(F.xxhash64("id"), F.lit(turns)) == turn), groups)
+            scores = _with_chances(asked, states, floor, _answer_pairs, answer).groupBy("slice").applyInArrow(
+                add_up, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+            _kept(scores, f"{folder}/turn={turn}")
+    found = spark.read.schema(scores.schema).parquet(*(f"{folder}/turn={turn}" for turn in range(turns)))
     totals = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
     return totals.select(
         F.col("id").alias(id_col), F.coalesce(held_out("id", folds, fold), F.lit(False)).alias("held_out"),

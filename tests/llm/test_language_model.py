@@ -92,3 +92,17 @@ def test_only_pairs_that_occur_again_are_kept_between_sweeps(spark):
     states, tokens, known, _ = lm.seat_restaurants(pairs, groups=3)
     kept = [n for row in states.toArrow().to_batches() for i in range(len(row)) for n in lm._row(row, "customers", i)]
     assert (kept, tokens, known) == ([3, 3, 3], 2009, 1503)
+
+
+def test_what_is_sent_for_a_text_does_not_grow_with_the_groups(spark, monkeypatch):
+    docs = spark.createDataFrame(docs_with_order(150), "doc_id long, text string").repartition(2)
+    few = {r.doc_id: r for r in lm.score_corpus(docs).collect()}
+    monkeypatch.setattr(lm, "GROUP_BYTES", 8 << 10)
+    many = {r.doc_id: r for r in lm.score_corpus(docs).collect()}
+    assert few.keys() == many.keys()
+    for i, r in few.items():
+        assert (r.n_tokens, r.n_known) == (many[i].n_tokens, many[i].n_known) and isclose(r.base_score, many[i].base_score, rel_tol=1e-9)
+        assert isclose(r.score, many[i].score, rel_tol=0.05)
+    asked = lm._ask_pairs(docs.selectExpr("doc_id as id", "1 as learn", "text"), groups=20)
+    sent = asked.selectExpr("count(*) as rows", "sum(size(ids)) as ids", "count(of) as carriers", "count(distinct slice) as slices").first()
+    assert sent.rows > 20 and sent.ids == len(few) and sent.carriers == sent.slices
