@@ -41,9 +41,9 @@ BURN_IN, SAMPLES = 10, 20
 # Sweeps between two exchanges with the parent.
 SWEEPS = 5
 # Bytes of text per group of contexts, and pairs that wait in a task before they are added up.
-GROUP_BYTES, WAITING = 32 << 20, 1 << 20
+GROUP_BYTES, WAITING = 16 << 20, 1 << 19
 # Parts of the corpus that are scored one after the other, and bytes of rows that a task is handed at once.
-TURNS, HANDED_BYTES = 4, 16 << 20
+TURNS, HANDED_BYTES = 4, 8 << 20
 
 # Binary columns hold packed numbers, one array a row.
 PAIRS = "group int, before binary, word binary, count binary, others binary"
@@ -90,14 +90,18 @@ def _starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]][:len(ordered)])
 
 
-def _packed(values: np.ndarray) -> bytes:
+def _small(values: np.ndarray) -> np.ndarray:
     """The numbers in the smallest type that holds them (fractions in single
-    precision), after its code."""
+    precision)."""
     if values.dtype.kind == "f":
-        values = values.astype(np.float32)
-    else:
-        low, high = values.min(initial=0), values.max(initial=0)
-        values = values.astype(np.int64 if low < 0 else np.min_scalar_type(int(high)))
+        return values.astype(np.float32)
+    low, high = values.min(initial=0), values.max(initial=0)
+    return values.astype(np.int64 if low < 0 else np.min_scalar_type(int(high)))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The numbers in the smallest type that holds them, after its code."""
+    values = _small(values)
     return values.dtype.char.encode() + values.tobytes()
 
 
@@ -152,30 +156,51 @@ def count_pairs(docs: DataFrame, groups: int) -> DataFrame:
     return docs.select("learn", "text").mapInArrow(count, PAIRS)
 
 
-def _added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-    """Sorted pairs of all parts, with their counts added up.  Empties ``parts``."""
-    before, word, count, others = (np.concatenate([part[i] for part in parts]) for i in range(4))
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """One array of all ``parts``, which are let go."""
+    values = np.concatenate(parts)
     parts.clear()
-    order = np.lexsort([word, before])
-    before, word = before[order], word[order]
-    at = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (word[1:] != word[:-1])][:len(word)])
-    return before[at], word[at], np.add.reduceat(count[order], at), np.add.reduceat(others[order], at)
+    return values
+
+
+def _add_up(before: list[np.ndarray], word: list[np.ndarray], count: list[np.ndarray], others: list[np.ndarray]) -> int:
+    """Make all parts of the pairs one sorted part, with their counts added up,
+    and return its length.  Columns are replaced one by one, so that few are
+    held twice."""
+    first, second = _joined(before), _joined(word)
+    order = np.lexsort([second, first])
+    first = first[order]
+    second = second[order]
+    at = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])][:len(second)])
+    before.append(first[at])
+    word.append(second[at])
+    del first, second
+    for counts in (count, others):
+        counts.append(_small(np.add.reduceat(_joined(counts)[order], at, dtype=np.int64)))
+    return len(at)
 
 
 def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The restaurants of one group of contexts before any sweep."""
-    parts, waiting, held = [], 0, 0
+    columns, waiting, held = ([], [], [], []), 0, 0
     for batch in batches:
         for row in range(len(batch)):
-            parts.append(tuple(_row(batch, name, row) for name in ("before", "word", "count", "others")))
-            waiting += len(parts[-1][0])
+            before, word, count, others = (_row(batch, name, row) for name in ("before", "word", "count", "others"))
+            for parts, part in zip(columns, (before, word, _small(count), _small(others))):
+                parts.append(part)
+            waiting += len(before)
             if waiting > max(held // 2, WAITING):
-                parts, waiting = [_added(parts)], 0
-                held = len(parts[0][0])
+                waiting, held = 0, _add_up(*columns)
         group = batch.column("group")[0].as_py() if len(batch) else group
-    before, word, count, others = _added(parts)
-    context, at = np.unique(before, return_inverse=True)
+    _add_up(*columns)
+    before = columns[0].pop()
+    first = _starts(before)
+    context, at = before[first], np.repeat(np.arange(len(first)), np.diff(np.append(first, len(before))))
+    del before
+    word = columns[1].pop()
     term, follows = np.unique(word, return_inverse=True)
+    del word
+    count, others = (parts.pop().astype(np.int64) for parts in columns[2:])
     again = count + others > 1
     once = np.where(again, 0, count)
 

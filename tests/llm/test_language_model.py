@@ -1,6 +1,7 @@
 """Corpus scores: base scores by counting, and the model on held-out texts."""
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from math import isclose, log10
@@ -106,3 +107,19 @@ def test_what_is_sent_for_a_text_does_not_grow_with_the_groups(spark, monkeypatc
     asked = lm._ask_pairs(docs.selectExpr("doc_id as id", "1 as learn", "text"), groups=20)
     sent = asked.selectExpr("count(*) as rows", "sum(size(ids)) as ids", "count(of) as carriers", "count(distinct slice) as slices").first()
     assert sent.rows > 20 and sent.ids == len(few) and sent.carriers == sent.slices
+
+
+def test_opening_a_group_holds_few_copies_of_its_pairs():
+    rng = np.random.default_rng(3)
+    hashes = np.sort(rng.integers(-2**63, 2**63 - 1, 3000))
+    parts = [np.unique(rng.integers(0, len(hashes)**2, 100_000)) for _ in range(8)]
+    rows = [lm._grouped_pairs(hashes, part, np.ones(len(part), int), np.zeros(len(part), int), 1) for part in parts]
+    tracemalloc.start()
+    (state,) = lm._open(iter(rows))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found, times = np.unique(np.concatenate(parts), return_counts=True)
+    at, follows, customers = (lm._row(state, name) for name in ("at", "follows", "customers"))
+    words = np.searchsorted(hashes, lm._row(state, "term"))[follows]
+    assert np.array_equal(at * len(hashes) + words, found[times > 1]) and np.array_equal(customers, times[times > 1])
+    assert peak < 70 * sum(map(len, parts))
