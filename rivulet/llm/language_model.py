@@ -27,7 +27,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +47,11 @@ TURNS, HANDED_BYTES = 4, 8 << 20
 
 # Binary columns hold packed numbers, one array a row.
 PAIRS = "group int, before binary, word binary, count binary, others binary"
-# Contexts and words (terms) of a group, both sorted, and its repeated pairs as places in them.
-STATE = ("context", "guests", "alone", "term", "seen", "lone", "mean", "at", "follows", "customers", "tables", "total")
-STATE_SCHEMA = "group int, learnt long, opened long, " + ", ".join(f"{name} binary" for name in STATE)
+# Contexts and words (terms) of a group, both sorted, with how often each was learnt.
+KNOWN = ("context", "guests", "term", "seen")
+# What sweeps use: how many terms lie in each range of words, the steps between their numbers there,
+# and the repeated pairs as places in the contexts and terms.
+SEATED = ("ranges", "steps", "alone", "lone", "mean", "at", "follows", "customers", "tables", "total")
 
 
 def word_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,11 +123,15 @@ def _row(batch: pa.RecordBatch | pa.Table, name: str, row: int = 0) -> np.ndarra
     return values.astype(np.float64 if values.dtype.kind == "f" else np.int64)
 
 
-def _one_row(state: dict) -> pa.Table:
+def _state_schema(names: tuple[str, ...]) -> str:
+    return "group int, opened long, " + ", ".join(f"{name} binary" for name in names)
+
+
+def _one_row(state: dict, names: tuple[str, ...]) -> pa.Table:
     opened = int(state["tables"].sum() + state["alone"].sum())
     return pa.table(
-        [pa.array([state["group"]], pa.int32()), pa.array([int(state["guests"].sum())]), pa.array([opened]),
-         *(pa.array([_packed(state[name])], pa.binary()) for name in STATE)], names=["group", "learnt", "opened", *STATE])
+        [pa.array([state["group"]], pa.int32()), pa.array([opened]),
+         *(pa.array([_packed(state[name])], pa.binary()) for name in names)], names=["group", "opened", *names])
 
 
 def _grouped_pairs(hashes: np.ndarray, pairs: np.ndarray, count: np.ndarray, others: np.ndarray, groups: int) -> pa.RecordBatch:
@@ -180,8 +186,8 @@ def _add_up(before: list[np.ndarray], word: list[np.ndarray], count: list[np.nda
     return len(at)
 
 
-def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The restaurants of one group of contexts before any sweep."""
+def _open(batches: Iterator[pa.RecordBatch], groups: int = 1) -> Iterator[pa.RecordBatch]:
+    """The restaurants of one of ``groups`` of contexts before any sweep."""
     columns, waiting, held = ([], [], [], []), 0, 0
     for batch in batches:
         for row in range(len(batch)):
@@ -209,10 +215,11 @@ def _open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     customers = count[again]
     yield from _one_row({
-        "group": group, "context": context, "guests": totals(at, count, len(context)), "alone": totals(at, once, len(context)),
+        "group": group, "ranges": np.bincount(_group_of(term, groups), minlength=groups), "steps": np.zeros(0, np.int64),
+        "context": context, "guests": totals(at, count, len(context)), "alone": totals(at, once, len(context)),
         "term": term, "seen": totals(follows, count, len(term)), "lone": totals(follows, once, len(term)), "mean": np.zeros(len(term)),
         "at": at[again], "follows": follows[again], "customers": customers,
-        "tables": np.minimum(customers, 1), "total": np.zeros(len(customers), np.int64)}).to_batches()
+        "tables": np.minimum(customers, 1), "total": np.zeros(len(customers), np.int64)}, KNOWN + SEATED).to_batches()
 
 
 def _seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -232,44 +239,81 @@ def _seat(customers: np.ndarray, new: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
-def _ask_words(states: DataFrame, groups: int, value: Callable[[pa.RecordBatch, int], np.ndarray],
-               answer: Callable[[int, np.ndarray], tuple[np.ndarray, int]]) -> DataFrame:
-    """Add up a ``value`` of each group's words over all groups, and send every
-    group the ``answer`` to the sums of its words, in their order.  ``amount``
-    adds up to the total that the answers give."""
+def _sent_by_range(states: DataFrame, word: str, value: Callable[[pa.RecordBatch, int], np.ndarray]) -> DataFrame:
+    """The ``word`` column and a ``value`` of each group's words, one row for
+    each range of words."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                term = _row(batch, "term", row)
-                to = _group_of(term, groups)
-                at = _starts(to)
+                ranges = _row(batch, "ranges", row)
+                to = np.flatnonzero(ranges)
+                at = (np.cumsum(ranges) - ranges)[to]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(to[at], pa.int32()), pa.array(np.full(len(at), batch.column("group")[row].as_py()), pa.int32()),
-                     _split(term, at), _split(value(batch, row), at)], names=["to", "group", "term", "value"])
+                    [pa.array(to, pa.int32()), pa.array(np.full(len(to), batch.column("group")[row].as_py()), pa.int32()),
+                     _split(_row(batch, word, row), at), _split(value(batch, row), at)], names=["to", "group", "word", "value"])
+
+    return states.mapInArrow(send, "to int, group int, word binary, value binary")
+
+
+def _added_up(sent: pa.Table, places: np.ndarray) -> np.ndarray:
+    """The values sent for each word of a range, whose ``places`` are given in
+    the order of the rows."""
+    return np.bincount(places, np.concatenate([_row(sent, "value", row) for row in range(len(sent))])).astype(np.int64)
+
+
+def _number_words(opened: DataFrame) -> DataFrame:
+    """Number the words of each range in their order, and tell every group the
+    ``steps`` between the numbers of its words and how often all groups have
+    ``seen`` them.  ``learnt`` adds up to the number of tokens, ``known`` to that
+    of distinct words.  Steps are small numbers, so later exchanges send these
+    in place of hashes."""
 
-    def reply(asked: pa.Table) -> pa.Table:
-        terms = [_row(asked, "term", row) for row in range(len(asked))]
-        words, places = np.unique(np.concatenate(terms), return_inverse=True)
-        sums = np.bincount(places, np.concatenate([_row(asked, "value", row) for row in range(len(asked))]), len(words)).astype(np.int64)
-        values, amount = answer(asked.column("to")[0].as_py(), sums)
-        return pa.table([asked.column("group"), asked.column("to"), _split(values[places], np.cumsum([0, *map(len, terms[:-1])])),
-                         pa.array([amount] + [0] * (len(asked) - 1))], names=["group", "to", "value", "amount"])
+    def number(sent: pa.Table) -> pa.Table:
+        terms = [_row(sent, "word", row) for row in range(len(sent))]
+        starts = np.cumsum([0, *map(len, terms[:-1])])
+        places = np.unique(np.concatenate(terms), return_inverse=True)[1]
+        seen, steps = _added_up(sent, places), np.diff(places, prepend=0)
+        steps[starts] = places[starts]
+        rest = [0] * (len(sent) - 1)
+        return pa.table([sent.column("group"), sent.column("to"), _split(seen[places], starts), _split(steps, starts),
+                         pa.array([int(seen.sum()), *rest]), pa.array([int(np.count_nonzero(seen)), *rest])],
+                        names=["group", "to", "seen", "steps", "learnt", "known"])
 
-    return states.mapInArrow(send, "to int, group int, term binary, value binary").groupBy("to").applyInArrow(
-        reply, "group int, to int, value binary, amount long")
+    return _sent_by_range(opened, "term", lambda batch, row: _row(batch, "seen", row)).groupBy("to").applyInArrow(
+        number, "group int, to int, seen binary, steps binary, learnt long, known long")
 
 
-def _told(states: DataFrame, answers: DataFrame, change: Callable[[dict, np.ndarray], None]) -> DataFrame:
-    """The groups after each has changed its state by the answers it got."""
+def _ask_parent(states: DataFrame, answer: Callable[[int, np.ndarray], tuple[np.ndarray, int]]) -> DataFrame:
+    """Add up the tables of each word over all groups, and send every group
+    the ``answer`` to the sums of its words, in their order (``own``).
+    ``amount`` adds up to the total that the answers give."""
+
+    def reply(sent: pa.Table) -> pa.Table:
+        places = [np.cumsum(_row(sent, "word", row)) for row in range(len(sent))]
+        starts = np.cumsum([0, *map(len, places[:-1])])
+        places = np.concatenate(places)
+        values, amount = answer(sent.column("to")[0].as_py(), _added_up(sent, places))
+        return pa.table([sent.column("group"), sent.column("to"), _split(values[places], starts),
+                         pa.array([amount] + [0] * (len(sent) - 1))], names=["group", "to", "own", "amount"])
+
+    return _sent_by_range(states, "steps", _tables_by_word).groupBy("to").applyInArrow(
+        reply, "group int, to int, own binary, amount long")
+
+
+def _told(states: DataFrame, answers: DataFrame, names: tuple[str, ...], told: tuple[str, ...],
+          change: Callable[..., None]) -> DataFrame:
+    """The arrays ``names`` of each group after it has changed them by the
+    columns ``told`` of the answers it got."""
 
     def update(state: pa.Table, answer: pa.Table) -> pa.Table:
-        now = {"group": state.column("group")[0].as_py()} | {name: _row(state, name) for name in STATE}
+        now = {"group": state.column("group")[0].as_py()} | {name: _row(state, name) for name in names}
         order = np.argsort(answer.column("to").to_numpy())
-        change(now, np.concatenate([_row(answer, "value", int(row)) for row in order]))
-        return _one_row(now)
+        change(now, *(np.concatenate([_row(answer, name, int(row)) for row in order]) for name in told))
+        return _one_row(now, names)
 
-    return states.groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(update, STATE_SCHEMA)
+    return states.select("group", *names).groupBy("group").cogroup(
+        answers.select("group", "to", *told).groupBy("group")).applyInArrow(update, _state_schema(names))
 
 
 def _tables_by_word(batch: pa.RecordBatch, row: int) -> np.ndarray:
@@ -292,6 +336,12 @@ def _kept(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _by_group(rows: DataFrame, groups: int) -> DataFrame:
+    """``rows`` dealt out by group, always to the same places.  Spark deals out
+    anew what a join finds in fewer partitions than the session asks for."""
+    return rows.repartition(max(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "group")
+
+
 @contextmanager
 def _large_rows(spark: SparkSession) -> Iterator[None]:
     """Hand rows to tasks by size, as each may hold many numbers, and remove the
@@ -319,20 +369,20 @@ def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int
     def kept(rows: DataFrame, name: str) -> DataFrame:
         return _kept(rows, f"{folder}/{name}")
 
-    def count_words(_: int, sums: np.ndarray) -> tuple[np.ndarray, int]:
-        return sums, int(np.count_nonzero(sums))
+    def open_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _open(batches, groups)
 
-    def take_seen(state: dict, seen: np.ndarray) -> None:
-        state["seen"] = seen
+    def take_numbers(state: dict, seen: np.ndarray, steps: np.ndarray) -> None:
+        state["seen"], state["steps"] = seen, steps
 
     with _large_rows(spark):
-        opened = kept(pairs.groupBy("group").applyInArrow(_open, STATE_SCHEMA), "opened")
-        tokens = int(_total(opened, "learnt"))
-        seen = kept(_ask_words(opened, groups, lambda batch, row: _row(batch, "seen", row), count_words), "seen")
-        known = int(_total(seen, "amount"))
-        states = kept(_told(opened, seen, take_seen), "states0")
+        opened = kept(pairs.groupBy("group").applyInArrow(open_group, _state_schema(KNOWN + SEATED)), "opened")
+        numbers = kept(_number_words(opened), "numbers")
+        tokens, known = int(_total(numbers, "learnt")), int(_total(numbers, "known"))
+        # Sweeps leave out what they don't change or need; it is joined back after the last one.
+        states = first = kept(_told(opened, numbers, KNOWN + SEATED, ("seen", "steps"), take_numbers), "first")
         _drop(spark, f"{folder}/opened")
-        _drop(spark, f"{folder}/seen")
+        _drop(spark, f"{folder}/numbers")
         size, top, floors = known + 1, float(known), 0.0
         for start in range(0, BURN_IN + SAMPLES, SWEEPS):
             # Tables of the context restaurants are the parent's customers.
@@ -343,7 +393,7 @@ def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int
                 tables = _seat(customers, np.full(len(customers), opening), np.random.default_rng([start, 0, group]))
                 return (customers - DISCOUNT * tables) / sent, int(tables.sum())
 
-            own = kept(_ask_words(states, groups, _tables_by_word, seat_parent), f"own{start}")
+            own = kept(_ask_parent(states, seat_parent), f"own{start}")
             top = _total(own, "amount")
             floor = (STRENGTH + DISCOUNT * top) / size / sent
             share = 1 / SAMPLES if start >= BURN_IN else 0.0
@@ -358,9 +408,12 @@ def seat_restaurants(pairs: DataFrame, groups: int) -> tuple[DataFrame, int, int
                     state["total"] = state["total"] + (state["tables"] if share else 0)
                 state["mean"] = state["mean"] + SWEEPS * share * own
 
-            earlier, states = f"{folder}/states{start}", kept(_told(states, own, seat_contexts), f"states{start + SWEEPS}")
-            _drop(spark, earlier)
+            states = kept(_told(states, own, SEATED, ("own",), seat_contexts), f"states{start + SWEEPS}")
             _drop(spark, f"{folder}/own{start}")
+            if start:
+                _drop(spark, f"{folder}/states{start}")
+    seated = states.drop("opened", "ranges", "steps", "lone", "tables")
+    states = _by_group(first.select("group", *KNOWN), groups).hint("merge").join(_by_group(seated, groups), "group")
     return states, tokens, known, floors
 
 
@@ -392,7 +445,7 @@ class _Chances:
         return (self.guests[np.searchsorted(self.context, before)] - STRENGTH).astype(np.int64)
 
 
-def _with_chances(rows: DataFrame, states: DataFrame, floor: float,
+def _with_chances(rows: DataFrame, states: DataFrame, groups: int, floor: float,
                   use: Callable[[_Chances, pa.RecordBatch, int], pa.RecordBatch], schema: str) -> DataFrame:
     """What ``use`` makes of each of the ``rows``, given the chances of its group."""
 
@@ -404,9 +457,10 @@ def _with_chances(rows: DataFrame, states: DataFrame, floor: float,
                 else:
                     yield use(chances, batch, row)
 
-    both = states.drop("learnt", "opened", "lone", "tables").unionByName(rows, allowMissingColumns=True)
+    # The outer call moves nothing where both tables are dealt out by group already.
+    both = _by_group(states.unionByName(_by_group(rows, groups), allowMissingColumns=True), groups)
     # The state of a group comes before its other rows.
-    return both.repartition("group").sortWithinPartitions("group", F.col("context").isNull()).mapInArrow(look_up, schema)
+    return both.sortWithinPartitions("group", F.col("context").isNull()).mapInArrow(look_up, schema)
 
 
 def sample_restaurants(pairs: DataFrame) -> DataFrame:
@@ -432,7 +486,7 @@ def sample_restaurants(pairs: DataFrame) -> DataFrame:
 
     rows = pairs.select("before", "word", "count").mapInArrow(split, PAIRS)
     states, _, _, floor = seat_restaurants(rows, groups)
-    return _with_chances(rows, states, floor, chances, "before long, word long, count long, seen long, chance double")
+    return _with_chances(rows, states, groups, floor, chances, "before long, word long, count long, seen long, chance double")
 
 
 def _ask_pairs(docs: DataFrame, groups: int) -> DataFrame:
@@ -520,11 +574,16 @@ def score_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
               "seen binary, chance binary")
     folder, turns = new_run_dir(spark, "scores"), min(groups, TURNS)
     with _large_rows(spark):
-        for turn in range(turns):
-            asked = _ask_pairs(rows.where(F.pmod(F.xxhash64("id"), F.lit(turns)) == turn), groups)
-            scores = _with_chances(asked, states, floor, _answer_pairs, answer).groupBy("slice").applyInArrow(
-                add_up, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
-            _kept(scores, f"{folder}/turn={turn}")
+        # Every turn asks the same restaurants, so they are dealt out once and stay on disk.
+        states = states.persist(StorageLevel.DISK_ONLY)
+        try:
+            for turn in range(turns):
+                asked = _ask_pairs(rows.where(F.pmod(F.xxhash64("id"), F.lit(turns)) == turn), groups)
+                scores = _with_chances(asked, states, groups, floor, _answer_pairs, answer).groupBy("slice").applyInArrow(
+                    add_up, f"id {kind}, n_tokens long, n_known long, base_score double, score double")
+                _kept(scores, f"{folder}/turn={turn}")
+        finally:
+            states.unpersist()
     found = spark.read.schema(scores.schema).parquet(*(f"{folder}/turn={turn}" for turn in range(turns)))
     totals = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")))
     return totals.select(

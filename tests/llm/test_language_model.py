@@ -95,6 +95,25 @@ def test_only_pairs_that_occur_again_are_kept_between_sweeps(spark):
     assert (kept, tokens, known) == ([3, 3, 3], 2009, 1503)
 
 
+def test_sweeps_hand_on_only_what_they_use(spark, monkeypatch):
+    written, kept = {}, lm._kept
+    monkeypatch.setattr(lm, "_kept", lambda rows, path: written.setdefault(path.rpartition("/")[2], kept(rows, path)))
+    pairs = lm.count_pairs(spark.createDataFrame([(1, t) for _, t in docs_with_order(50)], "learn int, text string"), groups=3)
+    states = lm.seat_restaurants(pairs, groups=3)[0]
+    fixed = {"context", "guests", "term", "seen"}
+    assert not fixed & set(written[f"states{lm.SWEEPS}"].columns) and fixed < set(states.columns)
+
+
+def test_restaurants_are_dealt_out_once_for_all_texts(spark):
+    docs = spark.createDataFrame([(i, 1, t) for i, t in docs_with_order(50)], "id long, learn int, text string")
+    states, *_, floor = lm.seat_restaurants(lm.count_pairs(docs, groups=3), groups=3)
+    states.persist().count()
+    found = lm._with_chances(lm._ask_pairs(docs, 3), states, 3, floor, lm._answer_pairs, "group int")
+    above = found._jdf.queryExecution().executedPlan().toString().partition("InMemoryTableScan")[0]
+    states.unpersist()
+    assert "Union" in above and "Exchange" not in above
+
+
 def test_what_is_sent_for_a_text_does_not_grow_with_the_groups(spark, monkeypatch):
     docs = spark.createDataFrame(docs_with_order(150), "doc_id long, text string").repartition(2)
     few = {r.doc_id: r for r in lm.score_corpus(docs).collect()}
