Exact duplicates: read the texts once for lengths and prefixes

Symptom: op1_exact_dedup took 179 CPU seconds a GB over 0.51 GB of documents, nearly all of it in the JVM.
Evidence: Three stages each read every text and removed its white space: one to count lengths, one to count prefix hashes, one to write the result. The first took the most.
Fix: One pass writes the length and prefix hash of every document; the first two levels compare these short keys. The full hash is still computed for likely copies alone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 368 -> 305 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.85 -> 1.25 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1707 -> 1229 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 12.52 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 254 -> 218 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.39 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -52,12 +52,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(id_col).alias("id"), F.coalesce(F.char_length(text_col), F.lit(0)).alias("chars"),
         text.alias("text"), *[c.alias(f"carry_{name}") for name, c in carry.items()],
     ).withColumn("length", F.char_length("text").cast("long"))
-
-    same_length = mark(rows, "length", _shared_keys(rows, F.col("length")), "same_length")
-    prefixed = same_length.withColumn("prefix_key", F.when(
-        F.col("same_length"), F.xxhash64("length", F.substring("text", 1, PREFIX_CHARS))))
-    candidates = prefixed.where("same_length")
-    same_prefix = mark(prefixed, "prefix_key", _shared_keys(candidates, F.col("prefix_key")), "same_prefix")
+    rows = rows.withColumn("prefix_key", F.xxhash64("length", F.substring("text", 1, PREFIX_CHARS)))
+
+    # The first two levels compare short keys, so the texts are read once for both.
+    rows.select("length", "prefix_key").write.parquet(f"{folder}/keys")
+    keys = spark.read.parquet(f"{folder}/keys")
+    lengths = _shared_keys(keys, F.col("length"))
+    candidates = mark(keys, "length", lengths, "same_length").where("same_length")
+    same_length = mark(rows, "length", lengths, "same_length").withColumn(
+        "prefix_key", F.when(F.col("same_length"), F.col("prefix_key")))
+    same_prefix = mark(same_length, "prefix_key", _shared_keys(candidates, F.col("prefix_key")), "same_prefix")
     # A document without a likely copy is a group of its own, under its id.
     hashed = same_prefix.withColumn("group_key", F.when(F.col("same_prefix"), F.sha2("text", 256)))
     hashed.select("id", "chars", "group_key", *[f"carry_{name}" for name in carry]).write.parquet(f"{folder}/hashed")
